@@ -13,11 +13,13 @@ import pandas as pd
 TABLES = ("indexed_events", "export_payloads", "window_log", "feed_progress", "feeds")
 
 
-def sql_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+def sql_rows(base: str, sql: str, extra: dict[str, pd.DataFrame] | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base}/{name}.parquet')")
+    for name, frame in (extra or {}).items():
+        con.register(name, frame)
     rel = con.sql(sql)
     cols = list(rel.columns)
     rows = rel.fetchall()
@@ -61,10 +63,15 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return list(df.columns), [tuple(r) for r in rows]
 
 
-def assert_same(df, base: str, sql: str, check_columns: bool = True) -> int:
+def assert_same(df, base: str, sql: str, check_columns: bool = True,
+                extra: dict[str, pd.DataFrame] | None = None) -> int:
     """Assert the Spark DataFrame equals the SQL result as a multiset of rows."""
     s_cols, s_rows = spark_rows(df)
-    o_cols, o_rows = sql_rows(base, sql)
+    o_cols, o_rows = sql_rows(base, sql, extra)
+    return assert_rows_equal(s_cols, s_rows, o_cols, o_rows, check_columns)
+
+
+def assert_rows_equal(s_cols, s_rows, o_cols, o_rows, check_columns: bool = True) -> int:
     if check_columns:
         assert s_cols == o_cols, f"columns differ: {s_cols} vs {o_cols}"
     left = Counter(tuple(canon(v) for v in r) for r in s_rows)
