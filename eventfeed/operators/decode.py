@@ -136,17 +136,24 @@ def decode_by_mode(df: DataFrame, column: str = "payload", mode_column: str = "o
              .when(mode == "json", json_valid(body, jdoc))
              .when(mode == "xml", xml_valid(body, xdoc))
              .otherwise(F.lit(False)))
-    checked = staged.withColumn(VALID, valid)
-    events = F.when(F.col(VALID) & (mode == "json"), json_events(jdoc)).when(
-        F.col(VALID) & (mode == "xml"), xml_events(xdoc))
-    return checked.withColumn(EVENTS, events).drop("__body", "__jdoc", "__xdoc")
+    events = F.when(mode == "json", json_events(jdoc)).when(mode == "xml", xml_events(xdoc))
+    # The pair comes out of a generator: later filters on ``decoded`` or
+    # ``events`` cannot be pushed below it, so each body is parsed exactly
+    # once, after any repartitioning of the input.
+    pair = F.struct(valid.alias(VALID), events.alias("__events"))
+    out = staged.select(*df.columns, F.inline_outer(F.array(pair)))
+    return out.withColumn(EVENTS, F.when(F.col(VALID), F.col("__events"))).drop("__events")
 
 
 def flatten_results(df: DataFrame, events: str = EVENTS, seq: str = "seq", fields: str = "fields") -> DataFrame:
     """One row per event with its 0-based position in the result set; repeats kept,
     empty or undecodable result sets give no rows."""
     rest = [c for c in df.columns if c not in (events, VALID)]
-    return df.select(*rest, F.posexplode(events).alias(seq, fields)).withColumn(seq, F.col(seq).cast("bigint"))
+    # posexplode_outer plus a filter on the generated position: a plain
+    # posexplode lets the optimizer infer ``size(events) > 0`` and push that
+    # filter, with the whole decoding expression, below earlier shuffles.
+    exploded = df.select(*rest, F.posexplode_outer(events).alias(seq, fields))
+    return exploded.where(F.col(seq).isNotNull()).withColumn(seq, F.col(seq).cast("bigint"))
 
 
 def concat_results(*frames: DataFrame) -> DataFrame:

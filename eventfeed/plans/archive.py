@@ -116,7 +116,7 @@ SELECT _cd, _serial, _time,
        strftime(_time, '%Y-%m-%dT%H:%M:%S') AS bound,
        strftime(_time, '%Y-%m-%d %H:%M:%S.') || lpad(CAST((epoch_us(_time) // 1000) % 1000 AS VARCHAR), 3, '0')
          || ' +00:00' AS event_text,
-       make_timestamp((epoch_us(_time) // 1000) * 1000) AS parsed
+       to_timestamp(0) + to_microseconds((epoch_us(_time) // 1000) * 1000) AS parsed
 FROM indexed_events
 """
 
@@ -150,7 +150,7 @@ def first_events_per_window(spark: SparkSession, base: str, width_seconds: int =
 FIRST_EVENTS_PER_WINDOW_SQL = """
 WITH w AS (
   SELECT "index", _cd, _serial, _time,
-         make_timestamp(epoch_us(TIMESTAMPTZ '2011-08-08 00:00:00+00')
+         to_timestamp(0) + to_microseconds(epoch_us(TIMESTAMPTZ '2011-08-08 00:00:00+00')
            + ((epoch_us(_time) - epoch_us(TIMESTAMPTZ '2011-08-08 00:00:00+00')) // 600000000) * 600000000)
            AS window_start
   FROM indexed_events)
@@ -234,7 +234,8 @@ WITH w AS (
          epoch_us(TIMESTAMPTZ '2011-08-08 00:00:00+00')
            + ((epoch_us(_time) - epoch_us(TIMESTAMPTZ '2011-08-08 00:00:00+00')) // 10000000) * 10000000 AS s
   FROM indexed_events)
-SELECT "index", _cd, _serial, _time, make_timestamp(s) AS window_start, make_timestamp(s + 10000000) AS window_end
+SELECT "index", _cd, _serial, _time, to_timestamp(0) + to_microseconds(s) AS window_start,
+       to_timestamp(0) + to_microseconds(s + 10000000) AS window_end
 FROM w
 """
 

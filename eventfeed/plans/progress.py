@@ -22,7 +22,7 @@ PARSED_SQL = """
 parsed AS (
   SELECT feed, generation, value,
          CASE WHEN regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
-              THEN try_strptime(value, '%Y-%m-%dT%H:%M:%S') END AS t
+              THEN try_strptime(value, '%Y-%m-%dT%H:%M:%S') AT TIME ZONE 'UTC' END AS t
   FROM feed_progress)"""
 
 LAST_GOOD_SQL = PARSED_SQL + """,
@@ -40,7 +40,7 @@ lg AS (
               WHEN bool_or(rk = 2 AND valid) THEN max(generation) FILTER (WHERE rk = 2) END AS generation
   FROM ranked WHERE rk <= 2 GROUP BY feed),
 last_good AS (
-  SELECT lg.feed, lg.status, lg.generation, g.value, CAST(strptime(g.value, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMPTZ) AS progress
+  SELECT lg.feed, lg.status, lg.generation, g.value, strptime(g.value, '%Y-%m-%dT%H:%M:%S') AT TIME ZONE 'UTC' AS progress
   FROM lg LEFT JOIN gens g ON g.feed = lg.feed AND g.generation = lg.generation)"""
 
 
@@ -51,7 +51,7 @@ def progress_value_parse(spark: SparkSession, base: str) -> DataFrame:
 
 
 PROGRESS_VALUE_PARSE_SQL = "WITH " + PARSED_SQL + """
-SELECT feed, generation, value, CAST(t AS TIMESTAMPTZ) AS parsed, t IS NOT NULL AS valid FROM parsed
+SELECT feed, generation, value, t AS parsed, t IS NOT NULL AS valid FROM parsed
 """
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,15 +43,17 @@ def work_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Jobs that write checkpoints, sinks or staged tables put them below it,
-    so that any executor and a restarted driver can see them.
+    so that any executor and a restarted driver can see them.  Only a local
+    session (one machine) without the setting gets a fresh temporary folder;
+    on a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "no shared work folder: set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventfeed-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "no shared work folder: set spark.checkpoint.dir (or call "
-            "sparkContext.setCheckpointDir) to a folder every executor can reach")
     return root.rstrip("/")
 
 

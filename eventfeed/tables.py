@@ -49,3 +49,16 @@ def feed_progress(spark: SparkSession, base: str) -> DataFrame:
 
 def feeds(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, FEEDS)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (the default
+    parallelism) when it yields fewer, as a single-row-group file does.
+
+    Large inputs already split into many tasks and are returned unchanged,
+    so no shuffle is added at scale.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
