@@ -1,0 +1,335 @@
+"""The ``event_export`` data source: a search read as consecutive time windows.
+
+Batch (``spark.read.format("event_export")``): the range ``[earliest,
+latest)`` (or the fetcher's extent) is cut into windows of
+``slice_seconds``; contiguous windows are grouped into at most
+``max_tasks`` input partitions, so a month of 10-second windows does not
+become a quarter of a million tasks.  Filters on the cursor time and
+exact matches on text fields are pushed into the fetch.
+
+Streaming (``spark.readStream.format("event_export")``): offsets are
+``{"t": epoch_seconds}`` on the cursor time.  Windows follow a fixed grid
+from the configured ``start``: the first is ``first_window_seconds`` wide,
+each next one ``growth`` times wider up to ``max_window_seconds`` (the
+poll loop's sizing when fetches are fast).  A micro-batch covers whole grid
+windows up to ``max_seconds_per_batch`` and never passes ``as_of`` (or
+now minus ``settle_seconds``), so the windows of a batch depend only on its
+two offsets and the options and a replay asks for the same windows.
+
+Every row carries ``window_start``, ``window_end``, ``seq`` (position in
+its window) and ``fetch_ms``.  With ``trailers=true`` each window also
+ends with one row with ``trailer = true``, ``seq`` = the window's event
+count and no fields, so empty windows are visible downstream.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
+
+from eventfeed.sources.fetchers import TIMESTAMP, UTC, ArchiveFetcher, Fetcher, HttpExportFetcher, timed
+
+SOURCE_NAME = "event_export"
+BOOKKEEPING = "window_start timestamp, window_end timestamp, seq bigint, fetch_ms bigint, trailer boolean"
+BUILT_IN_FETCHERS = {"archive": ArchiveFetcher, "http": HttpExportFetcher}
+
+
+def make_fetcher(options: dict[str, str]) -> Fetcher:
+    """The fetcher named by the ``fetcher`` option: ``archive``, ``http`` or a
+    ``module:Class`` importable on the executors."""
+    spec = options.get("fetcher", "archive")
+    if spec in BUILT_IN_FETCHERS:
+        return BUILT_IN_FETCHERS[spec](options)
+    import importlib
+    module, _, name = spec.partition(":")
+    return getattr(importlib.import_module(module), name)(options)
+
+
+def to_epoch(value: str | int | float | dt.datetime) -> int:
+    """Epoch seconds from epoch seconds, ISO text (UTC unless it has an offset) or a datetime."""
+    if isinstance(value, dt.datetime):
+        return int((value if value.tzinfo else value.replace(tzinfo=UTC)).timestamp())
+    text = str(value).strip()
+    if text.lstrip("-").isdigit():
+        return int(text)
+    parsed = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return int((parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)).timestamp())
+
+
+def window_grid(origin: int, lo: int, hi: int, first: int, cap: int, growth: int = 2) -> list[tuple[int, int]]:
+    """Windows of the grid starting at ``origin`` that overlap ``[lo, hi)``, clipped to it.
+
+    Widths run ``first, first*growth, ...`` up to ``cap`` and then stay at
+    ``cap``; ``first == cap`` gives fixed windows.
+    """
+    out: list[tuple[int, int]] = []
+    start, width = origin, max(1, min(first, cap))
+    while width < cap and start < hi:
+        end = start + width
+        if end > lo:
+            out.append((max(start, lo), min(end, hi)))
+        start, width = end, min(cap, width * max(growth, 1))
+    if start < hi:
+        k = max(0, (lo - start) // cap)
+        s = start + k * cap
+        while s < hi:
+            e = s + cap
+            if e > lo:
+                out.append((max(s, lo), min(e, hi)))
+            s = e
+    return [w for w in out if w[1] > w[0]]
+
+
+class Slices(InputPartition):
+    """Contiguous windows read by one task."""
+
+    def __init__(self, windows: list[tuple[int, int]]):
+        super().__init__(windows)
+        self.windows = windows
+
+
+def group_windows(windows: list[tuple[int, int]], max_tasks: int) -> list[Slices]:
+    if not windows:
+        return []
+    per_task = max(1, -(-len(windows) // max(1, max_tasks)))
+    return [Slices(windows[i:i + per_task]) for i in range(0, len(windows), per_task)]
+
+
+def _ts(seconds: int) -> dt.datetime:
+    return dt.datetime.fromtimestamp(seconds, UTC)
+
+
+def _with_bookkeeping(table: pa.Table, start: int, end: int, fetch_ms: int, fields: pa.Schema) -> pa.RecordBatch | None:
+    n = table.num_rows
+    names = list(fields.names)
+    cols = [table[c].cast(fields.field(c).type) if c in table.column_names else pa.nulls(n, type=fields.field(c).type)
+            for c in names]
+    arrays = [pa.array([_ts(start)] * n, TIMESTAMP), pa.array([_ts(end)] * n, TIMESTAMP),
+              pa.array(np.arange(n, dtype=np.int64)), pa.array([fetch_ms] * n, pa.int64()),
+              pa.array([False] * n, pa.bool_())]
+    combined = pa.table(cols + arrays, names=names + ["window_start", "window_end", "seq", "fetch_ms", "trailer"])
+    return combined.combine_chunks().to_batches()[0] if n else None
+
+
+def _trailer(start: int, end: int, count: int, fetch_ms: int, fields: pa.Schema) -> pa.RecordBatch:
+    cols = [pa.nulls(1, type=f.type) for f in fields]
+    arrays = [pa.array([_ts(start)], TIMESTAMP), pa.array([_ts(end)], TIMESTAMP), pa.array([count], pa.int64()),
+              pa.array([fetch_ms], pa.int64()), pa.array([True], pa.bool_())]
+    names = list(fields.names) + ["window_start", "window_end", "seq", "fetch_ms", "trailer"]
+    return pa.RecordBatch.from_arrays(cols + arrays, names=names)
+
+
+def _cursor_seconds(table: pa.Table, cursor_field: str) -> np.ndarray:
+    column = table[cursor_field]
+    if pa.types.is_timestamp(column.type):
+        return pc.divide(pc.cast(pc.cast(column, TIMESTAMP), pa.int64()), 1_000_000).to_numpy()
+    return pc.cast(column, pa.int64()).to_numpy()
+
+
+def read_windows(options: dict[str, str], windows: list[tuple[int, int]], field_names: list[str],
+                 field_types: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Fetch each window and yield its rows (plus a trailer row when asked).
+
+    A fetcher whose answers do not depend on how a range is cut is asked
+    once for the task's whole range, and the rows are split by window.
+    """
+    fetcher = make_fetcher(options)
+    query = options.get("query", "")
+    trailers = options.get("trailers", "false").lower() == "true"
+    cursor_field = options.get("cursor_field", "_time")
+    if fetcher.range_exact and len(windows) > 1:
+        whole, ms = timed(lambda: fetcher.fetch(query, _ts(windows[0][0]), _ts(windows[-1][1])))
+        secs = _cursor_seconds(whole, cursor_field) if whole.num_rows else np.array([], dtype=np.int64)
+        order = np.argsort(secs, kind="stable")
+        whole, secs = whole.take(pa.array(order)), secs[order]
+        share = max(1, ms // len(windows))
+        for start, end in windows:
+            a, b = np.searchsorted(secs, start, "left"), np.searchsorted(secs, end, "left")
+            part = whole.slice(a, b - a)
+            batch = _with_bookkeeping(part, start, end, share, field_types)
+            if batch is not None:
+                yield batch
+            if trailers:
+                yield _trailer(start, end, part.num_rows, share, field_types)
+        return
+    for start, end in windows:
+        table, ms = timed(lambda s=start, e=end: fetcher.fetch(query, _ts(s), _ts(e)))
+        batch = _with_bookkeeping(table, start, end, ms, field_types)
+        if batch is not None:
+            yield batch
+        if trailers:
+            yield _trailer(start, end, table.num_rows, ms, field_types)
+
+
+def _field_schema(schema) -> tuple[list[str], pa.Schema]:
+    """Names and Arrow types of the fetched (non-bookkeeping) columns."""
+    skip = {"window_start", "window_end", "seq", "fetch_ms", "trailer"}
+    fields = [f for f in schema.fields if f.name not in skip]
+    arrow = pa.schema([(f.name, TIMESTAMP if f.dataType.typeName() == "timestamp" else pa.string()) for f in fields])
+    return [f.name for f in fields], arrow
+
+
+class ExportReader(DataSourceReader):
+    def __init__(self, options: dict[str, str], schema):
+        self.options = dict(options)
+        self.names, self.arrow = _field_schema(schema)
+        self.lo = to_epoch(options["earliest"]) if options.get("earliest") else None
+        self.hi = to_epoch(options["latest"]) if options.get("latest") else None
+        self.terms = json.loads(options.get("query") or "{}") if options.get("fetcher", "archive") == "archive" else None
+
+    def pushFilters(self, filters):
+        cursor = self.options.get("cursor_field", "_time")
+        for f in filters:
+            attribute = getattr(f, "attribute", ())
+            col = attribute[0] if len(attribute) == 1 else None
+            if col == cursor and cursor == "_time" and isinstance(f, (GreaterThanOrEqual, GreaterThan)):
+                v = to_epoch(f.value)
+                self.lo = v if self.lo is None else max(self.lo, v)
+                if isinstance(f, GreaterThan) or f.value.microsecond:
+                    yield f
+            elif col == cursor and cursor == "_time" and isinstance(f, (LessThan, LessThanOrEqual)):
+                v = to_epoch(f.value) + (1 if isinstance(f, LessThanOrEqual) or f.value.microsecond else 0)
+                self.hi = v if self.hi is None else min(self.hi, v)
+                if isinstance(f, LessThanOrEqual) or f.value.microsecond:
+                    yield f
+            elif self.terms is not None and col in self.names and isinstance(f, (EqualTo, In)) \
+                    and col not in self.terms and all(isinstance(v, str) for v in
+                                                      ([f.value] if isinstance(f, EqualTo) else f.value)):
+                self.terms[col] = f.value if isinstance(f, EqualTo) else list(f.value)
+            else:
+                yield f
+
+    def partitions(self):
+        options = dict(self.options)
+        if self.terms is not None:
+            options["query"] = json.dumps(self.terms)
+        self.options = options
+        lo, hi = self.lo, self.hi
+        if lo is None or hi is None:
+            extent = make_fetcher(options).extent(options.get("query", ""))
+            if extent is None:
+                return []
+            lo = lo if lo is not None else int(extent[0].timestamp())
+            hi = hi if hi is not None else int(np.ceil(extent[1].timestamp()))
+        width = int(options.get("slice_seconds", "3600"))
+        windows = window_grid(lo, lo, hi, width, width)
+        return group_windows(windows, int(options.get("max_tasks", "64")))
+
+    def read(self, partition: Slices):
+        yield from read_windows(self.options, partition.windows, self.names, self.arrow)
+
+
+class ExportStreamReader(DataSourceStreamReader):
+    def __init__(self, options: dict[str, str], schema):
+        self.options = dict(options)
+        self.names, self.arrow = _field_schema(schema)
+        self.origin = to_epoch(options["start"])
+        self.first = int(options.get("first_window_seconds", "10"))
+        self.cap = int(options.get("max_window_seconds", "3600"))
+        self.growth = int(options.get("growth", "2"))
+        self.batch_cap = int(options.get("max_seconds_per_batch", "86400"))
+        self.as_of = to_epoch(options["as_of"]) if options.get("as_of") else None
+        self.settle = int(options.get("settle_seconds", "0"))
+        # Spark asks for the latest offset before the initial one on a first run.
+        self.cursor = self.origin
+
+    def _limit(self) -> int:
+        if self.as_of is not None:
+            return self.as_of
+        return int(dt.datetime.now(UTC).timestamp()) - self.settle
+
+    def initialOffset(self) -> dict:
+        return {"t": self.origin}
+
+    def latestOffset(self) -> dict:
+        limit = self._limit()
+        if self.cursor >= limit:
+            return {"t": self.cursor}
+        target = min(self.cursor + self.batch_cap, limit)
+        ends = [e for _, e in window_grid(self.origin, self.cursor, limit, self.first, self.cap, self.growth)]
+        fitting = [e for e in ends if e <= target]
+        end = fitting[-1] if fitting else ends[0]
+        self.cursor = end
+        return {"t": end}
+
+    def partitions(self, start: dict, end: dict):
+        # On a restart Spark plans the unfinished batch first; move the cursor past it.
+        self.cursor = max(self.cursor, end["t"])
+        windows = window_grid(self.origin, start["t"], end["t"], self.first, self.cap, self.growth)
+        return group_windows(windows, int(self.options.get("max_tasks", "64")))
+
+    def read(self, partition: Slices):
+        yield from read_windows(self.options, partition.windows, self.names, self.arrow)
+
+    def commit(self, end: dict) -> None:
+        """Progress is saved by the sink after each batch's write, not here."""
+
+
+class EventExportSource(DataSource):
+    """``event_export``: a search answered window by window by a fetcher."""
+
+    @classmethod
+    def name(cls) -> str:
+        return SOURCE_NAME
+
+    def schema(self):
+        return make_fetcher(self.options).schema() + ", " + BOOKKEEPING
+
+    def reader(self, schema):
+        return ExportReader(self.options, schema)
+
+    def streamReader(self, schema):
+        return ExportStreamReader(self.options, schema)
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``event_export`` available in this session (filter pushdown on)."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    spark.dataSource.register(EventExportSource)
+
+
+def _string_options(options: dict[str, object]) -> dict[str, str]:
+    out = {}
+    for key, value in options.items():
+        if value is None:
+            continue
+        if isinstance(value, dict):
+            value = json.dumps(value)
+        elif isinstance(value, dt.datetime):
+            value = str(to_epoch(value))
+        out[key] = str(value)
+    return out
+
+
+def read_export(spark: SparkSession, query: dict | str = "", *, strip_trailers: bool = True,
+                **options: object) -> DataFrame:
+    """Read one search as a batch over ``[earliest, latest)`` (options), sliced in time."""
+    register(spark)
+    opts = _string_options({"query": query, **options})
+    df = spark.read.format(SOURCE_NAME).options(**opts).load()
+    return df.where(~df["trailer"]).drop("trailer") if strip_trailers and opts.get("trailers") == "true" else df
+
+
+def read_export_stream(spark: SparkSession, query: dict | str, start: object, **options: object) -> DataFrame:
+    """Read one search as an unbounded stream of consecutive windows from ``start``."""
+    register(spark)
+    opts = _string_options({"query": query, "start": start, **options})
+    return spark.readStream.format(SOURCE_NAME).options(**opts).load()

@@ -1,0 +1,89 @@
+"""The windowed export source: results match the archive, do not depend on
+slicing, split cleanly at any bound, honour pushed time filters, and the
+HTTP fetcher builds its requests from options (with a stand-in transport)."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from eventfeed.plans import export as E
+from eventfeed.sources.export_source import read_export, window_grid
+from eventfeed.sources.fetchers import HttpExportFetcher
+from tests.compare import assert_same, canon, sql_rows
+
+
+def rows(df):
+    return Counter(tuple(canon(v) for v in r) for r in df.collect())
+
+
+def test_export_scan_matches_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert_same(E.export_scan(spark, base), base, E.EXPORT_SCAN_SQL)
+
+
+def test_export_range_matches_sql(spark, sf001, odd):
+    for base in (sf001, odd):
+        assert_same(E.export_range(spark, base), base, E.EXPORT_RANGE_SQL)
+
+
+def test_scan_does_not_depend_on_slicing(spark, sf001):
+    assert rows(E.export_scan(spark, sf001, slice_seconds=600)) == rows(E.export_scan(spark, sf001, slice_seconds=86_400))
+
+
+def test_range_is_union_of_its_parts(spark, sf001):
+    whole = rows(E.export_range(spark, sf001, slice_seconds=7))
+    b = "2011-08-11 17:03:21"
+    left = rows(E.export_range(spark, sf001, latest=b))
+    right = rows(E.export_range(spark, sf001, earliest=b))
+    assert whole == left + right
+
+
+def test_pushed_time_filter(spark, sf001):
+    df = E.archive_export(spark, sf001, {"index": "main"}, slice_seconds=3600)
+    lo, hi = "2011-08-12 00:00:00.5", "2011-08-12 06:00:00"
+    got = df.where((F.col("_time") > F.lit(lo).cast("timestamp")) & (F.col("_time") <= F.lit(hi).cast("timestamp")))
+    _, expected = sql_rows(sf001, f"""SELECT count(*) FROM indexed_events WHERE "index" = 'main'
+        AND _time > TIMESTAMPTZ '{lo}+00' AND _time <= TIMESTAMPTZ '{hi}+00'""")
+    assert got.count() == expected[0][0]
+
+
+def test_window_grid_grows_then_tiles():
+    grid = window_grid(0, 0, 10_000, 10, 3600)
+    widths = [e - s for s, e in grid]
+    assert widths[:4] == [10, 20, 40, 80]
+    assert all(a[1] == b[0] for a, b in zip(grid, grid[1:]))
+    assert grid[0][0] == 0 and grid[-1][1] == 10_000
+    assert max(widths) == 3600
+    inner = window_grid(0, 500, 9000, 10, 3600)
+    assert inner[0][0] == 500 and inner[-1][1] == 9000
+
+
+def test_trailers_count_every_window(spark, sf001):
+    df = read_export(spark, {"index": "main"}, strip_trailers=False, fetcher="archive",
+                     path=f"{sf001}/indexed_events.parquet", earliest="2011-08-12 00:00:00",
+                     latest="2011-08-12 02:00:00", slice_seconds=600, trailers="true")
+    trailers = df.where("trailer").select("window_start", "seq").collect()
+    events = df.where("not trailer").groupBy("window_start").count().collect()
+    assert len(trailers) == 12
+    by_window = {r["window_start"]: r["count"] for r in events}
+    assert all(by_window.get(r["window_start"], 0) == r["seq"] for r in trailers)
+
+
+def fake_transport(url, params, headers):
+    # A stand-in for the remote service, made up for the test.
+    assert url == "https://export.invalid/services/export"
+    body = '{"results":[{"_time":"%s.000 +00:00","index":"main","_cd":"1:1"}]}' % params["earliest_time"].replace("T", " ")
+    return 200, body
+
+
+def test_http_fetcher_builds_requests():
+    fetcher = HttpExportFetcher({"url": "https://export.invalid/services/export", "output_mode": "json"})
+    fetcher.transport = fake_transport
+    start = dt.datetime(2011, 8, 10, 11, 59, tzinfo=dt.timezone.utc)
+    table = fetcher.fetch("search index=main", start, start + dt.timedelta(seconds=10))
+    assert table.num_rows == 1
+    assert "2011-08-10 11:59:00.000 +00:00" in table["payload"][0].as_py()
