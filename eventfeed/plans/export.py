@@ -34,7 +34,7 @@ def export_scan(spark: SparkSession, base: str, index: str = "main", slice_secon
     plus a map of every present field.  The source slices the index's time
     extent, so the read is parallel; the result does not depend on the slicing."""
     events = archive_export(spark, base, {"index": index}, slice_seconds=slice_seconds)
-    bookkeeping = ("window_start", "window_end", "seq", "fetch_ms")
+    bookkeeping = ("feed", "window_start", "window_end", "seq", "fetch_ms")
     return events.select("_time", fields_map(events.drop(*bookkeeping)).alias("fields"))
 
 

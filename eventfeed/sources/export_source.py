@@ -48,7 +48,7 @@ from pyspark.sql.datasource import (
 from eventfeed.sources.fetchers import TIMESTAMP, UTC, ArchiveFetcher, Fetcher, HttpExportFetcher, timed
 
 SOURCE_NAME = "event_export"
-BOOKKEEPING = "window_start timestamp, window_end timestamp, seq bigint, fetch_ms bigint, trailer boolean"
+BOOKKEEPING = "feed string, window_start timestamp, window_end timestamp, seq bigint, fetch_ms bigint, trailer boolean"
 BUILT_IN_FETCHERS = {"archive": ArchiveFetcher, "http": HttpExportFetcher}
 
 
@@ -99,14 +99,15 @@ def window_grid(origin: int, lo: int, hi: int, first: int, cap: int, growth: int
 
 
 class Slices(InputPartition):
-    """Contiguous windows read by one task."""
+    """Contiguous windows read by one task, as ``(feed_no, start, end)``
+    (``feed_no`` is -1 for a single search)."""
 
-    def __init__(self, windows: list[tuple[int, int]]):
+    def __init__(self, windows: list[tuple[int, int, int]]):
         super().__init__(windows)
         self.windows = windows
 
 
-def group_windows(windows: list[tuple[int, int]], max_tasks: int) -> list[Slices]:
+def group_windows(windows: list[tuple[int, int, int]], max_tasks: int) -> list[Slices]:
     if not windows:
         return []
     per_task = max(1, -(-len(windows) // max(1, max_tasks)))
@@ -117,80 +118,98 @@ def _ts(seconds: int) -> dt.datetime:
     return dt.datetime.fromtimestamp(seconds, UTC)
 
 
-def _with_bookkeeping(table: pa.Table, start: int, end: int, fetch_ms: int, fields: pa.Schema) -> pa.RecordBatch | None:
+BOOKKEEPING_NAMES = ["feed", "window_start", "window_end", "seq", "fetch_ms", "trailer"]
+
+
+def _bookkeeping(n: int, feed: str | None, start: int, end: int, seq, fetch_ms: int, trailer: bool) -> list[pa.Array]:
+    return [pa.array([feed] * n, pa.string()), pa.array([_ts(start)] * n, TIMESTAMP),
+            pa.array([_ts(end)] * n, TIMESTAMP), pa.array(seq, pa.int64()),
+            pa.array([fetch_ms] * n, pa.int64()), pa.array([trailer] * n, pa.bool_())]
+
+
+def _rows(table: pa.Table, feed, start: int, end: int, fetch_ms: int, fields: pa.Schema) -> pa.RecordBatch | None:
     n = table.num_rows
-    names = list(fields.names)
-    cols = [table[c].cast(fields.field(c).type) if c in table.column_names else pa.nulls(n, type=fields.field(c).type)
-            for c in names]
-    arrays = [pa.array([_ts(start)] * n, TIMESTAMP), pa.array([_ts(end)] * n, TIMESTAMP),
-              pa.array(np.arange(n, dtype=np.int64)), pa.array([fetch_ms] * n, pa.int64()),
-              pa.array([False] * n, pa.bool_())]
-    combined = pa.table(cols + arrays, names=names + ["window_start", "window_end", "seq", "fetch_ms", "trailer"])
-    return combined.combine_chunks().to_batches()[0] if n else None
+    if not n:
+        return None
+    cols = [table[c].cast(f.type) if c in table.column_names else pa.nulls(n, type=f.type)
+            for c, f in zip(fields.names, fields)]
+    arrays = _bookkeeping(n, feed, start, end, np.arange(n, dtype=np.int64), fetch_ms, False)
+    combined = pa.table(cols + arrays, names=list(fields.names) + BOOKKEEPING_NAMES)
+    return combined.combine_chunks().to_batches()[0]
 
 
-def _trailer(start: int, end: int, count: int, fetch_ms: int, fields: pa.Schema) -> pa.RecordBatch:
+def _trailer(feed, start: int, end: int, count: int, fetch_ms: int, fields: pa.Schema) -> pa.RecordBatch:
     cols = [pa.nulls(1, type=f.type) for f in fields]
-    arrays = [pa.array([_ts(start)], TIMESTAMP), pa.array([_ts(end)], TIMESTAMP), pa.array([count], pa.int64()),
-              pa.array([fetch_ms], pa.int64()), pa.array([True], pa.bool_())]
-    names = list(fields.names) + ["window_start", "window_end", "seq", "fetch_ms", "trailer"]
-    return pa.RecordBatch.from_arrays(cols + arrays, names=names)
+    arrays = _bookkeeping(1, feed, start, end, [count], fetch_ms, True)
+    return pa.RecordBatch.from_arrays(cols + arrays, names=list(fields.names) + BOOKKEEPING_NAMES)
 
 
 def _cursor_seconds(table: pa.Table, cursor_field: str) -> np.ndarray:
     column = table[cursor_field]
     if pa.types.is_timestamp(column.type):
-        return pc.divide(pc.cast(pc.cast(column, TIMESTAMP), pa.int64()), 1_000_000).to_numpy()
+        micros = pc.cast(pc.cast(column, TIMESTAMP), pa.int64()).to_numpy()
+        return np.floor_divide(micros, 1_000_000)
     return pc.cast(column, pa.int64()).to_numpy()
 
 
-def read_windows(options: dict[str, str], windows: list[tuple[int, int]], field_names: list[str],
-                 field_types: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _feeds(options: dict[str, str]) -> list[dict]:
+    """Configured feeds of a multi-feed stream: ``[{"feed", "query", "start"}]``."""
+    return json.loads(options["feeds"]) if options.get("feeds") else []
+
+
+def read_windows(options: dict[str, str], windows: list[tuple[int, int, int]],
+                 fields: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Fetch each window and yield its rows (plus a trailer row when asked).
 
     A fetcher whose answers do not depend on how a range is cut is asked
-    once for the task's whole range, and the rows are split by window.
+    once per feed for the task's whole range, and the rows are split by
+    window; other fetchers are asked once per window, as the poll loop does.
     """
     fetcher = make_fetcher(options)
-    query = options.get("query", "")
+    feeds = _feeds(options)
     trailers = options.get("trailers", "false").lower() == "true"
     cursor_field = options.get("cursor_field", "_time")
-    if fetcher.range_exact and len(windows) > 1:
-        whole, ms = timed(lambda: fetcher.fetch(query, _ts(windows[0][0]), _ts(windows[-1][1])))
-        secs = _cursor_seconds(whole, cursor_field) if whole.num_rows else np.array([], dtype=np.int64)
-        order = np.argsort(secs, kind="stable")
-        whole, secs = whole.take(pa.array(order)), secs[order]
-        share = max(1, ms // len(windows))
-        for start, end in windows:
-            a, b = np.searchsorted(secs, start, "left"), np.searchsorted(secs, end, "left")
-            part = whole.slice(a, b - a)
-            batch = _with_bookkeeping(part, start, end, share, field_types)
+    by_feed: dict[int, list[tuple[int, int]]] = {}
+    for feed_no, start, end in windows:
+        by_feed.setdefault(feed_no, []).append((start, end))
+    for feed_no, spans in by_feed.items():
+        feed = feeds[feed_no]["feed"] if feed_no >= 0 else None
+        query = feeds[feed_no].get("query", "") if feed_no >= 0 else options.get("query", "")
+        contiguous = all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
+        if fetcher.range_exact and len(spans) > 1 and contiguous:
+            whole, ms = timed(lambda: fetcher.fetch(query, _ts(spans[0][0]), _ts(spans[-1][1])))
+            secs = _cursor_seconds(whole, cursor_field) if whole.num_rows else np.array([], dtype=np.int64)
+            order = np.argsort(secs, kind="stable")
+            whole, secs = whole.take(pa.array(order)), secs[order]
+            share = max(1, ms // len(spans))
+            parts = []
+            for start, end in spans:
+                a, b = np.searchsorted(secs, start, "left"), np.searchsorted(secs, end, "left")
+                parts.append((start, end, whole.slice(a, b - a), share))
+        else:
+            parts = []
+            for start, end in spans:
+                table, ms = timed(lambda s=start, e=end: fetcher.fetch(query, _ts(s), _ts(e)))
+                parts.append((start, end, table, ms))
+        for start, end, table, ms in parts:
+            batch = _rows(table, feed, start, end, ms, fields)
             if batch is not None:
                 yield batch
             if trailers:
-                yield _trailer(start, end, part.num_rows, share, field_types)
-        return
-    for start, end in windows:
-        table, ms = timed(lambda s=start, e=end: fetcher.fetch(query, _ts(s), _ts(e)))
-        batch = _with_bookkeeping(table, start, end, ms, field_types)
-        if batch is not None:
-            yield batch
-        if trailers:
-            yield _trailer(start, end, table.num_rows, ms, field_types)
+                yield _trailer(feed, start, end, table.num_rows, ms, fields)
 
 
-def _field_schema(schema) -> tuple[list[str], pa.Schema]:
-    """Names and Arrow types of the fetched (non-bookkeeping) columns."""
-    skip = {"window_start", "window_end", "seq", "fetch_ms", "trailer"}
-    fields = [f for f in schema.fields if f.name not in skip]
-    arrow = pa.schema([(f.name, TIMESTAMP if f.dataType.typeName() == "timestamp" else pa.string()) for f in fields])
-    return [f.name for f in fields], arrow
+def _field_schema(schema) -> pa.Schema:
+    """Arrow types of the fetched (non-bookkeeping) columns."""
+    fields = [f for f in schema.fields if f.name not in BOOKKEEPING_NAMES]
+    return pa.schema([(f.name, TIMESTAMP if f.dataType.typeName() == "timestamp" else pa.string()) for f in fields])
 
 
 class ExportReader(DataSourceReader):
     def __init__(self, options: dict[str, str], schema):
         self.options = dict(options)
-        self.names, self.arrow = _field_schema(schema)
+        self.arrow = _field_schema(schema)
+        self.names = list(self.arrow.names)
         self.lo = to_epoch(options["earliest"]) if options.get("earliest") else None
         self.hi = to_epoch(options["latest"]) if options.get("latest") else None
         self.terms = json.loads(options.get("query") or "{}") if options.get("fetcher", "archive") == "archive" else None
@@ -230,18 +249,27 @@ class ExportReader(DataSourceReader):
             lo = lo if lo is not None else int(extent[0].timestamp())
             hi = hi if hi is not None else int(np.ceil(extent[1].timestamp()))
         width = int(options.get("slice_seconds", "3600"))
-        windows = window_grid(lo, lo, hi, width, width)
+        windows = [(-1, s, e) for s, e in window_grid(lo, lo, hi, width, width)]
         return group_windows(windows, int(options.get("max_tasks", "64")))
 
     def read(self, partition: Slices):
-        yield from read_windows(self.options, partition.windows, self.names, self.arrow)
+        yield from read_windows(self.options, partition.windows, self.arrow)
 
 
 class ExportStreamReader(DataSourceStreamReader):
+    """Consecutive windows of one search (options ``query``, ``start``) or of
+    several feeds (option ``feeds``), each feed on its own window grid from
+    its own start."""
+
     def __init__(self, options: dict[str, str], schema):
         self.options = dict(options)
-        self.names, self.arrow = _field_schema(schema)
-        self.origin = to_epoch(options["start"])
+        self.arrow = _field_schema(schema)
+        self.feeds = _feeds(options)
+        if self.feeds:
+            self.starts = [to_epoch(f["start"]) for f in self.feeds]
+        else:
+            self.starts = [to_epoch(options["start"])]
+        self.origin = min(self.starts)
         self.first = int(options.get("first_window_seconds", "10"))
         self.cap = int(options.get("max_window_seconds", "3600"))
         self.growth = int(options.get("growth", "2"))
@@ -261,23 +289,26 @@ class ExportStreamReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         limit = self._limit()
-        if self.cursor >= limit:
-            return {"t": self.cursor}
-        target = min(self.cursor + self.batch_cap, limit)
-        ends = [e for _, e in window_grid(self.origin, self.cursor, limit, self.first, self.cap, self.growth)]
-        fitting = [e for e in ends if e <= target]
-        end = fitting[-1] if fitting else ends[0]
-        self.cursor = end
-        return {"t": end}
+        if self.cursor < limit:
+            self.cursor = min(self.cursor + self.batch_cap, limit)
+        return {"t": self.cursor}
+
+    def _windows(self, lo: int, hi: int) -> list[tuple[int, int, int]]:
+        out = []
+        for i, start in enumerate(self.starts):
+            lo_i = max(lo, start)
+            if lo_i < hi:
+                out += [(i if self.feeds else -1, s, e)
+                        for s, e in window_grid(start, lo_i, hi, self.first, self.cap, self.growth)]
+        return out
 
     def partitions(self, start: dict, end: dict):
         # On a restart Spark plans the unfinished batch first; move the cursor past it.
         self.cursor = max(self.cursor, end["t"])
-        windows = window_grid(self.origin, start["t"], end["t"], self.first, self.cap, self.growth)
-        return group_windows(windows, int(self.options.get("max_tasks", "64")))
+        return group_windows(self._windows(start["t"], end["t"]), int(self.options.get("max_tasks", "64")))
 
     def read(self, partition: Slices):
-        yield from read_windows(self.options, partition.windows, self.names, self.arrow)
+        yield from read_windows(self.options, partition.windows, self.arrow)
 
     def commit(self, end: dict) -> None:
         """Progress is saved by the sink after each batch's write, not here."""
@@ -328,8 +359,14 @@ def read_export(spark: SparkSession, query: dict | str = "", *, strip_trailers:
     return df.where(~df["trailer"]).drop("trailer") if strip_trailers and opts.get("trailers") == "true" else df
 
 
-def read_export_stream(spark: SparkSession, query: dict | str, start: object, **options: object) -> DataFrame:
-    """Read one search as an unbounded stream of consecutive windows from ``start``."""
+def read_export_stream(spark: SparkSession, query: dict | str = "", start: object = None,
+                       feeds: list[dict] | None = None, **options: object) -> DataFrame:
+    """Read a search (``query`` from ``start``) or several feeds (``feeds``:
+    ``[{"feed", "query", "start"}]``) as an unbounded stream of consecutive windows."""
     register(spark)
-    opts = _string_options({"query": query, "start": start, **options})
+    extra: dict[str, object] = {"query": query, "start": start}
+    if feeds is not None:
+        extra["feeds"] = json.dumps([{**f, "query": json.dumps(f["query"]) if isinstance(f["query"], dict)
+                                      else f["query"], "start": to_epoch(f["start"])} for f in feeds])
+    opts = _string_options({**extra, **options})
     return spark.readStream.format(SOURCE_NAME).options(**opts).load()

@@ -112,3 +112,9 @@ def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/version={versions[-1]}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, jpath = _fs(spark, path)
+    fs.create(jpath, True).close()
