@@ -19,6 +19,7 @@ from eventfeed.plans.progress import LAST_GOOD_SQL
 from eventfeed.plans.windowlog import AS_OF
 from eventfeed.session import new_run_dir, use_utc
 from eventfeed.sources.sinks import batch_ids, read_batches, write_batch
+from eventfeed.streaming import arrival
 from eventfeed.streaming.ingest import (
     FeedTarget,
     IngestLayout,
@@ -146,3 +147,37 @@ def export_stream_source(spark: SparkSession, base: str, as_of: str = AS_OF, out
 
 def ingest_progress(spark: SparkSession, layout: IngestLayout) -> DataFrame:
     return saved_progress(spark, layout)
+
+
+def stream_window_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Events per index and 10-minute event-time window, counted by a stream that
+    reads the archive in arrival order and updates windows as late rows arrive."""
+    use_utc(spark)
+    root = out_dir or new_run_dir(spark, "stream_window_counts")
+    arrival.run_window_counts(spark, _archive(base), root)
+    return arrival.current_counts(spark, root)
+
+
+STREAM_WINDOW_COUNTS_SQL = """
+WITH w AS (
+  SELECT "index", epoch_us(TIMESTAMPTZ '2011-08-08 00:00:00+00')
+           + ((epoch_us(_time) - epoch_us(TIMESTAMPTZ '2011-08-08 00:00:00+00')) // 600000000) * 600000000 AS s
+  FROM indexed_events)
+SELECT "index", to_timestamp(0) + to_microseconds(s) AS window_start,
+       to_timestamp(0) + to_microseconds(s + 600000000) AS window_end, count(*) AS events
+FROM w GROUP BY ALL
+"""
+
+
+def stream_dedup_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """One row per event key, written once by a stream over the archive in arrival order."""
+    use_utc(spark)
+    root = out_dir or new_run_dir(spark, "stream_dedup_ingest")
+    arrival.run_dedup(spark, _archive(base), root)
+    return arrival.deduplicated(spark, root)
+
+
+STREAM_DEDUP_INGEST_SQL = """
+SELECT "index", _cd, _time, vendor_name FROM indexed_events
+QUALIFY row_number() OVER (PARTITION BY "index", _cd ORDER BY CAST(_serial AS DECIMAL(38,0))) = 1
+"""

@@ -90,3 +90,15 @@ def test_export_stream_windows_follow_the_grid(spark, sf001, scratch):
     assert rows.where((F.col("_time") < F.col("window_start")) | (F.col("_time") >= F.col("window_end"))).count() == 0
     widths = rows.select((F.unix_seconds("window_end") - F.unix_seconds("window_start")).alias("w")).distinct()
     assert widths.agg(F.max("w")).first()[0] <= 3600
+
+
+def test_stream_window_counts(spark, sf001, odd, scratch):
+    for n, base in enumerate((sf001, odd)):
+        assert_same(I.stream_window_counts(spark, base, out_dir=f"{scratch}/{n}"), base, I.STREAM_WINDOW_COUNTS_SQL)
+
+
+def test_stream_dedup(spark, sf001, odd, scratch):
+    for n, base in enumerate((sf001, odd)):
+        got = I.stream_dedup_ingest(spark, base, out_dir=f"{scratch}/{n}")
+        assert_same(got, base, I.STREAM_DEDUP_INGEST_SQL)
+        assert got.groupBy("index", "_cd").count().where("count > 1").count() == 0
