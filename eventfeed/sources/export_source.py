@@ -127,21 +127,24 @@ def _bookkeeping(n: int, feed: str | None, start: int, end: int, seq, fetch_ms:
             pa.array([fetch_ms] * n, pa.int64()), pa.array([trailer] * n, pa.bool_())]
 
 
-def _rows(table: pa.Table, feed, start: int, end: int, fetch_ms: int, fields: pa.Schema) -> pa.RecordBatch | None:
+def _rows(table: pa.Table, feed, start: int, end: int, fetch_ms: int, fields: pa.Schema) -> pa.Table | None:
     n = table.num_rows
     if not n:
         return None
     cols = [table[c].cast(f.type) if c in table.column_names else pa.nulls(n, type=f.type)
             for c, f in zip(fields.names, fields)]
     arrays = _bookkeeping(n, feed, start, end, np.arange(n, dtype=np.int64), fetch_ms, False)
-    combined = pa.table(cols + arrays, names=list(fields.names) + BOOKKEEPING_NAMES)
-    return combined.combine_chunks().to_batches()[0]
+    return pa.table(cols + arrays, names=list(fields.names) + BOOKKEEPING_NAMES)
 
 
-def _trailer(feed, start: int, end: int, count: int, fetch_ms: int, fields: pa.Schema) -> pa.RecordBatch:
+def _trailer(feed, start: int, end: int, count: int, fetch_ms: int, fields: pa.Schema) -> pa.Table:
     cols = [pa.nulls(1, type=f.type) for f in fields]
     arrays = _bookkeeping(1, feed, start, end, [count], fetch_ms, True)
-    return pa.RecordBatch.from_arrays(cols + arrays, names=list(fields.names) + BOOKKEEPING_NAMES)
+    return pa.table(cols + arrays, names=list(fields.names) + BOOKKEEPING_NAMES)
+
+
+# Rows per Arrow batch handed to Spark.
+BATCH_ROWS = 65_536
 
 
 def _cursor_seconds(table: pa.Table, cursor_field: str) -> np.ndarray:
@@ -191,12 +194,15 @@ def read_windows(options: dict[str, str], windows: list[tuple[int, int, int]],
             for start, end in spans:
                 table, ms = timed(lambda s=start, e=end: fetcher.fetch(query, _ts(s), _ts(e)))
                 parts.append((start, end, table, ms))
+        pieces = []
         for start, end, table, ms in parts:
-            batch = _rows(table, feed, start, end, ms, fields)
-            if batch is not None:
-                yield batch
+            rows = _rows(table, feed, start, end, ms, fields)
+            if rows is not None:
+                pieces.append(rows)
             if trailers:
-                yield _trailer(feed, start, end, table.num_rows, ms, fields)
+                pieces.append(_trailer(feed, start, end, table.num_rows, ms, fields))
+        if pieces:
+            yield from pa.concat_tables(pieces).combine_chunks().to_batches(max_chunksize=BATCH_ROWS)
 
 
 def _field_schema(schema) -> pa.Schema:
@@ -350,11 +356,18 @@ def _string_options(options: dict[str, object]) -> dict[str, str]:
     return out
 
 
+def _default_tasks(spark: SparkSession, options: dict[str, object]) -> dict[str, object]:
+    """Group windows into about two tasks per core unless told otherwise."""
+    if "max_tasks" not in options:
+        options = {**options, "max_tasks": 2 * spark.sparkContext.defaultParallelism}
+    return options
+
+
 def read_export(spark: SparkSession, query: dict | str = "", *, strip_trailers: bool = True,
                 **options: object) -> DataFrame:
     """Read one search as a batch over ``[earliest, latest)`` (options), sliced in time."""
     register(spark)
-    opts = _string_options({"query": query, **options})
+    opts = _string_options({"query": query, **_default_tasks(spark, options)})
     df = spark.read.format(SOURCE_NAME).options(**opts).load()
     return df.where(~df["trailer"]).drop("trailer") if strip_trailers and opts.get("trailers") == "true" else df
 
@@ -368,5 +381,5 @@ def read_export_stream(spark: SparkSession, query: dict | str = "", start: objec
     if feeds is not None:
         extra["feeds"] = json.dumps([{**f, "query": json.dumps(f["query"]) if isinstance(f["query"], dict)
                                       else f["query"], "start": to_epoch(f["start"])} for f in feeds])
-    opts = _string_options({**extra, **options})
+    opts = _string_options({**extra, **_default_tasks(spark, options)})
     return spark.readStream.format(SOURCE_NAME).options(**opts).load()

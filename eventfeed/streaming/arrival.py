@@ -30,7 +30,7 @@ COUNTS_SCHEMA = "index STRING, window_start TIMESTAMP, window_end TIMESTAMP, eve
 DEDUP_SCHEMA = "index STRING, _cd STRING, _time TIMESTAMP, vendor_name STRING"
 
 
-def arrival_stream(spark: SparkSession, archive_path: str, batch_seconds: int = 2 * 86_400,
+def arrival_stream(spark: SparkSession, archive_path: str, batch_seconds: int = 4 * 86_400,
                    window_seconds: int = 3600, fields: str | None = None) -> DataFrame:
     """The archive as a stream ordered by indexing time, from its first to its
     last indexed second."""
@@ -68,7 +68,7 @@ def origin_offset(origin: str, width_seconds: int) -> int:
 
 
 def run_window_counts(spark: SparkSession, archive_path: str, root: str, width_seconds: int = 600,
-                      origin: str = "2011-08-08 00:00:00", batch_seconds: int = 2 * 86_400) -> None:
+                      origin: str = "2011-08-08 00:00:00", batch_seconds: int = 4 * 86_400) -> None:
     """Stream the archive in arrival order and keep per-window counts up to date."""
     stream = arrival_stream(spark, archive_path, batch_seconds, fields="index,_time,_indextime")
     counts = windowed_counts(stream.where(~F.col("trailer")), width_seconds, origin)
@@ -89,7 +89,7 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("index", "window_start", "window_end", "events")
 
 
-def run_dedup(spark: SparkSession, archive_path: str, root: str, batch_seconds: int = 2 * 86_400) -> None:
+def run_dedup(spark: SparkSession, archive_path: str, root: str, batch_seconds: int = 4 * 86_400) -> None:
     """Stream the archive in arrival order and write each event key once."""
     stream = arrival_stream(spark, archive_path, batch_seconds,
                             fields="index,_cd,_time,vendor_name,_serial,_indextime")

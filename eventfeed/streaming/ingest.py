@@ -123,15 +123,16 @@ def make_sink(layout: IngestLayout, saving: list[str], transform: BatchFunction
         spark = batch.sparkSession
         write_batch(spark.createDataFrame([(int(seen.get.get("events", 0)),)], COUNTS_SCHEMA),
                     layout.counts, batch_id)
+        # One row per window of the batch: a small record, written as one file.
         write_batch(windows.select("feed", "window_start", "window_end", F.col("seq").alias("event_count"),
-                                   "fetch_ms", F.lit(True).alias("done")), layout.windows, batch_id)
+                                   "fetch_ms", F.lit(True).alias("done")).coalesce(1), layout.windows, batch_id)
         if fail_after_write_of is not None and batch_id == fail_after_write_of and not path_exists(spark, marker):
             touch(spark, marker)
             raise InjectedFailure(f"stopped after writing batch {batch_id}, before its commit")
         if saving:
             ends = windows.where(F.col("feed").isin(saving)).groupBy("feed").agg(F.max("window_end").alias("end"))
             write_batch(ends.select("feed", F.lit(batch_id).cast("bigint").alias("generation"),
-                                    format_bound("end").alias("value")), layout.progress, batch_id)
+                                    format_bound("end").alias("value")).coalesce(1), layout.progress, batch_id)
 
     return sink
 
