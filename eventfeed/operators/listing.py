@@ -1,6 +1,6 @@
 """Numbered event listings, one field per line.
 
-The console export prints each event as a header ``***** Event N *****``
+A one-off export lists each event as a header ``***** Event N *****``
 followed by ``   name:  value`` for every field the event carries.  Here the
 listing is a DataFrame of ``(event_no, line_no, line)`` rows (line 0 is the
 header, fields follow in code-point order of their names) that can be

@@ -77,7 +77,7 @@ FROM indexed_events
 
 
 def typed_projection(spark: SparkSession, base: str) -> DataFrame:
-    """The streaming example's typed record (its own column names), plus a strictly
+    """The typed ride record (columns ``vendorName`` and ``TipPickupDateTime``), plus a strictly
     parsed passenger count and fare."""
     use_utc(spark)
     events = tables.indexed_events(spark, base)

@@ -43,7 +43,7 @@ def work_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Jobs that write checkpoints, sinks or staged tables put them below it,
-    so that any executor and a restarted driver can see them.  Only a local
+    so that any executor and a restarted application can see them.  Only a local
     session (one machine) without the setting gets a fresh temporary folder;
     on a cluster the setting is required.
     """

@@ -89,7 +89,7 @@ class InjectedFailure(RuntimeError):
 
 
 def typed_rows(batch: DataFrame, carry_bounds: bool) -> DataFrame:
-    """The streaming example's record: feed, event address and time, and the
+    """The typed ride record: feed, event address and time, and the
     vendor and pickup text under the record's own names."""
     cols = [F.col("feed"), F.col("_cd"), F.col("_time"), F.col("vendor_name").alias("vendorName"),
             F.col("Trip_Pickup_DateTime").alias("TipPickupDateTime")]
