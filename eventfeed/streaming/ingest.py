@@ -146,7 +146,7 @@ def check_pairing(spark: SparkSession, layout: IngestLayout) -> None:
 
 def run_ingest(spark: SparkSession, archive_path: str, targets: list[FeedTarget], layout: IngestLayout,
                as_of: str, *, transform: BatchFunction | None = None, carry_bounds: bool = False,
-               once: bool = False, max_seconds_per_batch: int = 3 * 86_400, max_window_seconds: int = 3600,
+               once: bool = False, max_seconds_per_batch: int = 4 * 86_400, max_window_seconds: int = 3600,
                fail_after_write_of: int | None = None, project: Callable[[DataFrame], DataFrame] | None = None,
                fields: str = FETCH_FIELDS) -> None:
     """Run (or resume) the ingest of ``targets`` until ``as_of``.
