@@ -118,3 +118,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)

@@ -13,7 +13,6 @@ from eventfeed.operators.decode import decode_by_mode, flatten_results
 from eventfeed.plans import archive as A
 from eventfeed.plans import payloads as PL
 from eventfeed.plans import progress as P
-from eventfeed.sources.sinks import publish_version, read_current
 from tests.compare import canon
 
 
@@ -32,19 +31,20 @@ def test_partition_rewrite_touches_only_its_partitions(spark, sf001, scratch):
 
 
 def test_merge_order_does_not_matter(spark, sf001, scratch):
-    source = PL.payload_fields(spark, sf001).select(
-        "payload_id", "seq", "fetched_at", PL.parse_event_time(PL.field("_time")).alias("_time"),
-        *[PL.field(n).alias(n) for n in ("index", "_cd", "vendor_name", "Trip_Pickup_DateTime")])
+    source = PL.decoded_event_source(spark, sf001)
     first, second = source.where(F.col("payload_id") % 2 == 0), source.where(F.col("payload_id") % 2 == 1)
-    seed = PL.merge_copies(PL.archive_copies(spark.read.parquet(f"{sf001}/indexed_events.parquet")))
+    archive = PL.archive_copies(spark.read.parquet(f"{sf001}/indexed_events.parquet"))
     results = []
     for n, parts in enumerate(((first, second), (second, first))):
         root = f"{scratch}/{n}"
-        publish_version(seed, root)
+        PL.upsert_candidates(spark, root, archive)
         for part in parts:
             PL.upsert_events(spark, root, part)
-        results.append(bag(read_current(spark, root, PL.MERGE_SCHEMA).select(*PL.MERGE_COLUMNS)))
+        results.append(bag(PL.read_event_table(spark, root).select(*PL.MERGE_COLUMNS)))
     assert results[0] == results[1]
+    whole = f"{scratch}/whole"
+    PL.upsert_candidates(spark, whole, archive)
+    assert bag(PL.upsert_events(spark, whole, source).select(*PL.MERGE_COLUMNS)) == results[0]
 
 
 def test_compaction_keeps_resume_answers(spark, sf001, odd):
