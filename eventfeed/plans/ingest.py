@@ -26,7 +26,6 @@ from eventfeed.streaming.ingest import (
     InjectedFailure,
     ingested,
     run_ingest,
-    saved_progress,
     stored_windows,
 )
 
@@ -145,8 +144,14 @@ def export_stream_source(spark: SparkSession, base: str, as_of: str = AS_OF, out
     return read_batches(spark, layout.output, schema).drop("batch_id")
 
 
-def ingest_progress(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    return saved_progress(spark, layout)
+def ingest_window_log(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The window log a streaming ingest writes: per feed and micro-batch, every
+    window it fetched from the feed's resume point to ``as_of`` with its event
+    count and fetch time, empty windows included."""
+    layout, targets = _start(spark, base, "ingest_window_log", out_dir)
+    run_ingest(spark, _archive(base), targets, layout, as_of)
+    return stored_windows(spark, layout).select(
+        "feed", "batch_id", "window_start", "window_end", "event_count", "fetch_ms", "done")
 
 
 def stream_window_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -102,3 +102,21 @@ def test_stream_dedup(spark, sf001, odd, scratch):
         got = I.stream_dedup_ingest(spark, base, out_dir=f"{scratch}/{n}")
         assert_same(got, base, I.STREAM_DEDUP_INGEST_SQL)
         assert got.groupBy("index", "_cd").count().where("count > 1").count() == 0
+
+
+def test_ingest_window_log_tiles_each_feed(spark, sf001, scratch):
+    log = I.ingest_window_log(spark, sf001, out_dir=scratch).collect()
+    rows = spark.read.parquet(IngestLayout(scratch).output).groupBy("feed").count().collect()
+    written = {r["feed"]: r["count"] for r in rows}
+    targets, _ = I.feed_targets(spark, sf001)
+    as_of = 1_313_971_200  # 2011-08-22 00:00:00 UTC
+    for t in targets:
+        windows = sorted((r["window_start"], r["window_end"], r["event_count"]) for r in log if r["feed"] == t.feed)
+        if t.resume_at >= as_of:
+            assert not windows
+            continue
+        assert windows, t.feed
+        assert int(windows[0][0].timestamp()) == t.resume_at
+        assert windows[-1][1].strftime("%Y-%m-%d %H:%M:%S") == "2011-08-22 00:00:00"
+        assert all(a[1] == b[0] for a, b in zip(windows, windows[1:]))
+        assert sum(w[2] for w in windows) == written.get(t.feed, 0)
