@@ -8,11 +8,9 @@ indexed in a stretch of time, late events included wherever they arrived.
   event-time window, emitted in update mode; each batch's updated counts
   are written under its batch id and the newest count of each window is
   the current one.  No watermark: a late row still updates its window.
-- ``run_dedup``: keeps one copy per (index, event address).  Within a
-  batch the copy with the smallest ``_serial`` wins (a partial
-  aggregation); keys already written by earlier batches are dropped with
-  an anti-join against the sink, so no key is written twice and a replayed
-  batch rewrites exactly its own keys.
+- ``run_dedup``: keeps one copy per (index, event address) in the state
+  store (the smallest ``_serial`` among the copies of the batch where the
+  key first arrived) and writes each key once, in that batch.
 """
 
 from __future__ import annotations
@@ -90,21 +88,40 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dedup(spark: SparkSession, archive_path: str, root: str, batch_seconds: int = 4 * 86_400) -> None:
-    """Stream the archive in arrival order and write each event key once."""
+    """Stream the archive in arrival order and write each event key once.
+
+    A stateful aggregation per (index, _cd) keeps the smallest-serial copy
+    and the key's first indexing second; in update mode each batch emits
+    the keys it touched.  Batches cover consecutive stretches of indexing
+    time, so a key is new in a batch exactly when its first indexing second
+    is later than everything indexed in earlier batches.  The sink keeps
+    that high-water mark per batch, writes only new keys, and a replayed
+    batch sees the same mark and rewrites the same keys.
+    """
     stream = arrival_stream(spark, archive_path, batch_seconds,
                             fields="index,_cd,_time,vendor_name,_serial,_indextime")
-    out = f"{root}/output"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(~F.col("trailer"))
-        best = rows.groupBy("index", "_cd").agg(
-            F.min_by(F.struct("_time", "vendor_name"), serial_number("_serial")).alias("k"))
-        best = best.select("index", "_cd", F.col("k._time").alias("_time"), F.col("k.vendor_name").alias("vendor_name"))
-        seen = read_batches(batch.sparkSession, out, DEDUP_SCHEMA, below=batch_id).select("index", "_cd")
-        write_batch(best.join(seen, ["index", "_cd"], "left_anti"), out, batch_id)
-
-    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(processingTime="0 seconds").start())
+    indexed = F.col("_indextime").try_cast("bigint")
+    keys = stream.where(~F.col("trailer")).groupBy("index", "_cd").agg(
+        F.min_by(F.struct("_time", "vendor_name"), serial_number("_serial")).alias("k"),
+        F.min(indexed).alias("first_seen"), F.max(indexed).alias("last_seen"))
+    out, marks = f"{root}/output", f"{root}/high_water"
+
+    def sink(updated: DataFrame, batch_id: int) -> None:
+        spark_ = updated.sparkSession
+        before = read_batches(spark_, marks, "high_water BIGINT", below=batch_id).agg(F.max("high_water")).first()[0]
+        updated = updated.persist()
+        try:
+            new = updated if before is None else updated.where(F.col("first_seen") > F.lit(before))
+            write_batch(new.select("index", "_cd", F.col("k._time").alias("_time"),
+                                   F.col("k.vendor_name").alias("vendor_name")), out, batch_id)
+            mark = updated.agg(F.max("last_seen").alias("high_water"))
+            write_batch(mark.select(F.greatest("high_water", F.lit(before)).cast("bigint").alias("high_water")),
+                        marks, batch_id)
+        finally:
+            updated.unpersist()
+
+    query = (keys.writeStream.outputMode("update").foreachBatch(sink)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="0 seconds").start())
     _drain(query)
 
 

@@ -120,3 +120,15 @@ def test_ingest_window_log_tiles_each_feed(spark, sf001, scratch):
         assert windows[-1][1].strftime("%Y-%m-%d %H:%M:%S") == "2011-08-22 00:00:00"
         assert all(a[1] == b[0] for a, b in zip(windows, windows[1:]))
         assert sum(w[2] for w in windows) == written.get(t.feed, 0)
+
+
+def test_stream_dedup_restart_writes_nothing_new(spark, sf001, scratch):
+    from eventfeed.streaming import arrival
+    path = f"{sf001}/indexed_events.parquet"
+    arrival.run_dedup(spark, path, scratch, batch_seconds=86_400)
+    first = arrival.deduplicated(spark, scratch).count()
+    arrival.run_dedup(spark, path, scratch, batch_seconds=86_400)
+    again = arrival.deduplicated(spark, scratch)
+    assert again.count() == first
+    assert again.groupBy("index", "_cd").count().where("count > 1").count() == 0
+    assert_same(again, sf001, I.STREAM_DEDUP_INGEST_SQL)
