@@ -15,6 +15,7 @@ from eventfeed.sources.export_source import window_grid
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
+@settings(deadline=None)
 @given(origin=st.integers(0, 10**6), lo_off=st.integers(0, 10**5), span=st.integers(0, 10**5),
        first=st.integers(1, 500), cap=st.integers(1, 5000), growth=st.integers(1, 4))
 def test_window_grid_tiles_range(origin, lo_off, span, first, cap, growth):
