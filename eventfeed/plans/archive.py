@@ -25,7 +25,7 @@ from eventfeed.functions.times import (
 from eventfeed.functions.values import serial_number, strict_decimal, strict_int
 from eventfeed.operators.fields import drop_fields, keep_fields, search, to_table
 from eventfeed.operators.listing import event_lines, write_listing
-from eventfeed.operators.ordering import event_order, head, number_events, order_per_window
+from eventfeed.operators.ordering import event_order, head, number_events, order_per_window, sort_events
 from eventfeed.session import new_run_dir, use_utc
 
 # Start of the archive's time line; fixed windows are counted from here.
@@ -64,6 +64,42 @@ SELECT vendor_name, Trip_Pickup_DateTime, _time FROM indexed_events
 """
 
 
+def events_in_time_order(spark: SparkSession, base: str) -> DataFrame:
+    """The streaming search in full: its field commands, then ``sort +_time``.
+
+    The sort runs while the internal fields are still present, so ties in
+    time fall back to the archive order (address, then export position).
+    A global sort is a range-partitioned shuffle: every task sorts its own
+    time range, so no single task holds the table.
+    """
+    use_utc(spark)
+    kept = keep_fields(tables.indexed_events(spark, base), *STREAM_SEARCH_KEEP)
+    return drop_fields(sort_events(kept), *STREAM_SEARCH_DROP)
+
+
+EVENTS_IN_TIME_ORDER_SQL = """
+SELECT vendor_name, Trip_Pickup_DateTime, _time FROM indexed_events
+ORDER BY _time, _cd, CAST(_serial AS DECIMAL(38,0))
+"""
+
+
+def first_events(spark: SparkSession, base: str, index: str = "main", n: int = 100) -> DataFrame:
+    """The one-off search without the listing: the first ``n`` events of an
+    index in archive order, with the two payload fields and no internal field.
+    Planned as a top-k, so each task keeps at most ``n`` rows."""
+    use_utc(spark)
+    events = search(tables.indexed_events(spark, base), index=index)
+    first = head(keep_fields(events, "vendor_name", "Trip_Pickup_DateTime"), n)
+    return drop_fields(first, "_*")
+
+
+FIRST_EVENTS_SQL = """
+SELECT vendor_name, Trip_Pickup_DateTime FROM indexed_events WHERE "index" = 'main'
+ORDER BY _time, _cd, CAST(_serial AS DECIMAL(38,0))
+LIMIT 100
+"""
+
+
 def wildcard_field_drop(spark: SparkSession, base: str, pattern: str = "_*") -> DataFrame:
     """The one-off export's ``fields - _*``: drop every field matching the pattern."""
     use_utc(spark)
