@@ -24,6 +24,7 @@ from eventfeed.streaming.ingest import (
     FeedTarget,
     IngestLayout,
     InjectedFailure,
+    batch_counts,
     ingested,
     run_ingest,
     stored_windows,
@@ -154,6 +155,16 @@ def ingest_window_log(spark: SparkSession, base: str, as_of: str = AS_OF, out_di
         "feed", "batch_id", "window_start", "window_end", "event_count", "fetch_ms", "done")
 
 
+def ingest_batch_counts(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Events each micro-batch of a streaming ingest wrote, empty batches
+    included.  The count is observed on the batch's own write, so it is the
+    number of rows that landed in that batch's folder, and a replayed batch
+    replaces its count along with its rows."""
+    layout, targets = _start(spark, base, "ingest_batch_counts", out_dir)
+    run_ingest(spark, _archive(base), targets, layout, as_of)
+    return batch_counts(spark, layout).select("batch_id", "events")
+
+
 def stream_window_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Events per index and 10-minute event-time window, counted by a stream that
     reads the archive in arrival order and updates windows as late rows arrive."""

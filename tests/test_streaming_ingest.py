@@ -132,3 +132,17 @@ def test_stream_dedup_restart_writes_nothing_new(spark, sf001, scratch):
     assert again.count() == first
     assert again.groupBy("index", "_cd").count().where("count > 1").count() == 0
     assert_same(again, sf001, I.STREAM_DEDUP_INGEST_SQL)
+
+
+def test_ingest_batch_counts_match_written_rows(spark, sf001, scratch):
+    # Running past the end of the archive makes the last batches empty.
+    job = I.ingest_batch_counts(spark, sf001, as_of="2011-08-30 00:00:00", out_dir=scratch)
+    counts = {r["batch_id"]: r["events"] for r in job.collect()}
+    assert 0 in counts.values()
+    layout = IngestLayout(scratch)
+    written = {r["batch_id"]: r["count"] for r in
+               read_batches(spark, layout.output, "feed STRING").groupBy("batch_id").count().collect()}
+    window_batches = set(batch_ids(spark, layout.windows))
+    assert set(counts) == window_batches and counts
+    assert all(counts[b] == written.get(b, 0) for b in counts)
+    assert sum(counts.values()) == I.ingested(spark, layout).count()
