@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryException
 
 from eventfeed import tables
+from eventfeed.functions.times import parse_bound
 from eventfeed.operators import progress as P
 from eventfeed.plans.progress import LAST_GOOD_SQL
 from eventfeed.plans.windowlog import AS_OF
@@ -27,6 +28,7 @@ from eventfeed.streaming.ingest import (
     batch_counts,
     ingested,
     run_ingest,
+    saved_progress,
     stored_windows,
 )
 
@@ -82,7 +84,14 @@ def restart_replay(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir:
     """The ingest stopped after a batch's write and before its commit, restarted
     from the same checkpoint for one batch (the replay, stopping cleanly), and
     restarted again to finish.  Returns the sink's rows."""
-    layout, targets = _start(spark, base, "restart_replay", out_dir)
+    return ingested(spark, _run_with_restart(spark, base, "restart_replay", as_of, out_dir, fail_after_batch))
+
+
+def _run_with_restart(spark: SparkSession, base: str, job: str, as_of: str, out_dir: str | None,
+                      fail_after_batch: int) -> IngestLayout:
+    """Run the ingest to ``as_of`` with one injected stop between a batch's
+    write and its commit, then two restarts from the same checkpoint."""
+    layout, targets = _start(spark, base, job, out_dir)
     try:
         run_ingest(spark, _archive(base), targets, layout, as_of, fail_after_write_of=fail_after_batch)
     except (StreamingQueryException, InjectedFailure) as failure:
@@ -90,7 +99,18 @@ def restart_replay(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir:
             raise
     run_ingest(spark, _archive(base), targets, layout, as_of, once=True)
     run_ingest(spark, _archive(base), targets, layout, as_of)
-    return ingested(spark, layout)
+    return layout
+
+
+def ingest_progress_rows(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None,
+                         fail_after_batch: int = 1) -> DataFrame:
+    """The progress rows an ingest appends, one per saving feed and micro-batch,
+    across a stop and two restarts: generation (the batch id), bound text and
+    its parsed time.  A replayed batch rewrites its own rows, so each feed's
+    progress never moves backwards."""
+    layout = _run_with_restart(spark, base, "ingest_progress_rows", as_of, out_dir, fail_after_batch)
+    return saved_progress(spark, layout).select("feed", "generation", "value",
+                                                parse_bound(F.col("value")).alias("progress"))
 
 
 # The replay job's result equals the plain ingest's.

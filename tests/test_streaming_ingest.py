@@ -146,3 +146,20 @@ def test_ingest_batch_counts_match_written_rows(spark, sf001, scratch):
     assert set(counts) == window_batches and counts
     assert all(counts[b] == written.get(b, 0) for b in counts)
     assert sum(counts.values()) == I.ingested(spark, layout).count()
+
+
+def test_ingest_progress_rows_survive_restarts(spark, sf001, scratch):
+    restarted = I.ingest_progress_rows(spark, sf001, out_dir=f"{scratch}/restarted")
+    got = sorted(tuple(r) for r in restarted.collect())
+    plain = IngestLayout(f"{scratch}/plain")
+    I.streaming_ingest(spark, sf001, out_dir=plain.root)
+    assert [g[:3] for g in got] == sorted(tuple(r) for r in saved_progress(spark, plain).collect())
+    assert len({(g[0], g[1]) for g in got}) == len(got)
+    targets, _ = I.feed_targets(spark, sf001)
+    as_of = 1_313_971_200  # 2011-08-22 00:00:00 UTC
+    saving = {t.feed for t in targets if t.save_progress and t.resume_at < as_of}
+    assert {g[0] for g in got} == saving and saving
+    for feed in saving:
+        times = [g[3] for g in got if g[0] == feed]
+        assert times == sorted(times)
+        assert times[-1].strftime("%Y-%m-%dT%H:%M:%S") == "2011-08-22T00:00:00"
