@@ -43,9 +43,24 @@ def trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+# A marker parsed after each JSON body (JSON text, and the string it decodes to).
+_JSON_END_TEXT = "\\u0001eventfeed-end"
+_JSON_END = "\u0001eventfeed-end"
+
+
 def parse_json_body(body: Column) -> Column:
-    """A trimmed JSON body as a VARIANT (null when it is not JSON)."""
-    return F.try_parse_json(body)
+    """A trimmed JSON body as a VARIANT: null unless the body is exactly one
+    JSON document.
+
+    The parser stops after the first complete value and ignores the rest, so
+    the body is parsed inside an array, followed by a marker: text after the
+    body's first document breaks the array or adds elements, and the
+    document is taken only when the marker is the second and last element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"' + _JSON_END_TEXT + '"]')))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    whole = (F.size(items) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_JSON_END))
+    return F.when(whole, items[0])
 
 
 def json_valid(body: Column, doc: Column, results_key: str = "results") -> Column:

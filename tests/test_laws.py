@@ -85,3 +85,12 @@ def test_decoders_undo_encoders_on_documents(spark, sf001):
     expected = docs.select("doc_id", "text", "source")
     for mode in ("json", "xml"):
         assert bag(got.where(F.col("output_mode") == mode).drop("output_mode")) == bag(expected), mode
+
+
+def test_json_body_must_be_exactly_one_document(spark):
+    # Made-up response bodies: one good, the rest with content after the document.
+    bodies = ['{"results":[{"a":"}"}]}', '{"results":[]}{"results":[]}', '{"results":[]} x',
+              '{"results":[]},{"results":[]}', '{"results":[]}],[1', '  {"results":[{"b":"y"}]}  ']
+    df = spark.createDataFrame([(i, "json", b) for i, b in enumerate(bodies)], "id INT, output_mode STRING, payload STRING")
+    got = {r["id"]: r["decoded"] for r in decode_by_mode(df).collect()}
+    assert got == {0: True, 1: False, 2: False, 3: False, 4: False, 5: True}
