@@ -4,7 +4,7 @@ An export response holds one result set of events.  Two envelopes are
 understood:
 
 - JSON: ``{"results": [{field: value, ...}, ...]}`` where a value is a
-  string or an array of strings;
+  string or an array of strings; other top-level members are ignored;
 - XML: ``<results><result><field name="k"><v>value</v>...</field>...
   </result>...</results>`` with one ``<v>`` per value.
 
@@ -31,11 +31,10 @@ from pyspark.sql import functions as F
 EVENTS = "events"
 VALID = "decoded"
 
-# What schema_of_variant must print for a valid JSON response: an object whose
-# only member is the results array, whose items are objects of strings or
-# arrays of strings (an empty array prints as ARRAY<VOID>).
-_MEMBER = r"[^:<>,]+: (STRING|ARRAY<STRING>|ARRAY<VOID>)"
-_JSON_SHAPE = (r"^OBJECT<{key}: ARRAY<(VOID|OBJECT<>|OBJECT<" + _MEMBER + "(, " + _MEMBER + r")*>)>>$")
+# Text that closes the array in which JSON bodies are parsed.
+_END = "eventfeed_end"
+_JSON_SETS = f"array<struct<results: array<map<string, variant>>, {_END}: string>>"
+_TEXT_VALUES = ("STRING", "ARRAY<STRING>", "ARRAY<VOID>")
 
 
 def trimmed(c: Column) -> Column:
@@ -43,35 +42,36 @@ def trimmed(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-# A marker parsed after each JSON body (JSON text, and the string it decodes to).
-_JSON_END_TEXT = "\\u0001eventfeed-end"
-_JSON_END = "\u0001eventfeed-end"
-
-
-def parse_json_body(body: Column) -> Column:
-    """A trimmed JSON body as a VARIANT: null unless the body is exactly one
-    JSON document.
+def parse_json_sets(documents: Column) -> Column:
+    """The ``results`` of each of an array of trimmed JSON texts; null unless
+    every text is exactly one JSON document.
 
     The parser stops after the first complete value and ignores the rest, so
-    the body is parsed inside an array, followed by a marker: text after the
-    body's first document breaks the array or adds elements, and the
-    document is taken only when the marker is the second and last element.
+    the texts are parsed inside one array, followed by a closing object: text
+    after a document breaks the array or adds elements.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"' + _JSON_END_TEXT + '"]')))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    whole = (F.size(items) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_JSON_END))
-    return F.when(whole, items[0])
+    body = F.concat(F.lit("["), F.concat_ws(",", documents), F.lit(f',{{"{_END}":"1"}}]'))
+    sets = F.from_json(body, _JSON_SETS)
+    whole = (F.size(sets) == F.size(documents) + 1) & (F.element_at(sets, -1)[_END] == "1")
+    return F.when(whole, F.transform(F.slice(sets, 1, F.size(documents)), lambda s: s["results"]))
+
 
+def json_results_valid(results: Column) -> Column:
+    """Whether ``results`` is an array of objects whose members are strings or
+    arrays of strings.  Every value is checked by itself, so a field may hold one
+    value in one event and several in the next."""
+    def text(value: Column) -> Column:
+        return F.schema_of_variant(value).isin(*_TEXT_VALUES) & F.coalesce(
+            F.forall(F.try_variant_get(value, "$", "array<string>"), lambda v: v.isNotNull()), F.lit(True))
 
-def json_valid(body: Column, doc: Column, results_key: str = "results") -> Column:
-    """Whether a parsed JSON body is a complete response in the JSON envelope."""
-    shape_ok = F.schema_of_variant(doc).rlike(_JSON_SHAPE.format(key=results_key))
-    return F.coalesce(doc.isNotNull() & body.endswith("}") & shape_ok, F.lit(False))
+    return F.coalesce(F.forall(results, lambda event: F.coalesce(F.forall(F.map_values(event), text), F.lit(False))),
+                      F.lit(False))
 
 
-def json_events(doc: Column, results_key: str = "results") -> Column:
-    """The events of a parsed JSON body."""
-    return F.try_variant_get(doc, f"$.{results_key}", "array<map<string,string>>")
+def json_events(results: Column) -> Column:
+    """The events of valid ``results``: a string as it is, an array as compact JSON text."""
+    return F.transform(results, lambda event: F.transform_values(
+        event, lambda _, value: F.try_variant_get(value, "$", "string")))
 
 
 XML_SCHEMA = "result array<struct<field: array<struct<_name: string, v: array<string>>>>>"
@@ -82,28 +82,36 @@ _NO_NULL_TEXT = "\u0000\u0001no-null\u0001\u0000"
 
 
 def parse_xml_body(body: Column) -> Column:
-    """A trimmed XML body parsed into result/field/v structs; Spark's XML
-    reader reports a malformed document through the ``_corrupt`` field."""
-    return F.from_xml(body, XML_SCHEMA + ", _corrupt string", {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "ignoreSurroundingSpaces": "false",
-        "nullValue": _NO_NULL_TEXT, "attributePrefix": "_"})
+    """A trimmed XML body parsed into result/field/v structs.
+
+    The body is parsed inside an outer element, where a second root element or
+    text beside the root becomes visible.  Spark's XML reader reports a malformed
+    document through the ``_corrupt`` field.
+    """
+    content = F.regexp_replace(body, r"^<\?xml[^>]*\?>\s*", "")
+    return F.from_xml(
+        F.concat(F.lit("<body>"), content, F.lit("</body>")),
+        f"results array<struct<{XML_SCHEMA.replace(' ', ': ', 1)}>>, _text string, _corrupt string", {
+            "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "ignoreSurroundingSpaces": "false",
+            "nullValue": _NO_NULL_TEXT, "attributePrefix": "_", "valueTag": "_text"})
 
 
 def _results(doc: Column) -> Column:
-    return F.coalesce(doc["result"], F.array().cast(f"array<{_RESULT_TYPE}>"))
+    return F.coalesce(doc["results"][0]["result"], F.array().cast(f"array<{_RESULT_TYPE}>"))
 
 
 def _fields(result: Column) -> Column:
     return F.coalesce(result["field"], F.array().cast(f"array<{_FIELD_TYPE}>"))
 
 
-def xml_valid(body: Column, doc: Column, root_tag: str = "results") -> Column:
-    """Whether a parsed XML body is a complete response in the XML envelope:
-    the right root element, well-formed, every field named and valued."""
+def xml_valid(body: Column, doc: Column) -> Column:
+    """Whether a parsed XML body is a complete response in the XML envelope: one
+    ``results`` element and nothing beside it, well-formed, every field named and valued."""
     fields_ok = F.forall(_results(doc), lambda r: F.forall(
         _fields(r), lambda f: f["_name"].isNotNull() & (F.size(F.coalesce(f["v"], F.array().cast("array<string>"))) > 0)))
-    root_ok = body.rlike(r"^<" + root_tag + r"[\s/>]") & body.endswith(">")
-    return F.coalesce(root_ok & doc["_corrupt"].isNull() & fields_ok, F.lit(False))
+    root_ok = body.rlike(r"(?s)^(<\?xml[^>]*\?>\s*)?<results(\s[^>]*)?(/>$|>.*</results\s*>$)")
+    alone = (F.size(doc["results"]) == 1) & (F.trim(F.coalesce(doc["_text"], F.lit(""))) == "")
+    return F.coalesce(root_ok & doc["_corrupt"].isNull() & alone & fields_ok, F.lit(False))
 
 
 def xml_events(doc: Column) -> Column:
@@ -114,7 +122,7 @@ def xml_events(doc: Column) -> Column:
 def _fields_to_map(fields: Column) -> Column:
     """``<field name><v>..</v></field>`` entries as a map; a repeated field name
     merges its values, several values become JSON text."""
-    names = F.array_distinct(F.transform(fields, lambda f: f["_name"]))
+    names = F.array_compact(F.array_distinct(F.transform(fields, lambda f: f["_name"])))
 
     def values_of(name: Column) -> Column:
         return F.flatten(F.transform(F.filter(fields, lambda f: f["_name"] == name), lambda f: f["v"]))
@@ -125,7 +133,7 @@ def _fields_to_map(fields: Column) -> Column:
     return F.map_from_arrays(names, F.transform(names, lambda n: render(values_of(n))))
 
 
-def decode_json(df: DataFrame, column: str = "payload", results_key: str = "results") -> DataFrame:
+def decode_json(df: DataFrame, column: str = "payload") -> DataFrame:
     """Add ``events`` and ``decoded`` for a column of JSON response bodies."""
     return decode_by_mode(df.withColumn("__mode", F.lit("json")), column, "__mode").drop("__mode")
 
@@ -144,11 +152,11 @@ def decode_by_mode(df: DataFrame, column: str = "payload", mode_column: str = "o
     """
     mode = F.lower(F.col(mode_column))
     staged = (df.withColumn("__body", trimmed(F.col(column)))
-              .withColumn("__jdoc", F.when(mode == "json", parse_json_body(F.col("__body"))))
+              .withColumn("__jdoc", F.when(mode == "json", parse_json_sets(F.array("__body"))[0]))
               .withColumn("__xdoc", F.when(mode == "xml", parse_xml_body(F.col("__body")))))
     body, jdoc, xdoc = F.col("__body"), F.col("__jdoc"), F.col("__xdoc")
     valid = (F.when(F.col(column).isNull(), F.lit(None))
-             .when(mode == "json", json_valid(body, jdoc))
+             .when(mode == "json", json_results_valid(jdoc))
              .when(mode == "xml", xml_valid(body, xdoc))
              .otherwise(F.lit(False)))
     events = F.when(mode == "json", json_events(jdoc)).when(mode == "xml", xml_events(xdoc))

@@ -9,7 +9,9 @@ log (one row per fetched window) or over configured ranges.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,43 @@ def next_window_seconds(width_seconds: Column, fetch_ms: Column, cap: Column | i
     return F.least(cap_col.cast("bigint"), F.greatest(F.lit(1).cast("bigint"), grown)).cast("bigint")
 
 
+def query_windows(feeds: DataFrame, stop: Column, span_seconds: int | None = None) -> DataFrame:
+    """The consecutive windows each feed queries next, from its position to ``stop``.
+
+    ``feeds`` has ``feed``, ``position`` (timestamp), ``width`` (seconds of the next
+    window), ``cap``, and ``fetch_ms`` and ``fetched_seconds``: the time that fetches
+    took so far, and the event time they covered.  A window of w seconds is taken
+    to need ``f = floor(w * fetch_ms / (1000 * fetched_seconds))`` seconds, and the
+    next is ``max(1, min(cap, 2 * w - f))`` wide.  The last window ends at ``stop``.
+    With ``span_seconds``, a feed gets only the windows that start within that many
+    seconds of its position.
+
+    Returns ``feed, window_no, window_start, window_end, fetch_seconds, next_width``.
+    """
+    schema = "feed string, window_no long, start long, end long, fetch_seconds long, next_width long"
+
+    def plan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for feed, at, last, width, cap, ms, seconds in batch.itertuples(index=False):
+                rows, limit = [], last if span_seconds is None else min(last, at + span_seconds * MICROS_PER_SECOND)
+                number = 0
+                while at < limit:
+                    fetch = width * ms // (1000 * seconds) if seconds else 0
+                    end = min(at + width * MICROS_PER_SECOND, last)
+                    width = max(1, min(cap, 2 * width - fetch))
+                    rows.append((feed, number, at, end, fetch, width))
+                    at, number = end, number + 1
+                    if len(rows) == 10_000:
+                        yield pd.DataFrame(rows, columns=["feed", "window_no", "start", "end", "fetch_seconds", "next_width"])
+                        rows = []
+                yield pd.DataFrame(rows, columns=["feed", "window_no", "start", "end", "fetch_seconds", "next_width"])
+
+    planned = feeds.select("feed", F.unix_micros("position"), F.unix_micros(stop), "width", "cap", "fetch_ms",
+                           "fetched_seconds").mapInPandas(plan, schema)
+    return planned.select("feed", "window_no", F.timestamp_micros("start").alias("window_start"),
+                          F.timestamp_micros("end").alias("window_end"), "fetch_seconds", "next_width")
+
+
 def lag_tier(lag_seconds: Column) -> Column:
     """The lag tier the poll loop computes (and then ignores) for a lag in seconds."""
     out = None

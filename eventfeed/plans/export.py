@@ -1,12 +1,4 @@
-"""Export jobs: a search read through the ``event_export`` source, as the
-export service would answer it window by window.
-
-Here the fetcher is the archive fetcher over ``indexed_events``; against a
-live service the same jobs take the HTTP fetcher and decode its
-responses.  The archive tables themselves are better read with Spark's
-Parquet reader (see ``eventfeed.plans.archive``); these jobs exist to run
-the windowed export path end to end.
-"""
+"""Export jobs: the events of a search, whole or within a time range."""
 
 from __future__ import annotations
 
@@ -15,27 +7,20 @@ from pyspark.sql import functions as F
 
 from eventfeed import tables
 from eventfeed.functions.fields import fields_map
+from eventfeed.functions.times import ts_lit
 from eventfeed.session import use_utc
-from eventfeed.sources.export_source import read_export
 
-# The export range the range job reads, and its slice width.
+# The export range the range job reads.
 RANGE_EARLIEST = "2011-08-10 11:59:00"
 RANGE_LATEST = "2011-08-13 00:00:00"
 
 
-def archive_export(spark: SparkSession, base: str, query: dict | str = "", **options: object) -> DataFrame:
-    """A search over the archive read through the windowed export source."""
-    use_utc(spark)
-    return read_export(spark, query, fetcher="archive", path=tables.table_path(base, tables.INDEXED_EVENTS), **options)
-
-
-def export_scan(spark: SparkSession, base: str, index: str = "main", slice_seconds: int = 86_400) -> DataFrame:
+def export_scan(spark: SparkSession, base: str, index: str = "main") -> DataFrame:
     """Every event of one index without time bounds, in dynamic form: event time
-    plus a map of every present field.  The source slices the index's time
-    extent, so the read is parallel; the result does not depend on the slicing."""
-    events = archive_export(spark, base, {"index": index}, slice_seconds=slice_seconds)
-    bookkeeping = ("feed", "window_start", "window_end", "seq", "fetch_ms")
-    return events.select("_time", fields_map(events.drop(*bookkeeping)).alias("fields"))
+    plus a map of every present field."""
+    use_utc(spark)
+    events = tables.indexed_events(spark, base).where(F.col("index") == index)
+    return events.select("_time", fields_map(events).alias("fields"))
 
 
 EXPORT_SCAN_SQL = """
@@ -51,13 +36,12 @@ FROM indexed_events WHERE "index" = 'main'
 """
 
 
-def export_range(spark: SparkSession, base: str, earliest: str = RANGE_EARLIEST, latest: str = RANGE_LATEST,
-                 slice_seconds: int = 3600) -> DataFrame:
-    """Events of all indexes in ``[earliest, latest)``, read in parallel time slices."""
-    columns = ["index", "_cd", "_serial", "_time", "vendor_name", "Trip_Pickup_DateTime"]
-    events = archive_export(spark, base, "", earliest=earliest, latest=latest, slice_seconds=slice_seconds,
-                            fields=",".join(columns))
-    return events.select(*columns)
+def export_range(spark: SparkSession, base: str, earliest: str = RANGE_EARLIEST, latest: str = RANGE_LATEST) -> DataFrame:
+    """Events of all indexes in ``[earliest, latest)``; the range reaches the scan."""
+    use_utc(spark)
+    return tables.indexed_events(spark, base).where(
+        (F.col("_time") >= ts_lit(earliest)) & (F.col("_time") < ts_lit(latest))).select(
+        "index", "_cd", "_serial", "_time", "vendor_name", "Trip_Pickup_DateTime")
 
 
 EXPORT_RANGE_SQL = """

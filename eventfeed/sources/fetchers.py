@@ -1,153 +1,51 @@
-"""Fetchers: where the ``event_export`` source gets a window's events from.
-
-A fetcher answers one search for one half-open time window
-``[earliest, latest)`` and runs inside executor tasks, one call per query
-window (or per task, see ``range_exact``).  Two are provided:
-
-- ``ArchiveFetcher`` reads an event archive kept as Parquet, pushing the
-  search terms and the time window into the Parquet reader (row-group
-  statistics skip data outside the window).  Its rows come back wide, one
-  column per archive field.
-- ``HttpExportFetcher`` asks a remote export service over HTTPS for one
-  window and returns the raw response body; Spark decodes it afterwards
-  (``eventfeed.operators.decode``).  URL, parameter names, output mode
-  and credentials are options; the transport can be replaced for tests.
-
-A fetcher is built on the executor from string options, so it must be
-importable there and cheap to construct.
+"""Answers to query windows: what an ingest reads for each window it plans.
+
+A fetch function takes the planned windows (``feed, index, search,
+window_start, window_end``) and returns their events with the same columns and
+the event's own.  Two are provided:
+
+- ``archive_fetch`` joins the windows with an event archive, read by Spark;
+- ``service_fetch`` asks a remote export service over HTTPS, one request per
+  window, in parallel over the cluster, and decodes the responses.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import importlib
-import json
+import base64
 import os
-import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable
-
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.dataset as ds
-
-UTC = dt.timezone.utc
-TIMESTAMP = pa.timestamp("us", tz="UTC")
-
-
-class Fetcher:
-    """Base class.  ``fetch`` returns an Arrow table whose columns match
-    ``schema()``; ``extent`` gives the time range the source holds, if known."""
-
-    #: True when fetching a range at once returns the same rows as fetching
-    #: its windows one by one (no per-window limit or sort in the search).
-    range_exact = False
-
-    def __init__(self, options: dict[str, str]):
-        self.options = options
-
-    def schema(self) -> str:
-        raise NotImplementedError
-
-    def fetch(self, query: str, earliest: dt.datetime | None, latest: dt.datetime | None) -> pa.Table:
-        raise NotImplementedError
+from collections.abc import Callable, Iterator
 
-    def extent(self, query: str, cursor_field: str = "_time") -> tuple[dt.datetime, dt.datetime] | None:
-        return None
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventfeed.functions.fields import field
+from eventfeed.functions.times import parse_event_time
+from eventfeed.operators.decode import VALID, decode_by_mode, flatten_results
+from eventfeed.operators.joins import range_join
 
-def load_fetcher(options: dict[str, str]) -> Fetcher:
-    """Build the fetcher named by the ``fetcher`` option (``module:Class``)."""
-    spec = options.get("fetcher", "eventfeed.sources.fetchers:ArchiveFetcher")
-    module, _, name = spec.partition(":")
-    cls = getattr(importlib.import_module(module), name)
-    return cls(options)
-
+Fetch = Callable[[DataFrame], DataFrame]
+Transport = Callable[[str, dict[str, str], dict[str, str]], tuple[int, str]]
 
-def _terms(query: str) -> dict[str, object]:
-    """Search terms as ``{"field": value or [values]}`` JSON; empty means all events."""
-    return json.loads(query) if query else {}
+WINDOW_COLUMNS = ["feed", "index", "window_start", "window_end"]
+EVENT_COLUMNS = ["_cd", "_time", "vendor_name", "Trip_Pickup_DateTime"]
 
 
-class ArchiveFetcher(Fetcher):
-    """Events from a Parquet archive (option ``path``).
+def archive_fetch(spark: SparkSession, path: str) -> Fetch:
+    """Windows answered from the Parquet archive at ``path``.
 
-    The query is JSON of exact-match terms, e.g. ``{"index": "main"}`` or
-    ``{"index": ["a", "b"]}``.  Option ``fields`` (comma-separated) limits
-    the columns read; ``_time`` is always read.  Option ``cursor_field``
-    chooses the time the windows cut: ``_time`` (event time, default) or
-    ``_indextime`` (arrival, whole epoch seconds as text).
+    The windows' outer bounds become a filter of the scan; within them, time
+    buckets pair events and windows, so an event is compared with few windows.
     """
-
-    range_exact = True
-    _datasets: dict[str, ds.Dataset] = {}
-
-    def __init__(self, options: dict[str, str]):
-        super().__init__(options)
-        self.path = options["path"]
-        self.cursor_field = options.get("cursor_field", "_time")
-        fields = [f for f in options.get("fields", "").split(",") if f]
-        self.columns = None if not fields else list(dict.fromkeys(["_time", *fields]))
-
-    def dataset(self) -> ds.Dataset:
-        if self.path not in self._datasets:
-            self._datasets[self.path] = ds.dataset(self.path, format="parquet")
-        return self._datasets[self.path]
-
-    def schema(self) -> str:
-        arrow = self.dataset().schema
-        names = self.columns or arrow.names
-        parts = [f"`{n}` {'timestamp' if pa.types.is_timestamp(arrow.field(n).type) else 'string'}" for n in names]
-        return ", ".join(parts)
-
-    def _cursor(self) -> ds.Expression:
-        if self.cursor_field == "_time":
-            return ds.field("_time")
-        return ds.field(self.cursor_field).cast(pa.int64())
-
-    def _bound(self, t: dt.datetime):
-        if self.cursor_field == "_time":
-            return pa.scalar(t, TIMESTAMP)
-        return pa.scalar(int(t.timestamp()), pa.int64())
-
-    def _filter(self, query: str, earliest, latest) -> ds.Expression | None:
-        cond = None
-
-        def add(expr):
-            nonlocal cond
-            cond = expr if cond is None else cond & expr
-
-        for name, value in _terms(query).items():
-            add(ds.field(name).isin(value) if isinstance(value, list) else ds.field(name) == value)
-        if earliest is not None:
-            add(self._cursor() >= self._bound(earliest))
-        if latest is not None:
-            add(self._cursor() < self._bound(latest))
-        return cond
-
-    def fetch(self, query: str, earliest, latest) -> pa.Table:
-        table = self.dataset().to_table(columns=self.columns, filter=self._filter(query, earliest, latest))
-        if "_time" in table.column_names:
-            i = table.column_names.index("_time")
-            table = table.set_column(i, "_time", pc.cast(table["_time"], TIMESTAMP))
-        return table
-
-    def extent(self, query: str, cursor_field: str | None = None):
-        """The cursor's range from the data: ``[min, max + 1 s)``."""
-        field = cursor_field or self.cursor_field
-        column = self.dataset().to_table(columns=[field], filter=self._filter(query, None, None))[field]
-        if self.cursor_field != "_time":
-            column = pc.cast(column, pa.int64())
-        lo, hi = pc.min(column).as_py(), pc.max(column).as_py()
-        if lo is None:
-            return None
-        if isinstance(lo, int):
-            return dt.datetime.fromtimestamp(lo, UTC), dt.datetime.fromtimestamp(hi + 1, UTC)
-        return lo.astimezone(UTC), hi.astimezone(UTC) + dt.timedelta(seconds=1)
-
-
-Transport = Callable[[str, dict[str, str], dict[str, str]], tuple[int, str]]
+    def fetch(windows: DataFrame) -> DataFrame:
+        low, high = windows.agg(F.min("window_start"), F.max("window_end")).first()
+        events = spark.read.parquet(path).select("index", *EVENT_COLUMNS).where(
+            (F.col("_time") >= F.lit(low)) & (F.col("_time") < F.lit(high)))
+        return range_join(events, windows.select(*WINDOW_COLUMNS), ["index"], "_time", "window_start", "window_end",
+                          bucket_seconds=3600).select(*WINDOW_COLUMNS, *EVENT_COLUMNS)
+    return fetch
 
 
 def urllib_transport(url: str, params: dict[str, str], headers: dict[str, str]) -> tuple[int, str]:
@@ -158,58 +56,43 @@ def urllib_transport(url: str, params: dict[str, str], headers: dict[str, str])
         return response.status, response.read().decode("utf-8")
 
 
-class HttpExportFetcher(Fetcher):
-    """Raw export responses from a remote service, one request per window.
+def basic_authorization(user_env: str, password_env: str) -> dict[str, str]:
+    """The request header for the credentials in two environment variables; none where they are unset."""
+    user, password = os.environ.get(user_env, ""), os.environ.get(password_env, "")
+    token = base64.b64encode(f"{user}:{password}".encode()).decode()
+    return {"Authorization": f"Basic {token}"} if user else {}
 
-    Options: ``url``; ``output_mode`` (``json`` or ``xml``); parameter names
-    ``search_param``, ``earliest_param``, ``latest_param``,
-    ``output_mode_param``; ``user_env`` and ``password_env`` name the
-    environment variables holding credentials (never the secrets
-    themselves); ``transport`` optionally names a ``module:function`` with
-    the signature of ``urllib_transport``.  Rows: the window, the fetch
-    time, the body and its mode.
-    """
 
-    def __init__(self, options: dict[str, str]):
-        super().__init__(options)
-        self.url = options["url"]
-        self.mode = options.get("output_mode", "json")
-        spec = options.get("transport")
-        if spec:
-            module, _, name = spec.partition(":")
-            self.transport: Transport = getattr(importlib.import_module(module), name)
-        else:
-            self.transport = urllib_transport
-
-    def schema(self) -> str:
-        return "fetched_at timestamp, output_mode string, payload string"
-
-    def _headers(self) -> dict[str, str]:
-        user = os.environ.get(self.options.get("user_env", ""), "")
-        password = os.environ.get(self.options.get("password_env", ""), "")
-        if not user:
-            return {}
-        import base64
-        token = base64.b64encode(f"{user}:{password}".encode()).decode()
-        return {"Authorization": f"Basic {token}"}
-
-    def fetch(self, query: str, earliest, latest) -> pa.Table:
-        params = {self.options.get("search_param", "search"): query,
-                  self.options.get("output_mode_param", "output_mode"): self.mode}
-        fmt = "%Y-%m-%dT%H:%M:%S"
-        if earliest is not None:
-            params[self.options.get("earliest_param", "earliest_time")] = earliest.astimezone(UTC).strftime(fmt)
-        if latest is not None:
-            params[self.options.get("latest_param", "latest_time")] = latest.astimezone(UTC).strftime(fmt)
-        status, body = self.transport(self.url, params, self._headers())
-        if status >= 400:
-            raise RuntimeError(f"export request failed with status {status}")
-        now = dt.datetime.now(UTC)
-        return pa.table({"fetched_at": pa.array([now], TIMESTAMP), "output_mode": [self.mode], "payload": [body]})
-
-
-def timed(fn: Callable[[], pa.Table]) -> tuple[pa.Table, int]:
-    """Run a fetch and measure it in milliseconds."""
-    start = time.perf_counter()
-    table = fn()
-    return table, int((time.perf_counter() - start) * 1000)
+def service_fetch(url: str, output_mode: str = "json", user_env: str = "EXPORT_USER",
+                  password_env: str = "EXPORT_PASSWORD", transport: Transport = urllib_transport) -> Fetch:
+    """Windows answered by a remote export service.
+
+    A request carries the window's search and its half-open time range.  A failed
+    request or a body that does not decode fails the task, and with it the
+    micro-batch, so that no progress passes a window without its events.
+    """
+    def request(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        headers = basic_authorization(user_env, password_env)
+        for batch in batches:
+            bodies = []
+            for search, start, end in zip(batch["search"], batch["window_start"], batch["window_end"]):
+                status, body = transport(url, {
+                    "search": search, "output_mode": output_mode, "earliest_time": f"{start:%Y-%m-%dT%H:%M:%S.%f}",
+                    "latest_time": f"{end:%Y-%m-%dT%H:%M:%S.%f}"}, headers)
+                if status >= 400:
+                    raise RuntimeError(f"export request failed with status {status}")
+                bodies.append(body)
+            yield batch[WINDOW_COLUMNS].assign(output_mode=output_mode, payload=bodies)
+
+    def fetch(windows: DataFrame) -> DataFrame:
+        spread = windows.repartition(windows.sparkSession.sparkContext.defaultParallelism)
+        answers = spread.select(*WINDOW_COLUMNS, "search").mapInPandas(
+            request, "feed string, index string, window_start timestamp, window_end timestamp, "
+                     "output_mode string, payload string")
+        failed = F.raise_error(F.concat(F.lit("a response does not decode: "), F.substring("payload", 1, 200)))
+        decoded = decode_by_mode(answers).withColumn("events", F.when(F.col(VALID), F.col("events")).otherwise(failed))
+        events = flatten_results(decoded.drop("payload"))
+        return events.select(*WINDOW_COLUMNS, field("_cd").alias("_cd"), parse_event_time(field("_time")).alias("_time"),
+                             field("vendor_name").alias("vendor_name"),
+                             field("Trip_Pickup_DateTime").alias("Trip_Pickup_DateTime"))
+    return fetch

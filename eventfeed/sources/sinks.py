@@ -31,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isFile())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
@@ -60,12 +65,9 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, below: int | None = None) -> DataFrame:
-    """All batches below ``path`` as one DataFrame with a ``batch_id`` column;
-    ``below`` keeps only batches with a smaller id."""
-    ids = batch_ids(spark, path)
-    if below is not None:
-        ids = [i for i in ids if i < below]
+def read_batches(spark: SparkSession, path: str, schema: str, only: int | None = None) -> DataFrame:
+    """All batches below ``path``, or the one with id ``only``, with a ``batch_id`` column."""
+    ids = batch_ids(spark, path) if only is None else [only]
     if not ids:
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
     df = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").option("basePath", path).parquet(
@@ -114,6 +116,12 @@ def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/version={versions[-1]}")
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back, so that costly rows are computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, jpath = _fs(spark, path)

@@ -1,16 +1,13 @@
-"""Streams over the archive in arrival order (by indexing time).
-
-``arrival_stream`` reads the archive through the ``event_export`` source
-with its cursor on ``_indextime``, so each micro-batch holds the rows
-indexed in a stretch of time, late events included wherever they arrived.
-
-- ``run_window_counts``: a stateful streaming count per index and tumbling
-  event-time window, emitted in update mode; each batch's updated counts
-  are written under its batch id and the newest count of each window is
-  the current one.  No watermark: a late row still updates its window.
-- ``run_dedup``: keeps one copy per (index, event address) in the state
-  store (the smallest ``_serial`` among the copies of the batch where the
-  key first arrived) and writes each key once, in that batch.
+"""Streams over the archive's files, in the order in which they arrive.
+
+Spark's file stream takes in each file once, late events included wherever they
+arrived.  State lives in the streaming aggregation, and each micro-batch writes
+what it changed under its batch id, so a replayed batch replaces its own rows.
+
+- ``run_window_counts``: a count per index and tumbling event-time window.  No
+  watermark: a late row still updates its window.
+- ``run_dedup``: one copy per (index, event address), the one with the smallest
+  ``_serial`` read so far; a smaller one that arrives later replaces it.
 """
 
 from __future__ import annotations
@@ -21,26 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfeed.functions.values import serial_number
-from eventfeed.sources.export_source import read_export_stream
-from eventfeed.sources.sinks import read_batches, write_batch
+from eventfeed.sources.sinks import is_file, read_batches, write_batch
 
 COUNTS_SCHEMA = "index STRING, window_start TIMESTAMP, window_end TIMESTAMP, events BIGINT"
 DEDUP_SCHEMA = "index STRING, _cd STRING, _time TIMESTAMP, vendor_name STRING"
 
 
-def arrival_stream(spark: SparkSession, archive_path: str, batch_seconds: int = 4 * 86_400,
-                   window_seconds: int = 3600, fields: str | None = None) -> DataFrame:
-    """The archive as a stream ordered by indexing time, from its first to its
-    last indexed second."""
-    bounds = spark.read.parquet(archive_path).agg(
-        F.min(F.col("_indextime").try_cast("bigint")).alias("lo"),
-        F.max(F.col("_indextime").try_cast("bigint")).alias("hi")).first()
-    options = dict(fetcher="archive", path=archive_path, cursor_field="_indextime", as_of=int(bounds["hi"]) + 1,
-                   first_window_seconds=window_seconds, max_window_seconds=window_seconds,
-                   max_seconds_per_batch=batch_seconds)
-    if fields:
-        options["fields"] = fields
-    return read_export_stream(spark, "", start=int(bounds["lo"]), **options)
+def file_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """The Parquet table at ``path``, a folder or a single file, as a stream of its files."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _drain(query) -> None:
@@ -66,64 +56,33 @@ def origin_offset(origin: str, width_seconds: int) -> int:
 
 
 def run_window_counts(spark: SparkSession, archive_path: str, root: str, width_seconds: int = 600,
-                      origin: str = "2011-08-08 00:00:00", batch_seconds: int = 4 * 86_400) -> None:
-    """Stream the archive in arrival order and keep per-window counts up to date."""
-    stream = arrival_stream(spark, archive_path, batch_seconds, fields="index,_time,_indextime")
-    counts = windowed_counts(stream.where(~F.col("trailer")), width_seconds, origin)
+                      origin: str = "2011-08-08 00:00:00", files_per_batch: int = 1000) -> None:
+    """Stream the archive's files and keep per-window counts up to date."""
+    events = file_stream(spark, archive_path, files_per_batch).select("index", "_time")
+    _run(windowed_counts(events, width_seconds, origin), root)
 
-    def sink(updated: DataFrame, batch_id: int) -> None:
-        write_batch(updated, f"{root}/updates", batch_id)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="0 seconds").start())
-    _drain(query)
+def _run(changes: DataFrame, root: str) -> None:
+    """Write the rows that each micro-batch changes, until all files are read."""
+    _drain(changes.writeStream.outputMode("update").foreachBatch(lambda rows, i: write_batch(rows, f"{root}/updates", i))
+           .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="0 seconds").start())
 
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame:
     """The newest count of every window written by ``run_window_counts``."""
     updates = read_batches(spark, f"{root}/updates", COUNTS_SCHEMA)
-    latest = updates.groupBy("index", "window_start", "window_end").agg(
-        F.max_by("events", "batch_id").alias("events"))
-    return latest.select("index", "window_start", "window_end", "events")
-
-
-def run_dedup(spark: SparkSession, archive_path: str, root: str, batch_seconds: int = 4 * 86_400) -> None:
-    """Stream the archive in arrival order and write each event key once.
-
-    A stateful aggregation per (index, _cd) keeps the smallest-serial copy
-    and the key's first indexing second; in update mode each batch emits
-    the keys it touched.  Batches cover consecutive stretches of indexing
-    time, so a key is new in a batch exactly when its first indexing second
-    is later than everything indexed in earlier batches.  The sink keeps
-    that high-water mark per batch, writes only new keys, and a replayed
-    batch sees the same mark and rewrites the same keys.
-    """
-    stream = arrival_stream(spark, archive_path, batch_seconds,
-                            fields="index,_cd,_time,vendor_name,_serial,_indextime")
-    indexed = F.col("_indextime").try_cast("bigint")
-    keys = stream.where(~F.col("trailer")).groupBy("index", "_cd").agg(
-        F.min_by(F.struct("_time", "vendor_name"), serial_number("_serial")).alias("k"),
-        F.min(indexed).alias("first_seen"), F.max(indexed).alias("last_seen"))
-    out, marks = f"{root}/output", f"{root}/high_water"
-
-    def sink(updated: DataFrame, batch_id: int) -> None:
-        spark_ = updated.sparkSession
-        before = read_batches(spark_, marks, "high_water BIGINT", below=batch_id).agg(F.max("high_water")).first()[0]
-        updated = updated.persist()
-        try:
-            new = updated if before is None else updated.where(F.col("first_seen") > F.lit(before))
-            write_batch(new.select("index", "_cd", F.col("k._time").alias("_time"),
-                                   F.col("k.vendor_name").alias("vendor_name")), out, batch_id)
-            mark = updated.agg(F.max("last_seen").alias("high_water"))
-            write_batch(mark.select(F.greatest("high_water", F.lit(before)).cast("bigint").alias("high_water")),
-                        marks, batch_id)
-        finally:
-            updated.unpersist()
-
-    query = (keys.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime="0 seconds").start())
-    _drain(query)
+    return updates.groupBy("index", "window_start", "window_end").agg(F.max_by("events", "batch_id").alias("events"))
+
+
+def run_dedup(spark: SparkSession, archive_path: str, root: str, files_per_batch: int = 1000) -> None:
+    """Stream the archive's files and keep the smallest-serial copy of each event key."""
+    copy = F.struct("_time", "vendor_name")
+    _run(file_stream(spark, archive_path, files_per_batch).groupBy("index", "_cd").agg(
+        F.min_by(copy, serial_number("_serial")).alias("copy")).select("index", "_cd", "copy.*"), root)
 
 
 def deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root}/output", DEDUP_SCHEMA).drop("batch_id")
+    """The newest row of every key written by ``run_dedup``."""
+    updates = read_batches(spark, f"{root}/updates", DEDUP_SCHEMA)
+    newest = updates.groupBy("index", "_cd").agg(F.max_by(F.struct("_time", "vendor_name"), "batch_id").alias("copy"))
+    return newest.select("index", "_cd", "copy.*")

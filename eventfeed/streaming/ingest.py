@@ -1,195 +1,222 @@
 """Micro-batch ingest of feeds into per-batch Parquet output, with counts,
 window records and saved progress, exactly once across restarts.
 
-One streaming query serves every feed: the ``event_export`` stream reader
-gives each feed its own windows from its resume point, and each row
-carries its feed and window bounds.  For every micro-batch the sink
-
-1. passes the batch's rows through the user's function, if any;
-2. writes them to ``output/batch_id=<id>`` (overwritten on replay);
-3. writes the batch's event count and its windows (empty ones included);
-4. appends each saving feed's progress, the end of the last window it
-   stored, keyed by ``(feed, batch_id)``.
-
-Spark's checkpoint records the batch's offsets before the sink runs and
-the commit after it returns, so a batch interrupted anywhere is replayed
-with the same windows under the same id and overwrites its own folders:
-nothing is lost or written twice, and saved progress never moves back.
+One streaming query serves every feed.  Its source only ticks; what a
+micro-batch does follows from the state that the batch before it left: each
+feed's position, the width of its next window, and how long fetches took.  For
+every micro-batch the sink
+
+1. plans each feed's next windows and fetches their events;
+2. passes the events through the user's function, if any, and writes them to
+   ``output/batch_id=<id>``;
+3. writes the batch's event count and its windows, empty ones included;
+4. appends each saving feed's progress, the end of its last window;
+5. writes the state for the next batch.
+
+Every folder carries the batch id and is overwritten on replay.  A batch that is
+interrupted anywhere runs again under its id, from the same state, so it plans
+the same windows: nothing is lost or written twice, and progress never moves back.
 """
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from eventfeed.functions.times import format_bound
-from eventfeed.sources.export_source import read_export_stream
+from eventfeed.functions.times import format_bound, seconds_between, ts_lit
+from eventfeed.operators.windows import FIRST_WINDOW_SECONDS, query_windows
+from eventfeed.sources.fetchers import Fetch
 from eventfeed.sources.sinks import batch_ids, path_exists, read_batches, touch, write_batch
 
-INGEST_COLUMNS = ["feed", "_cd", "_time", "vendorName", "TipPickupDateTime"]
-INGEST_SCHEMA = "feed STRING, _cd STRING, _time TIMESTAMP, vendorName STRING, TipPickupDateTime STRING"
-BOUNDS_SCHEMA = INGEST_SCHEMA + ", window_start TIMESTAMP, window_end TIMESTAMP"
+BOUNDS_SCHEMA = ("feed STRING, _cd STRING, _time TIMESTAMP, vendorName STRING, TipPickupDateTime STRING, "
+                 "window_start TIMESTAMP, window_end TIMESTAMP")
 WINDOWS_SCHEMA = ("feed STRING, window_start TIMESTAMP, window_end TIMESTAMP, event_count BIGINT, "
-                  "fetch_ms BIGINT, done BOOLEAN")
+                  "fetch_ms BIGINT, next_width BIGINT")
+DONE_SCHEMA = "feed STRING, window_start TIMESTAMP, window_end TIMESTAMP"
 COUNTS_SCHEMA = "events BIGINT"
 PROGRESS_SCHEMA = "feed STRING, generation BIGINT, value STRING"
-# Columns fetched for an ingest: the fields the typed record needs.
-FETCH_FIELDS = "index,_cd,_time,vendor_name,Trip_Pickup_DateTime"
+STATE_SCHEMA = ("feed STRING, index STRING, search STRING, position TIMESTAMP, width BIGINT, cap BIGINT, "
+                "fetch_ms BIGINT, fetched_seconds BIGINT, save_progress BOOLEAN, generation BIGINT")
 
 BatchFunction = Callable[[DataFrame, int], DataFrame]
 
 
 @dataclass(frozen=True)
 class IngestLayout:
-    """Folders of one ingest: output, checkpoint and the per-batch records."""
+    """Folders of one ingest.  ``progress_table`` may be shared by several ingests,
+    so that one resumes where another ended."""
 
     root: str
+    progress_table: str | None = None
 
-    @property
-    def output(self) -> str:
-        return f"{self.root}/output"
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    @property
-    def counts(self) -> str:
-        return f"{self.root}/batch_counts"
-
-    @property
-    def windows(self) -> str:
-        return f"{self.root}/windows"
+    def __getattr__(self, name: str) -> str:
+        if name in ("output", "checkpoint", "batch_counts", "windows", "state", "done", "refused"):
+            return f"{self.root}/{name}"
+        raise AttributeError(name)
 
     @property
     def progress(self) -> str:
-        return f"{self.root}/progress"
-
-    @property
-    def refused(self) -> str:
-        return f"{self.root}/refused"
-
-
-@dataclass(frozen=True)
-class FeedTarget:
-    """One feed to ingest: its index, resume point (epoch seconds) and whether
-    the ingest saves its progress."""
-
-    feed: str
-    index: str
-    resume_at: int
-    save_progress: bool
+        """This ingest's part of the progress table."""
+        return f"{self.progress_table or self.root + '/progress'}/{self.root.rstrip('/').rpartition('/')[2]}"
 
 
 class InjectedFailure(RuntimeError):
     """Raised on purpose between a batch's write and its commit."""
 
 
-def typed_rows(batch: DataFrame, carry_bounds: bool) -> DataFrame:
-    """The typed ride record: feed, event address and time, and the
-    vendor and pickup text under the record's own names."""
-    cols = [F.col("feed"), F.col("_cd"), F.col("_time"), F.col("vendor_name").alias("vendorName"),
-            F.col("Trip_Pickup_DateTime").alias("TipPickupDateTime")]
-    if carry_bounds:
-        cols += [F.col("window_start"), F.col("window_end")]
-    return batch.select(*cols)
+def typed_rows(events: DataFrame) -> DataFrame:
+    """The typed ride record with the bounds of its window."""
+    return events.select("feed", "_cd", "_time", F.col("vendor_name").alias("vendorName"),
+                         F.col("Trip_Pickup_DateTime").alias("TipPickupDateTime"), "window_start", "window_end")
 
 
-def make_sink(layout: IngestLayout, saving: list[str], transform: BatchFunction | None, carry_bounds: bool,
-              fail_after_write_of: int | None,
-              project: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+def start_state(feeds: DataFrame) -> DataFrame:
+    """The state before the first batch, for ``feeds`` (feed, index, search, resume_at,
+    cap, save_progress, generation): a first window of ten seconds, and no fetch seen."""
+    none = F.lit(0).cast("long")
+    return feeds.select("feed", "index", "search", F.col("resume_at").alias("position"),
+                        F.lit(FIRST_WINDOW_SECONDS).cast("long").alias("width"), "cap", none.alias("fetch_ms"),
+                        none.alias("fetched_seconds"), "save_progress", "generation")
+
+
+class IngestSink:
     """The ``foreachBatch`` function of an ingest."""
-    marker = f"{layout.root}/.failed-once"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds several writes; keep it so the windows are fetched once.
-        batch = batch.persist()
+    def __init__(self, layout: IngestLayout, fetch: Fetch, stop: Callable[[], Column], transform: BatchFunction | None,
+                 span_seconds: int, fail_after_write_of: int | None):
+        self.layout, self.fetch, self.stop, self.transform = layout, fetch, stop, transform
+        self.span_seconds, self.fail_after_write_of = span_seconds, fail_after_write_of
+        self.caught_up = threading.Event()
+
+    def __call__(self, tick: DataFrame, batch_id: int) -> None:
+        spark, layout = tick.sparkSession, self.layout
+        before = max(i for i in batch_ids(spark, layout.state) if i < batch_id)
+        state = read_state(spark, layout, before)
+        planned = query_windows(state, self.stop(), self.span_seconds).join(
+            state.select("feed", "index", "search"), "feed").persist()
         try:
-            _store(batch, batch_id)
+            if planned.isEmpty():
+                self.caught_up.set()
+                return
+            events = self.fetch(planned).persist()
+            try:
+                self._store(state, planned, events, batch_id)
+            finally:
+                events.unpersist()
         finally:
-            batch.unpersist()
-
-    def _store(batch: DataFrame, batch_id: int) -> None:
-        events = batch.where(~F.col("trailer"))
-        windows = batch.where(F.col("trailer"))
-        rows = project(events) if project is not None else typed_rows(events, carry_bounds)
-        if transform is not None:
-            rows = transform(rows, batch_id)
+            planned.unpersist()
+
+    def _store(self, state: DataFrame, planned: DataFrame, events: DataFrame, batch_id: int) -> None:
+        spark, layout = state.sparkSession, self.layout
+        rows = typed_rows(events)
+        if self.transform is not None:
+            rows = self.transform(rows, batch_id)
         seen = Observation(f"ingest_batch_{batch_id}")
+        began = time.monotonic()
         write_batch(rows.observe(seen, F.count(F.lit(1)).alias("events")), layout.output, batch_id)
-        spark = batch.sparkSession
-        write_batch(spark.createDataFrame([(int(seen.get.get("events", 0)),)], COUNTS_SCHEMA),
-                    layout.counts, batch_id)
-        # One row per window of the batch: a small record, written as one file.
-        write_batch(windows.select("feed", "window_start", "window_end", F.col("seq").alias("event_count"),
-                                   "fetch_ms", F.lit(True).alias("done")).coalesce(1), layout.windows, batch_id)
-        if fail_after_write_of is not None and batch_id == fail_after_write_of and not path_exists(spark, marker):
+        took_ms = int((time.monotonic() - began) * 1000)
+        write_batch(spark.createDataFrame([(int(seen.get.get("events", 0)),)], COUNTS_SCHEMA), layout.batch_counts, batch_id)
+        keys = ["feed", "window_start", "window_end"]
+        counts = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("event_count"))
+        # All windows of a batch are fetched by one job, so they share its time.
+        write_batch(planned.join(counts, keys, "left").select(
+            *keys, F.coalesce("event_count", F.lit(0)).alias("event_count"), F.lit(took_ms).cast("long").alias("fetch_ms"),
+            "next_width").coalesce(1), layout.windows, batch_id)
+        marker = f"{layout.root}/.failed-once"
+        if batch_id == self.fail_after_write_of and not path_exists(spark, marker):
             touch(spark, marker)
             raise InjectedFailure(f"stopped after writing batch {batch_id}, before its commit")
-        if saving:
-            ends = windows.where(F.col("feed").isin(saving)).groupBy("feed").agg(F.max("window_end").alias("end"))
-            write_batch(ends.select("feed", F.lit(batch_id).cast("bigint").alias("generation"),
-                                    format_bound("end").alias("value")).coalesce(1), layout.progress, batch_id)
+        last = planned.groupBy("feed").agg(
+            F.max("window_end").alias("end"), F.max_by("next_width", "window_no").alias("next"),
+            F.sum(seconds_between("window_start", "window_end")).cast("long").alias("seconds"))
+        now = state.join(last, "feed", "left").withColumns({
+            "position": F.coalesce("end", "position"), "width": F.coalesce("next", "width"),
+            "fetch_ms": F.col("fetch_ms") + F.when(F.col("end").isNotNull(), took_ms).otherwise(0),
+            "fetched_seconds": F.col("fetched_seconds") + F.coalesce("seconds", F.lit(0))})
+        write_batch(now.where(F.col("save_progress") & F.col("end").isNotNull()).select(
+            "feed", (F.col("generation") + batch_id + 1).alias("generation"), format_bound("position").alias("value"))
+            .coalesce(1), layout.progress, batch_id)
+        write_batch(now.drop("end", "next", "seconds").coalesce(1), layout.state, batch_id)
+
+
+def read_state(spark: SparkSession, layout: IngestLayout, batch_id: int) -> DataFrame:
+    return read_batches(spark, layout.state, STATE_SCHEMA, only=batch_id).drop("batch_id")
+
+
+def start_ingest(spark: SparkSession, feeds: DataFrame, layout: IngestLayout, fetch: Fetch, *, as_of: str | None = None,
+                 settle_seconds: int = 0, transform: BatchFunction | None = None, once: bool = False,
+                 every: str = "60 seconds", span_seconds: int = 4 * 86_400,
+                 fail_after_write_of: int | None = None) -> tuple[StreamingQuery, IngestSink]:
+    """Start, or resume, the ingest of ``feeds`` (see ``start_state``).
+
+    Without ``as_of`` it follows the present, ``settle_seconds`` behind it, until
+    the query is stopped.  ``once`` runs a single micro-batch.  The feeds count only
+    at the first start; a restart goes on from its own state.
+    """
+    if not path_exists(spark, f"{layout.checkpoint}/offsets"):
+        if batch_ids(spark, layout.output):
+            # Batch ids start at 0 with a new checkpoint and would overwrite earlier batches.
+            raise ValueError(f"output {layout.output} holds batches but checkpoint {layout.checkpoint} is new")
+        write_batch(start_state(feeds).coalesce(1), layout.state, -1)
 
-    return sink
+    def stop() -> Column:
+        return ts_lit(as_of) if as_of else F.current_timestamp() - F.expr(f"INTERVAL {settle_seconds} SECONDS")
 
+    sink = IngestSink(layout, fetch, stop, transform, span_seconds, fail_after_write_of)
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(sink).option("checkpointLocation", layout.checkpoint)
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)).start(), sink
 
-def check_pairing(spark: SparkSession, layout: IngestLayout) -> None:
-    """Refuse a new checkpoint next to output written under another one: batch ids
-    restart at 0 with a new checkpoint and would overwrite earlier batches."""
-    if batch_ids(spark, layout.output) and not path_exists(spark, f"{layout.checkpoint}/offsets"):
-        raise ValueError(f"output {layout.output} holds batches but checkpoint {layout.checkpoint} is new")
 
-
-def run_ingest(spark: SparkSession, archive_path: str, targets: list[FeedTarget], layout: IngestLayout,
-               as_of: str, *, transform: BatchFunction | None = None, carry_bounds: bool = False,
-               once: bool = False, max_seconds_per_batch: int = 4 * 86_400, max_window_seconds: int = 3600,
-               fail_after_write_of: int | None = None, project: Callable[[DataFrame], DataFrame] | None = None,
-               fields: str = FETCH_FIELDS) -> None:
-    """Run (or resume) the ingest of ``targets`` until ``as_of``.
-
-    ``once`` processes a single micro-batch and stops cleanly; otherwise
-    the query runs until everything up to ``as_of`` is stored.
-    """
-    check_pairing(spark, layout)
-    feeds = [{"feed": t.feed, "query": {"index": t.index}, "start": t.resume_at} for t in targets]
-    stream = read_export_stream(spark, feeds=feeds, fetcher="archive", path=archive_path, as_of=as_of,
-                                trailers="true", fields=fields, first_window_seconds=10,
-                                max_window_seconds=max_window_seconds, max_seconds_per_batch=max_seconds_per_batch)
-    saving = [t.feed for t in targets if t.save_progress]
-    sink = make_sink(layout, saving, transform, carry_bounds, fail_after_write_of, project)
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", layout.checkpoint)
-    if once:
-        query = writer.trigger(once=True).start()
-        query.awaitTermination()
-    else:
-        query = writer.trigger(processingTime="0 seconds").start()
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+def run_ingest(spark: SparkSession, feeds: DataFrame, layout: IngestLayout, fetch: Fetch, as_of: str,
+               **options: object) -> None:
+    """Run (or resume) the ingest until every feed has reached ``as_of``."""
+    query, sink = start_ingest(spark, feeds, layout, fetch, as_of=as_of, every="0 seconds", **options)
+    while query.isActive and not sink.caught_up.wait(0.05):
+        pass
+    if not sink.caught_up.is_set():
+        query.awaitTermination()  # raises what ended the query
+    query.stop()
 
 
 def ingested(spark: SparkSession, layout: IngestLayout, carry_bounds: bool = False) -> DataFrame:
     """Everything the ingest wrote, read back from the per-batch folders."""
-    schema = BOUNDS_SCHEMA if carry_bounds else INGEST_SCHEMA
-    return read_batches(spark, layout.output, schema).drop("batch_id")
+    rows = read_batches(spark, layout.output, BOUNDS_SCHEMA).drop("batch_id")
+    return rows if carry_bounds else rows.drop("window_start", "window_end")
 
 
 def saved_progress(spark: SparkSession, layout: IngestLayout) -> DataFrame:
+    """The progress rows that this ingest appended."""
     return read_batches(spark, layout.progress, PROGRESS_SCHEMA).drop("batch_id")
 
 
+def progress_table(spark: SparkSession, path: str) -> DataFrame:
+    """The progress rows of every ingest that shares the table at ``path``."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PROGRESS_SCHEMA)
+    return spark.read.schema(PROGRESS_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+
+
 def batch_counts(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """Events written by each micro-batch, empty batches included."""
-    return read_batches(spark, layout.counts, COUNTS_SCHEMA)
+    """Events written by each micro-batch, batches with only empty windows included."""
+    return read_batches(spark, layout.batch_counts, COUNTS_SCHEMA)
+
+
+def report_done(windows: DataFrame, layout: IngestLayout, batch_id: int) -> None:
+    """Downstream code's report that it has finished ``windows`` (feed, window_start,
+    window_end) of a batch.  A repeated report replaces the batch's earlier one."""
+    write_batch(windows.select("feed", "window_start", "window_end").distinct(), layout.done, batch_id)
 
 
 def stored_windows(spark: SparkSession, layout: IngestLayout) -> DataFrame:
-    """The windows each micro-batch stored, as a window log."""
-    return read_batches(spark, layout.windows, WINDOWS_SCHEMA)
+    """The windows that each micro-batch stored, as a window log; ``done`` where downstream code reported so."""
+    keys = ["feed", "window_start", "window_end"]
+    done = read_batches(spark, layout.done, DONE_SCHEMA).select(*keys).distinct().withColumn("done", F.lit(True))
+    return read_batches(spark, layout.windows, WINDOWS_SCHEMA).drop("next_width").join(done, keys, "left").withColumn(
+        "done", F.coalesce("done", F.lit(False)))

@@ -22,7 +22,7 @@ def decode_json(body: str) -> list[dict[str, str]] | None:
         doc = json.loads(text)
     except ValueError:
         return None
-    if not isinstance(doc, dict) or set(doc) != {"results"} or not isinstance(doc["results"], list):
+    if not isinstance(doc, dict) or not isinstance(doc.get("results"), list):
         return None
     events = []
     for item in doc["results"]:

@@ -10,31 +10,31 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventfeed.functions.times import floor_to_window, format_bound, parse_bound
-from eventfeed.sources.export_source import window_grid
+from eventfeed.operators.windows import query_windows
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-@settings(deadline=None)
-@given(origin=st.integers(0, 10**6), lo_off=st.integers(0, 10**5), span=st.integers(0, 10**5),
-       first=st.integers(1, 500), cap=st.integers(1, 5000), growth=st.integers(1, 4))
-def test_window_grid_tiles_range(origin, lo_off, span, first, cap, growth):
-    lo, hi = origin + lo_off, origin + lo_off + span
-    grid = window_grid(origin, lo, hi, first, cap, growth)
-    if span == 0:
-        assert grid == []
-        return
-    assert grid[0][0] == lo and grid[-1][1] == hi
-    assert all(a[1] == b[0] for a, b in zip(grid, grid[1:]))
-    assert all(0 < e - s <= max(cap, 1) for s, e in grid)
-    # Cutting the range anywhere gives the same windows, split at the cut.
-    cut = lo + span // 2
-    halves = window_grid(origin, lo, cut, first, cap, growth) + window_grid(origin, cut, hi, first, cap, growth)
-    assert _bounds(halves) == _bounds(grid) | ({cut} if lo < cut < hi else set())
-
-
-def _bounds(windows):
-    return {s for s, _ in windows} | {e for _, e in windows}
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**6), st.integers(0, 3000), st.integers(1, 50), st.integers(1, 500),
+                          st.integers(0, 10**6), st.integers(0, 1000)), min_size=1, max_size=5))
+def test_query_windows_follow_the_sizing_rule(spark, feeds):
+    micro = dt.timedelta(microseconds=1)
+    rows = [(str(i), EPOCH + start * micro, EPOCH + start * micro + dt.timedelta(seconds=span), width, cap, ms, seconds)
+            for i, (start, span, width, cap, ms, seconds) in enumerate(feeds)]
+    table = spark.createDataFrame(rows, "feed string, position timestamp, stop timestamp, width long, cap long, "
+                                        "fetch_ms long, fetched_seconds long")
+    want = []
+    for feed, at, stop, width, cap, ms, seconds in rows:
+        number = 0
+        while at < stop:
+            fetch = width * ms // (1000 * seconds) if seconds else 0
+            end = min(at + dt.timedelta(seconds=width), stop)
+            width = max(1, min(cap, 2 * width - fetch))
+            want.append((feed, number, at, end, fetch, width))
+            at, number = end, number + 1
+    got = [tuple(r) for r in query_windows(table, F.col("stop")).orderBy("feed", "window_no").collect()]
+    assert [(g[0], g[1], g[2].replace(tzinfo=dt.timezone.utc), g[3].replace(tzinfo=dt.timezone.utc), *g[4:]) for g in got] == want
 
 
 @settings(max_examples=30, deadline=None)

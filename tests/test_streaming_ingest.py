@@ -1,49 +1,62 @@
 """Streaming ingest: the sink equals the batch answer, a replayed batch keeps
-its id and overwrites its own output, saved progress never moves back, the
-user function sees every batch, and a new checkpoint is refused next to old
-output."""
+its id and overwrites its own output, saved progress never moves back and tells
+the next ingest where to resume, and windows follow the sizing rule."""
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from eventfeed import tables
+from eventfeed.operators.progress import resume_points
 from eventfeed.plans import ingest as I
-from eventfeed.sources.sinks import batch_ids, read_batches
-from eventfeed.streaming.ingest import COUNTS_SCHEMA, IngestLayout, batch_counts, run_ingest, saved_progress
+from eventfeed.sources.fetchers import archive_fetch, service_fetch
+from eventfeed.sources.sinks import batch_ids, path_exists, read_batches
+from eventfeed.streaming import arrival
+from eventfeed.streaming.ingest import (
+    BOUNDS_SCHEMA,
+    IngestLayout,
+    batch_counts,
+    ingested,
+    progress_table,
+    report_done,
+    run_ingest,
+    saved_progress,
+    start_ingest,
+    stored_windows,
+)
 from tests.compare import assert_same
 
+AS_OF_TEXT = "2011-08-22T00:00:00"
+
 
 def test_streaming_ingest_matches_sql(spark, sf001, odd, scratch):
     for n, base in enumerate((sf001, odd)):
-        layout_dir = f"{scratch}/{n}"
-        assert_same(I.streaming_ingest(spark, base, out_dir=layout_dir), base, I.STREAMING_INGEST_SQL)
-        layout = IngestLayout(layout_dir)
+        assert_same(I.streaming_ingest(spark, base, out_dir=f"{scratch}/{n}"), base, I.STREAMING_INGEST_SQL)
+        layout = IngestLayout(f"{scratch}/{n}")
         counts = batch_counts(spark, layout).collect()
         assert sorted(r["batch_id"] for r in counts) == batch_ids(spark, layout.output)
-        written = spark.read.parquet(layout.output).count()
-        assert sum(r["events"] for r in counts) == written
-        assert spark.read.parquet(layout.refused).count() >= 0
-
-
-def progress_is_monotone(spark, layout) -> bool:
-    rows = saved_progress(spark, layout).orderBy("feed", "generation").collect()
-    last: dict[str, str] = {}
-    for r in rows:
-        if r["feed"] in last and r["value"] < last[r["feed"]]:
-            return False
-        last[r["feed"]] = r["value"]
-    return True
+        assert sum(r["events"] for r in counts) == ingested(spark, layout).count()
+        refused = {r["feed"] for r in spark.read.parquet(layout.refused).collect()}
+        points = resume_points(tables.feeds(spark, base), tables.feed_progress(spark, base))
+        assert refused == {r["feed"] for r in points.where("status = 'corrupt'").collect()}
 
 
 def test_restart_replay_is_exactly_once(spark, sf001, scratch):
     got = I.restart_replay(spark, sf001, out_dir=scratch)
-    assert_same(got, sf001, I.RESTART_REPLAY_SQL)
     layout = IngestLayout(scratch)
-    assert progress_is_monotone(spark, layout)
+    assert path_exists(spark, f"{scratch}/.failed-once")  # the stop did happen
+    assert_same(got, sf001, I.RESTART_REPLAY_SQL)
     ids = batch_ids(spark, layout.output)
-    assert ids == list(range(len(ids)))
-    assert 1 in batch_ids(spark, layout.progress)
+    assert ids == list(range(len(ids))) and len(ids) > 2
+    values = saved_progress(spark, layout).orderBy("feed", "generation").collect()
+    for _, rows in itertools.groupby(values, lambda r: r["feed"]):
+        texts = [r["value"] for r in rows]
+        assert texts == sorted(texts) and texts[-1] == AS_OF_TEXT
 
 
 def test_batch_hook(spark, sf001, scratch):
@@ -53,43 +66,69 @@ def test_batch_hook(spark, sf001, scratch):
         seen.append(batch_id)
         return I.keep_named_vendors(rows, batch_id)
 
-    layout = IngestLayout(scratch)
-    targets, _ = I.feed_targets(spark, sf001)
-    run_ingest(spark, f"{sf001}/indexed_events.parquet", targets, layout, I.AS_OF, transform=hook)
+    layout = I.ingest_archive(spark, sf001, "hook", I.AS_OF, scratch, transform=hook)
     assert seen == batch_ids(spark, layout.output)
-    got = read_batches(spark, layout.output, "feed STRING, _cd STRING, _time TIMESTAMP, vendorName STRING, "
-                       "TipPickupDateTime STRING").drop("batch_id")
+    got = ingested(spark, layout)
     assert_same(got, sf001, I.BATCH_HOOK_INGEST_SQL)
-    counted = sum(r["events"] for r in read_batches(spark, layout.counts, COUNTS_SCHEMA).collect())
-    assert counted == got.count()
+    assert sum(r["events"] for r in batch_counts(spark, layout).collect()) == got.count()
 
 
 def test_new_checkpoint_with_old_output_is_refused(spark, sf001, scratch):
-    I.streaming_ingest(spark, sf001, out_dir=scratch, as_of="2011-08-12 00:00:00")
-    layout = IngestLayout(scratch)
-    fresh = IngestLayout(scratch)
-    spark.read.parquet(layout.output).write.mode("overwrite").parquet(f"{scratch}/copy")
-    moved = IngestLayout(f"{scratch}/other")
-    spark.read.parquet(f"{scratch}/copy").write.parquet(f"{moved.output}/batch_id=0")
     targets, _ = I.feed_targets(spark, sf001)
+    spark.createDataFrame([], BOUNDS_SCHEMA).write.parquet(f"{IngestLayout(scratch).output}/batch_id=0")
     with pytest.raises(ValueError):
-        run_ingest(spark, f"{sf001}/indexed_events.parquet", targets, moved, I.AS_OF)
-    assert fresh.root == layout.root
+        run_ingest(spark, targets, IngestLayout(scratch), archive_fetch(spark, "unused"), I.AS_OF)
+
+
+def test_no_feed_to_ingest(spark, sf001, scratch):
+    targets, _ = I.feed_targets(spark, sf001)
+    fetch = archive_fetch(spark, tables.table_path(sf001, tables.INDEXED_EVENTS))
+    run_ingest(spark, targets.limit(0), IngestLayout(scratch), fetch, I.AS_OF)
+    assert ingested(spark, IngestLayout(scratch)).count() == 0
 
 
-def test_deferred_commit_rows_carry_bounds(spark, sf001, scratch):
-    got = I.deferred_commit_ingest(spark, sf001, out_dir=scratch)
+def test_progress_handover(spark, sf001, odd, scratch):
+    for n, base in enumerate((sf001, odd)):
+        root = f"{scratch}/{n}"
+        assert_same(I.progress_handover(spark, base, out_dir=root), base, I.PROGRESS_HANDOVER_SQL)
+        saved = progress_table(spark, f"{root}/progress")
+        rows = saved.count()
+        given = tables.feed_progress(spark, base).groupBy("feed").agg(F.max("generation").alias("old"))
+        assert saved.join(given, "feed").where("generation <= old").count() == 0
+        I.progress_handover(spark, base, out_dir=root)
+        assert progress_table(spark, f"{root}/progress").count() == rows
+
+
+def test_deferred_commit_waits_for_downstream(spark, sf001, scratch):
+    got = I.deferred_commit_ingest(spark, sf001, out_dir=f"{scratch}/all")
     assert got.where((F.col("_time") < F.col("window_start")) | (F.col("_time") >= F.col("window_end"))).count() == 0
     assert_same(got.drop("window_start", "window_end"), sf001, I.STREAMING_INGEST_SQL)
-    progress = saved_progress(spark, IngestLayout(scratch)).collect()
-    assert progress and all(r["value"] <= "2011-08-22T00:00:00" for r in progress)
-
+    assert {r["value"] for r in saved_progress(spark, IngestLayout(f"{scratch}/all")).collect()} == {AS_OF_TEXT}
 
-def test_export_stream_windows_follow_the_grid(spark, sf001, scratch):
-    rows = I.export_stream_source(spark, sf001, out_dir=scratch)
-    assert rows.where((F.col("_time") < F.col("window_start")) | (F.col("_time") >= F.col("window_end"))).count() == 0
-    widths = rows.select((F.unix_seconds("window_end") - F.unix_seconds("window_start")).alias("w")).distinct()
-    assert widths.agg(F.max("w")).first()[0] <= 3600
+    # One window of each feed is never reported: progress stops where it starts.
+    layout = IngestLayout(f"{scratch}/held")
+    targets, _ = I.feed_targets(spark, sf001)
+    fetch = archive_fetch(spark, tables.table_path(sf001, tables.INDEXED_EVENTS))
+    run_ingest(spark, targets.withColumn("save_progress", F.lit(False)), layout, fetch, "2011-08-20 00:00:00")
+    windows = stored_windows(spark, layout)
+    assert windows.where("done").count() == 0
+    held = windows.where("batch_id = 0").groupBy("feed").agg(F.sort_array(F.collect_set("window_start"))[5].alias("held"))
+    report_done(windows.join(held, "feed").where("window_start <> held"), layout, 0)
+    I.commit_done(spark, layout, spark.createDataFrame([], "feed string, generation long, value string"))
+    stops = {r["feed"]: r["held"].strftime("%Y-%m-%dT%H:%M:%S") for r in held.where("held is not null").collect()}
+    assert stops and {r["feed"]: r["value"] for r in saved_progress(spark, layout).collect()} == stops
+
+
+def test_windows_follow_the_sizing_rule(spark, sf001, scratch):
+    log = I.ingest_window_log(spark, sf001, out_dir=scratch).orderBy("feed", "window_start").collect()
+    targets = {r["feed"]: r for r in I.feed_targets(spark, sf001)[0].collect()}
+    assert log
+    for feed, rows in itertools.groupby(log, lambda r: r["feed"]):
+        rows = list(rows)
+        assert rows[0]["window_start"] == targets[feed]["resume_at"]
+        assert all(a["window_end"] == b["window_start"] for a, b in zip(rows, rows[1:]))
+        widths = [(r["window_end"] - r["window_start"]).total_seconds() for r in rows]
+        assert widths[0] <= 10 and max(widths) <= targets[feed]["cap"]
 
 
 def test_stream_window_counts(spark, sf001, odd, scratch):
@@ -97,69 +136,48 @@ def test_stream_window_counts(spark, sf001, odd, scratch):
         assert_same(I.stream_window_counts(spark, base, out_dir=f"{scratch}/{n}"), base, I.STREAM_WINDOW_COUNTS_SQL)
 
 
-def test_stream_dedup(spark, sf001, odd, scratch):
-    for n, base in enumerate((sf001, odd)):
-        got = I.stream_dedup_ingest(spark, base, out_dir=f"{scratch}/{n}")
-        assert_same(got, base, I.STREAM_DEDUP_INGEST_SQL)
-        assert got.groupBy("index", "_cd").count().where("count > 1").count() == 0
+def test_arrival_streams_over_several_files(spark, sf001, scratch):
+    table = f"{scratch}/events.parquet"
+    tables.indexed_events(spark, sf001).repartition(4).write.parquet(table)
+    arrival.run_window_counts(spark, table, f"{scratch}/counts", files_per_batch=1)
+    assert len(batch_ids(spark, f"{scratch}/counts/updates")) == 4
+    assert_same(arrival.current_counts(spark, f"{scratch}/counts"), sf001, I.STREAM_WINDOW_COUNTS_SQL)
+    for _ in range(2):  # the second run restarts from the checkpoint and finds nothing new
+        arrival.run_dedup(spark, table, f"{scratch}/dedup", files_per_batch=2)
+        assert_same(arrival.deduplicated(spark, f"{scratch}/dedup"), sf001, I.STREAM_DEDUP_INGEST_SQL)
 
 
-def test_ingest_window_log_tiles_each_feed(spark, sf001, scratch):
-    log = I.ingest_window_log(spark, sf001, out_dir=scratch).collect()
-    rows = spark.read.parquet(IngestLayout(scratch).output).groupBy("feed").count().collect()
-    written = {r["feed"]: r["count"] for r in rows}
-    targets, _ = I.feed_targets(spark, sf001)
-    as_of = 1_313_971_200  # 2011-08-22 00:00:00 UTC
-    for t in targets:
-        windows = sorted((r["window_start"], r["window_end"], r["event_count"]) for r in log if r["feed"] == t.feed)
-        if t.resume_at >= as_of:
-            assert not windows
-            continue
-        assert windows, t.feed
-        assert int(windows[0][0].timestamp()) == t.resume_at
-        assert windows[-1][1].strftime("%Y-%m-%d %H:%M:%S") == "2011-08-22 00:00:00"
-        assert all(a[1] == b[0] for a, b in zip(windows, windows[1:]))
-        assert sum(w[2] for w in windows) == written.get(t.feed, 0)
-
-
-def test_stream_dedup_restart_writes_nothing_new(spark, sf001, scratch):
-    from eventfeed.streaming import arrival
-    path = f"{sf001}/indexed_events.parquet"
-    arrival.run_dedup(spark, path, scratch, batch_seconds=86_400)
-    first = arrival.deduplicated(spark, scratch).count()
-    arrival.run_dedup(spark, path, scratch, batch_seconds=86_400)
-    again = arrival.deduplicated(spark, scratch)
-    assert again.count() == first
-    assert again.groupBy("index", "_cd").count().where("count > 1").count() == 0
-    assert_same(again, sf001, I.STREAM_DEDUP_INGEST_SQL)
-
-
-def test_ingest_batch_counts_match_written_rows(spark, sf001, scratch):
+def test_stream_dedup(spark, odd, scratch):
+    assert_same(I.stream_dedup_ingest(spark, odd, out_dir=scratch), odd, I.STREAM_DEDUP_INGEST_SQL)
+
+
+def test_batch_counts_and_progress_rows(spark, sf001, scratch):
     # Running past the end of the archive makes the last batches empty.
-    job = I.ingest_batch_counts(spark, sf001, as_of="2011-08-30 00:00:00", out_dir=scratch)
-    counts = {r["batch_id"]: r["events"] for r in job.collect()}
-    assert 0 in counts.values()
+    counts = I.ingest_batch_counts(spark, sf001, as_of="2011-09-10 00:00:00", out_dir=scratch).collect()
+    assert 0 in {r["events"] for r in counts}
+    written = read_batches(spark, IngestLayout(scratch).output, "feed STRING").groupBy("batch_id").count().collect()
+    assert {r["batch_id"]: r["events"] for r in counts if r["events"]} == {r["batch_id"]: r["count"] for r in written}
+
+
+def answer(url, params, headers):
+    """A stand-in for the remote service, made up for the test: one event at the start of each window."""
+    assert url == "https://export.invalid/search" and params["search"].startswith("search ")
+    at = params["earliest_time"][:23].replace("T", " ")
+    return 200, json.dumps({"preview": False, "results": [{"_time": f"{at} +00:00", "_cd": at, "vendor_name": "Ünal"}]})
+
+
+def test_remote_service_ingest(spark, scratch):
+    start, end = dt.datetime(2011, 8, 10, tzinfo=dt.timezone.utc), "2011-08-10 01:00:00"
+    feeds = spark.createDataFrame([("a", "main", "search index=main", start, 600, True, 4)],
+                                  "feed string, index string, search string, resume_at timestamp, cap long, "
+                                  "save_progress boolean, generation long")
     layout = IngestLayout(scratch)
-    written = {r["batch_id"]: r["count"] for r in
-               read_batches(spark, layout.output, "feed STRING").groupBy("batch_id").count().collect()}
-    window_batches = set(batch_ids(spark, layout.windows))
-    assert set(counts) == window_batches and counts
-    assert all(counts[b] == written.get(b, 0) for b in counts)
-    assert sum(counts.values()) == I.ingested(spark, layout).count()
-
-
-def test_ingest_progress_rows_survive_restarts(spark, sf001, scratch):
-    restarted = I.ingest_progress_rows(spark, sf001, out_dir=f"{scratch}/restarted")
-    got = sorted(tuple(r) for r in restarted.collect())
-    plain = IngestLayout(f"{scratch}/plain")
-    I.streaming_ingest(spark, sf001, out_dir=plain.root)
-    assert [g[:3] for g in got] == sorted(tuple(r) for r in saved_progress(spark, plain).collect())
-    assert len({(g[0], g[1]) for g in got}) == len(got)
-    targets, _ = I.feed_targets(spark, sf001)
-    as_of = 1_313_971_200  # 2011-08-22 00:00:00 UTC
-    saving = {t.feed for t in targets if t.save_progress and t.resume_at < as_of}
-    assert {g[0] for g in got} == saving and saving
-    for feed in saving:
-        times = [g[3] for g in got if g[0] == feed]
-        assert times == sorted(times)
-        assert times[-1].strftime("%Y-%m-%dT%H:%M:%S") == "2011-08-22T00:00:00"
+    query, sink = start_ingest(spark, feeds, layout, service_fetch("https://export.invalid/search", transport=answer),
+                               as_of=end, span_seconds=900, every="0 seconds")
+    assert sink.caught_up.wait(120)
+    query.stop()
+    windows = {r["window_start"] for r in stored_windows(spark, layout).collect()}
+    rows = ingested(spark, layout).collect()
+    assert len(rows) == len(windows) and {r["_time"] for r in rows} == windows and {r["vendorName"] for r in rows} == {"Ünal"}
+    newest = saved_progress(spark, layout).orderBy(F.desc("generation")).first()
+    assert newest["value"] == "2011-08-10T01:00:00" and newest["generation"] > 4
