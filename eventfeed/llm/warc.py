@@ -101,8 +101,8 @@ def write_archives(pages: DataFrame, folder: str, samples: int = 1000, sample_by
     smallest page_id is stored and the others refer to it.  A null payload is an
     empty one.  Repeated rows of the smallest page_id are all stored.
 
-    The dictionary learns from the first ``sample_bytes`` of ``samples`` records
-    chosen by a hash.  A task writes archives under names of its own and reports
+    The dictionary learns from the first ``sample_bytes`` of about ``samples`` records
+    chosen by a hash, and never more than twice as many.  A task writes archives under names of its own and reports
     those that it finished; what a lost or repeated task leaves is never listed.
     """
     pages = pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload")).withColumn(
@@ -110,9 +110,11 @@ def write_archives(pages: DataFrame, folder: str, samples: int = 1000, sample_by
     repeated = (pages.where(F.length("payload") >= REVISIT_BYTES).groupBy("digest")
                 .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    some = pages.select("page_id", "url", F.substring("payload", 1, sample_bytes).alias("payload"), "digest")
+    share = F.lit(samples / max(pages.count(), 1) * 2**32)
+    some = pages.where(F.pmod(F.xxhash64("page_id"), F.lit(2**32)) < share).select(
+        "page_id", "url", F.substring("payload", 1, sample_bytes).alias("payload"), "digest").limit(2 * samples)
     dictionary = train_dictionary([record(r["page_id"], r["url"], bytes(r["payload"]), r["digest"], None, date)
-                                   for r in some.orderBy(F.xxhash64("page_id")).limit(samples).collect()])
+                                   for r in some.collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
