@@ -71,8 +71,10 @@ class Trigrams:
     def bundles(self, groups: np.ndarray, number: int) -> np.ndarray:
         """The sum of the trigram vectors of each group; ``groups`` ascends and assigns every text to one."""
         vectors, out = self.vectors(), np.zeros((number, DIMENSIONS), np.float32)
+        if not len(vectors):
+            return out
         group = np.repeat(groups, self.counts)
-        width = max(len(vectors), 1)
+        width = len(vectors)
         rows = max(1, _CELLS // width)
         for start in range(0, number, rows):
             low, high = np.searchsorted(group, [start, start + rows])
