@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfeed.llm.components import connected_components
@@ -81,9 +81,9 @@ def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
         _fingerprint_batches(width), "doc_id long, fingerprint long")
 
 
-def _segments(count: int, max_bits: int) -> list[tuple[int, list[int]]]:
-    """Per segment its bits within the fingerprint and the differences to look
-    up there, as signed 64-bit values.
+def _segments(count: int, max_bits: int) -> list[tuple[int, list[tuple[int, int]]]]:
+    """Per segment its bits within the fingerprint, and the differences to look
+    up there with their lowest bits, as signed 64-bit values.
 
     With ``max_bits = a * count + b``, a linked pair differs in at most ``a``
     bits in one of the first ``b + 1`` segments, or in at most ``a - 1`` in one
@@ -98,9 +98,9 @@ def _segments(count: int, max_bits: int) -> list[tuple[int, list[int]]]:
     for i, (low, high) in enumerate(zip(edges, edges[1:])):
         radius = a if i <= b else a - 1
         if radius >= 0:
-            flips = [sum(1 << bit for bit in bits) for n in range(radius + 1)
-                     for bits in combinations(range(low, high), n)]
-            out.append((signed((1 << high) - (1 << low)), [signed(f) for f in flips]))
+            flips = [(signed(sum(1 << bit for bit in bits)), signed(1 << bits[0]) if bits else 0)
+                     for n in range(radius + 1) for bits in combinations(range(low, high), n)]
+            out.append((signed((1 << high) - (1 << low)), flips))
     return out
 
 
@@ -117,11 +117,12 @@ def links(prints: DataFrame, max_bits: int = 4, segments: int = 3) -> DataFrame:
         F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask, _ in table)))
         .alias("segment", "value"))
 
-    def ball(mask: int, flips: list[int]):
+    def ball(mask: int, flips: list[tuple[int, int]]) -> Column:
         # Of two values that differ, only the one with a zero in the lowest differing bit looks up the other.
-        wanted = F.filter(F.array(*map(F.lit, flips)), lambda f: F.col("fingerprint").bitwiseAND(f.bitwiseAND(-f)) == 0)
+        table = F.array(*(F.struct(F.lit(flip).alias("flip"), F.lit(lowest).alias("lowest")) for flip, lowest in flips))
+        wanted = F.filter(table, lambda f: F.col("fingerprint").bitwiseAND(f["lowest"]) == 0)
         return F.transform(wanted, lambda f: F.struct(
-            F.col("fingerprint").bitwiseXOR(f).bitwiseAND(F.lit(mask)).alias("value"), (f == 0).alias("same")))
+            F.col("fingerprint").bitwiseXOR(f["flip"]).bitwiseAND(F.lit(mask)).alias("value"), (f["flip"] == 0).alias("same")))
 
     probes = prints.select("id", "fingerprint", F.posexplode(F.array(*(ball(*t) for t in table))).alias("segment", "near"))
     probes = probes.select(F.col("id").alias("a"), "fingerprint", "segment", F.explode("near").alias("near"))
