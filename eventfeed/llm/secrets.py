@@ -19,11 +19,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfeed.llm.frequent import most_frequent
 from eventfeed.llm.staging import staged
 from eventfeed.llm.textbatch import pieces
 from eventfeed.tables import read_table
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Words that name a credential, and words that name an identifier or checksum.
 CREDENTIAL_WORDS = {"token", "secret", "password", "passwd", "pwd", "apikey", "key", "auth", "bearer", "credential"}
 IDENTIFIER_WORDS = {"commit", "revision", "sha", "sha1", "sha256", "md5", "checksum", "digest", "etag", "uuid", "id"}
@@ -39,7 +40,7 @@ _SHORTEST, _LONGEST = 4, 12
 
 
 def dictionary(docs: DataFrame, size: int = 20_000) -> set[str]:
-    """The ``size`` most frequent words of 4 to 12 letters in all texts of ``docs``, in lower case."""
+    """The (at most) ``size`` most frequent words of 4 to 12 letters in all texts of ``docs``, in lower case."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
 
@@ -57,7 +58,7 @@ def dictionary(docs: DataFrame, size: int = 20_000) -> set[str]:
         yield counted()
 
     words = docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"] for r in words.orderBy(F.desc("n"), "word").limit(size).collect()}
+    return {r["word"] for r in most_frequent(staged(words, "dictionary_counts"), size).collect()}
 
 
 def covered(value: str, words: set[str]) -> float:
