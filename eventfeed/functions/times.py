@@ -56,15 +56,6 @@ def parse_bound(c: Column | str) -> Column:
     return F.when(exact, parsed)
 
 
-def parse_bound_or_fail(c: Column | str, what: str = "bound text") -> Column:
-    """Like ``parse_bound`` but raises on unreadable non-null text."""
-    text = _col(c)
-    parsed = parse_bound(text)
-    return F.when(text.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unreadable {what}: "), text)).cast("timestamp")
-                  ).otherwise(parsed)
-
-
 def format_event_time(c: Column | str) -> Column:
     """Timestamp as export text; milliseconds truncated, offset ``+00:00``."""
     return F.date_format(_col(c), EVENT_TIME_FORMAT)
@@ -112,12 +103,6 @@ def add_seconds(c: Column | str, seconds: Column | int) -> Column:
     return F.timestamp_micros(epoch_micros(c) + secs.cast("bigint") * F.lit(MICROS_PER_SECOND))
 
 
-def clamp_time(c: Column | str, upper: Column | str | dt.datetime) -> Column:
-    """The earlier of a time and an upper bound (the poll loop's "no later than now")."""
-    bound = upper if isinstance(upper, Column) else ts_lit(upper)
-    return F.least(_col(c), bound)
-
-
 def floor_to_window(c: Column | str, origin: str | dt.datetime, width_seconds: int) -> Column:
     """Start of the fixed window ``[origin + k*width, origin + (k+1)*width)`` holding ``c``.
 
@@ -127,7 +112,3 @@ def floor_to_window(c: Column | str, origin: str | dt.datetime, width_seconds: i
     origin_us = epoch_micros(ts_lit(origin))
     offset = epoch_micros(c) - origin_us
     return F.timestamp_micros(origin_us + offset - F.pmod(offset, width))
-
-
-def truncate_to_second(c: Column | str) -> Column:
-    return F.date_trunc("second", _col(c))

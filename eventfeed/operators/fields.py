@@ -23,7 +23,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventfeed.functions.fields import FIELDS, field, field_of, is_dynamic
+from eventfeed.functions.fields import FIELDS, field_of, is_dynamic
 from eventfeed.functions.times import ts_lit
 
 
@@ -110,8 +110,3 @@ def to_table(df: DataFrame, renames: dict[str, str], computed: dict[str, Column]
     cols += [field_of(df, src).cast("string").alias(out) for out, src in renames.items()]
     cols += [expr.alias(out) for out, expr in (computed or {}).items()]
     return df.select(*cols)
-
-
-def dynamic_field(name: str) -> Column:
-    """Shortcut for a field of a dynamic frame."""
-    return field(name)

@@ -56,8 +56,8 @@ def write_listing(lines: DataFrame, path: str, by: tuple[str, ...] = (), range_p
     over many tasks and its part files, read in name order, keep the order.
     """
     order = [*by, "event_no", "line_no"]
-    n = range_partitions or lines.sparkSession.sparkContext.defaultParallelism
-    ranged = lines.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = lines.repartitionByRange(range_partitions, *order) if range_partitions else lines.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     writer = ranged.select(*by, "line").write.mode("overwrite").option("lineSep", "\n")
     if by:
         writer = writer.partitionBy(*by)

@@ -49,9 +49,9 @@ def number_events(df: DataFrame, keys: list[str], order: list[Column] | None = N
                   bucket: Column | None = None, out: str = "event_no") -> DataFrame:
     """Number events of each key from 0 in ``order``, continuing across buckets.
 
-    ``bucket`` must not decrease along the order; by default it is the UTC hour
+    ``bucket`` must not decrease along the order; by default it is the UTC minute
     of ``_time``, which suits the archive event order.
     """
     if bucket is None:
-        bucket = floor_to_window("_time", "1970-01-01 00:00:00", 3600)
+        bucket = floor_to_window("_time", "1970-01-01 00:00:00", 60)
     return number_rows(df, keys, order or event_order(), bucket, out)

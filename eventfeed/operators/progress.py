@@ -70,13 +70,6 @@ def resume_points(feeds: DataFrame, progress: DataFrame) -> DataFrame:
     return joined.select("feed", "start_time", status.alias("status"), "progress", resume.alias("resume_at"))
 
 
-def fail_on_corrupt(points: DataFrame) -> DataFrame:
-    """Raise, when the rows are evaluated, for any feed whose progress is corrupt."""
-    bad = F.col("status") == CORRUPT
-    check = F.when(bad, F.raise_error(F.concat(F.lit("corrupt saved progress for feed "), F.col("feed"))))
-    return points.withColumn("__check", check).drop("__check")
-
-
 def parsed_values(progress: DataFrame) -> DataFrame:
     """Every progress row with its strictly parsed value and a validity flag."""
     parsed = parse_bound("value")

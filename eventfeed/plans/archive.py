@@ -20,7 +20,6 @@ from eventfeed.functions.times import (
     format_bound,
     format_event_time,
     parse_event_time,
-    ts_lit,
 )
 from eventfeed.functions.values import serial_number, strict_decimal, strict_int
 from eventfeed.operators.fields import drop_fields, keep_fields, search, to_table
@@ -328,16 +327,15 @@ def archive_rows(spark: SparkSession, base: str) -> DataFrame:
                        "vendor_name", "Trip_Pickup_DateTime", "_raw")
 
 
-def write_partitioned_archive(rows: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_partitioned_archive(rows: DataFrame, path: str) -> None:
     """Write rows partitioned by index and event date, replacing only the
     partitions present in ``rows``.
 
-    Rows are range-partitioned on (index, event_date, _cd) first: each task
-    writes a contiguous slice, so a hot index/day is split over several
-    tasks while a task touches few partition folders.
+    Rows are rebalanced on (index, event_date) first: a task touches few partition
+    folders, a day of many events is split over several tasks, and the number of
+    tasks follows the size of the data.
     """
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
-    (rows.repartitionByRange(n, "index", "event_date", "_cd")
+    (rows.hint("rebalance", *ARCHIVE_PARTITION_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*ARCHIVE_PARTITION_COLUMNS).parquet(path))
 
@@ -365,8 +363,3 @@ SELECT "index", CAST(_time AS DATE) AS event_date, _cd, _time,
 FROM indexed_events
 QUALIFY row_number() OVER (PARTITION BY "index", _cd ORDER BY CAST(_serial AS DECIMAL(38,0))) = 1
 """
-
-
-def time_bounded(events: DataFrame, earliest: str, latest: str) -> DataFrame:
-    """Rows with ``earliest <= _time < latest``."""
-    return events.where((F.col("_time") >= ts_lit(earliest)) & (F.col("_time") < ts_lit(latest)))

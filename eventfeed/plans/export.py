@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventfeed import tables
 from eventfeed.functions.fields import fields_map
-from eventfeed.functions.times import ts_lit
+from eventfeed.operators.fields import time_range
 from eventfeed.session import use_utc
 
 # The export range the range job reads.
@@ -39,8 +39,7 @@ FROM indexed_events WHERE "index" = 'main'
 def export_range(spark: SparkSession, base: str, earliest: str = RANGE_EARLIEST, latest: str = RANGE_LATEST) -> DataFrame:
     """Events of all indexes in ``[earliest, latest)``; the range reaches the scan."""
     use_utc(spark)
-    return tables.indexed_events(spark, base).where(
-        (F.col("_time") >= ts_lit(earliest)) & (F.col("_time") < ts_lit(latest))).select(
+    return time_range(tables.indexed_events(spark, base), earliest, latest).select(
         "index", "_cd", "_serial", "_time", "vendor_name", "Trip_Pickup_DateTime")
 
 

@@ -12,7 +12,7 @@ from eventfeed.operators import progress as P
 from eventfeed.operators.joins import join_small
 from eventfeed.plans.windowlog import AS_OF, distinct_windows
 from eventfeed.session import new_run_dir, use_utc
-from eventfeed.sources.sinks import publish_version, read_current
+from eventfeed.sources.sinks import append_new_keys, publish_version, read_current, stored
 
 PROGRESS_SCHEMA = "feed STRING, generation BIGINT, value STRING"
 
@@ -132,10 +132,14 @@ FROM feed_progress WHERE feed NOT IN (SELECT feed FROM feeds) GROUP BY feed
 """
 
 
-def progress_commit_rows(spark: SparkSession, base: str) -> DataFrame:
-    """The progress writes an auto-committing ingest makes, one per feed and batch."""
+def progress_commit_rows(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The progress writes an auto-committing ingest makes, one per feed and batch,
+    appended to a progress table by (feed, generation), so that a rerun adds nothing."""
     use_utc(spark)
-    return P.commit_rows(tables.window_log(spark, base), tables.feeds(spark, base))
+    target = out_dir or new_run_dir(spark, "progress_commits")
+    append_new_keys(P.commit_rows(tables.window_log(spark, base), tables.feeds(spark, base)), target,
+                    ["feed", "generation"], PROGRESS_SCHEMA)
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(target)
 
 
 PROGRESS_COMMIT_ROWS_SQL = """
@@ -145,9 +149,18 @@ GROUP BY w.feed, w.batch_id
 """
 
 
-def commit_frontier(spark: SparkSession, base: str) -> DataFrame:
-    """Per feed, the point up to which every fetched window is done downstream."""
+def commit_frontier(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per feed, the point up to which every fetched window is done downstream.  It is
+    also appended to a progress table for feeds whose saved progress it moves forward."""
     use_utc(spark)
+    frontiers = stored(frontier_points(spark, base), new_run_dir(spark, "frontiers"))
+    append_new_keys(frontier_commits(spark, base, frontiers), out_dir or new_run_dir(spark, "frontier_commits"),
+                    ["feed", "generation"], PROGRESS_SCHEMA)
+    return frontiers
+
+
+def frontier_points(spark: SparkSession, base: str) -> DataFrame:
+    """(feed, frontier, windows_done) of every feed in the window log."""
     log = tables.window_log(spark, base)
     all_feeds = log.select("feed").distinct()
     walked = P.frontier(distinct_windows(log))
@@ -169,12 +182,14 @@ FROM (SELECT DISTINCT feed FROM window_log) a LEFT JOIN f USING (feed)
 """
 
 
-def frontier_commits(spark: SparkSession, base: str, generation: int) -> DataFrame:
-    """Progress rows for feeds whose frontier moves past their saved progress."""
-    use_utc(spark)
-    frontiers = commit_frontier(spark, base)
-    current = P.last_good(tables.feed_progress(spark, base)).where(F.col("status") != P.CORRUPT)
-    return P.as_progress_rows(P.advancing(frontiers, current), generation)
+def frontier_commits(spark: SparkSession, base: str, frontiers: DataFrame) -> DataFrame:
+    """Progress rows, each above its feed's newest generation, for feeds whose frontier
+    moves past their saved progress."""
+    saved = tables.feed_progress(spark, base)
+    current = P.last_good(saved).where(F.col("status") != P.CORRUPT)
+    newest = saved.groupBy("feed").agg(F.max("generation").alias("newest"))
+    ahead = P.advancing(frontiers, current).join(newest, "feed", "left")
+    return P.as_progress_rows(ahead, F.coalesce("newest", F.lit(-1)) + 1)
 
 
 def pending_backlog(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:

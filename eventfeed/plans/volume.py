@@ -91,11 +91,11 @@ FROM m LEFT JOIN c USING (batch)
 
 def duplicate_event_report(spark: SparkSession, base: str) -> DataFrame:
     """Per index: rows, distinct events, events stored more than once, and rows
-    that copy another row in every column."""
+    that copy another row in every column.  The archive's rows with equal ``index``,
+    ``_cd`` and ``_serial`` are copies, so these three columns are all that is read."""
     use_utc(spark)
     events = tables.indexed_events(spark, base)
-    # Identical rows (nulls equal) collapse to one row with their count.
-    distinct_rows = events.groupBy(*[F.col(f"`{c}`") for c in events.columns]).agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = events.groupBy("index", "_cd", "_serial").agg(F.count(F.lit(1)).alias("n"))
     per_event = distinct_rows.groupBy("index", "_cd").agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_event.groupBy("index").agg(

@@ -107,7 +107,7 @@ def test_frontier_example(spark):
 
 
 def test_frontier_commit_only_moves_forward(spark, sf001):
-    commits = P.frontier_commits(spark, sf001, generation=10_000)
+    commits = P.frontier_commits(spark, sf001, P.frontier_points(spark, sf001))
     current = OP.last_good(spark.read.parquet(f"{sf001}/feed_progress.parquet"))
     joined = commits.join(current.select("feed", "progress"), "feed", "left").withColumn(
         "t", F.to_timestamp("value", "yyyy-MM-dd'T'HH:mm:ss"))
