@@ -16,7 +16,7 @@ _WORD = 8
 def _words(data: np.ndarray, depth: int) -> np.ndarray:
     """The 8 bytes from each place of ``data`` as one big-endian number, with room to look ``depth`` bytes further."""
     padded = np.concatenate([data, np.zeros(depth + 2 * _WORD, np.uint8)])
-    return np.ndarray((len(data) + depth + _WORD,), ">u8", padded, strides=(1,))
+    return np.ndarray((len(data) + depth + _WORD,), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
 def rising_suffixes(data: np.ndarray) -> np.ndarray:
@@ -37,7 +37,7 @@ def _sorted_directly(places: np.ndarray, words: np.ndarray, depth: int) -> np.nd
         if not len(tied):
             break
         group = np.cumsum(starts)[tied]
-        key = words[places[tied] + at].astype(np.uint64)
+        key = words[places[tied] + at]
         order = np.lexsort((key, group))
         places[tied] = places[tied][order]
         key = key[order]
@@ -87,7 +87,7 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, limit: int) -> np.nd
     out = np.zeros(len(suffixes), np.int64)
     alive = np.arange(1, len(suffixes))
     for at in range(0, limit, _WORD):
-        differ = words[suffixes[alive] + at].astype(np.uint64) ^ words[suffixes[alive - 1] + at].astype(np.uint64)
+        differ = words[suffixes[alive] + at] ^ words[suffixes[alive - 1] + at]
         ended = differ != 0
         out[alive[~ended]] += _WORD
         out[alive[ended]] += sum((differ[ended] >> np.uint64(shift) == 0).astype(np.int64) for shift in range(8, 64, 8))
