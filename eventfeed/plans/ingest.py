@@ -95,14 +95,14 @@ def _run_with_restart(spark: SparkSession, base: str, job: str, as_of: str, out_
                       fail_after_batch: int) -> IngestLayout:
     """Run the ingest to ``as_of`` with one injected stop between a batch's
     write and its commit, then two restarts from the same checkpoint."""
-    root = out_dir or new_run_dir(spark, job)
+    root, span = out_dir or new_run_dir(spark, job), 4 * 86_400
     try:
-        ingest_archive(spark, base, job, as_of, root, fail_after_write_of=fail_after_batch)
+        ingest_archive(spark, base, job, as_of, root, fail_after_write_of=fail_after_batch, span_seconds=span)
     except (StreamingQueryException, InjectedFailure) as failure:
         if "stopped after writing batch" not in str(failure):
             raise
-    ingest_archive(spark, base, job, as_of, root, once=True)
-    return ingest_archive(spark, base, job, as_of, root)
+    ingest_archive(spark, base, job, as_of, root, once=True, span_seconds=span)
+    return ingest_archive(spark, base, job, as_of, root, span_seconds=span)
 
 
 def ingest_progress_rows(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None,

@@ -143,6 +143,8 @@ class IngestSink:
             "feed", (F.col("generation") + batch_id + 1).alias("generation"), format_bound("position").alias("value"))
             .coalesce(1), layout.progress, batch_id)
         write_batch(now.drop("end", "next", "seconds").coalesce(1), layout.state, batch_id)
+        if read_state(spark, layout, batch_id).where(F.col("position") < self.stop()).isEmpty():
+            self.caught_up.set()
 
 
 def read_state(spark: SparkSession, layout: IngestLayout, batch_id: int) -> DataFrame:
@@ -151,12 +153,13 @@ def read_state(spark: SparkSession, layout: IngestLayout, batch_id: int) -> Data
 
 def start_ingest(spark: SparkSession, feeds: DataFrame, layout: IngestLayout, fetch: Fetch, *, as_of: str | None = None,
                  settle_seconds: int = 0, transform: BatchFunction | None = None, once: bool = False,
-                 every: str = "60 seconds", span_seconds: int = 4 * 86_400,
+                 every: str = "60 seconds", span_seconds: int = 14 * 86_400,
                  fail_after_write_of: int | None = None) -> tuple[StreamingQuery, IngestSink]:
     """Start, or resume, the ingest of ``feeds`` (see ``start_state``).
 
     Without ``as_of`` it follows the present, ``settle_seconds`` behind it, until
-    the query is stopped.  ``once`` runs a single micro-batch.  The feeds count only
+    the query is stopped.  A micro-batch covers up to ``span_seconds`` of each feed's
+    event time.  ``once`` runs a single micro-batch.  The feeds count only
     at the first start; a restart goes on from its own state.
     """
     if not path_exists(spark, f"{layout.checkpoint}/offsets"):
@@ -174,15 +177,17 @@ def start_ingest(spark: SparkSession, feeds: DataFrame, layout: IngestLayout, fe
     return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)).start(), sink
 
 
-def run_ingest(spark: SparkSession, feeds: DataFrame, layout: IngestLayout, fetch: Fetch, as_of: str,
-               **options: object) -> None:
-    """Run (or resume) the ingest until every feed has reached ``as_of``."""
-    query, sink = start_ingest(spark, feeds, layout, fetch, as_of=as_of, every="0 seconds", **options)
-    while query.isActive and not sink.caught_up.wait(0.05):
-        pass
-    if not sink.caught_up.is_set():
-        query.awaitTermination()  # raises what ended the query
-    query.stop()
+def run_ingest(spark: SparkSession, feeds: DataFrame, layout: IngestLayout, fetch: Fetch, as_of: str, *,
+               once: bool = False, **options: object) -> None:
+    """Run (or resume) the ingest until every feed has reached ``as_of``, or for one micro-batch.
+
+    Each start runs one micro-batch and ends by itself, so no query is stopped within a batch.
+    """
+    while True:
+        query, sink = start_ingest(spark, feeds, layout, fetch, as_of=as_of, once=True, **options)
+        query.awaitTermination()
+        if once or sink.caught_up.is_set():
+            return
 
 
 def ingested(spark: SparkSession, layout: IngestLayout, carry_bounds: bool = False) -> DataFrame:
