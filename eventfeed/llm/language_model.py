@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfeed.llm.frequent import most_frequent
 from eventfeed.llm.staging import staged
 from eventfeed.llm.textbatch import LOWER, mixed, pieces, span_hashes, text_bytes, word_bounds
 from eventfeed.tables import read_table
@@ -89,7 +90,7 @@ class Vocabulary:
 
 
 def learn_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    top = sorted(most_frequent(counts, FREQUENT).collect(), key=lambda r: (-r["n"], r["word"]))
     words, endings, n = (np.array([r[i] for r in top], np.int64) for i in range(3))
     own = np.where(np.arange(len(top)) < OWN_CLASSES, np.arange(len(top)), -1)
     tokens, distinct = np.zeros(CLASSES), np.zeros(CLASSES)
