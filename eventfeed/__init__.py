@@ -1,10 +1,9 @@
 """eventfeed: time-windowed event export and incremental ingest on Spark.
 
-The package turns an event archive (or a remote export service reached
-through a fetcher) into Spark DataFrames: it reads time windows in
-parallel as a batch or a Structured Streaming source, decodes JSON and
-XML export responses, filters, projects, orders and counts events, writes
-replay-safe Parquet batches and keeps per-feed progress and lag reports.
+The package turns an event archive, or a remote export service, into Spark
+DataFrames: it decodes JSON and XML export responses, filters, projects, orders
+and counts events, writes replay-safe Parquet batches and keeps per-feed
+progress and lag reports.
 
 Layout:
 
@@ -12,7 +11,7 @@ Layout:
   field access on dynamic events).
 - ``operators``: DataFrame-to-DataFrame building blocks (search, field
   commands, ordering, windows, decoding, progress, listings).
-- ``sources``: the ``event_export`` Python data source, fetchers and sinks.
+- ``sources``: answers to query windows, and sinks.
 - ``streaming``: micro-batch ingest with exactly-once output and progress.
 - ``plans``: named jobs over the archive tables, each taking
   ``(spark, base_dir)`` and returning a DataFrame.
