@@ -57,8 +57,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def make_batches(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Length bucket and batch of every document."""
-    return packing.pack(packing.with_word_tokens(docs))
+    """Every document with its text and other columns, its tokens, length bucket and batch."""
+    return packing.pack(docs.withColumn("n_tokens", packing.word_tokens()))
 
 
 STAGES = [

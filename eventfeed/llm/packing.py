@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections import deque
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfeed.tables import read_table
@@ -107,10 +107,14 @@ def pack(docs: DataFrame, length: str = "n_tokens", order: str = "doc_id", bucke
         F.concat_ws("-", "__fit.bucket", "__group", "__batch").alias("batch_id"), rows.alias("batch_rows"))
 
 
+def word_tokens(text: str = "text") -> Column:
+    """Number of words between white space in the column ``text``, and one end-of-text token."""
+    return (F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")) + 1).cast("long")
+
+
 def with_word_tokens(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens): words between white space, and one end-of-text token."""
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-    return docs.select("doc_id", (words + 1).cast("long").alias("n_tokens"))
+    """(doc_id, n_tokens) of every row."""
+    return docs.select("doc_id", word_tokens().alias("n_tokens"))
 
 
 def document_batches(spark: SparkSession, base: str) -> DataFrame:

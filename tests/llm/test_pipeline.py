@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from eventfeed.llm.secrets import MASK
+
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 
@@ -50,5 +52,14 @@ def test_run(spark, scratch):
     assert corpus_pipeline.run(spark, scratch).count() == 44
 
 
+def test_batches_hold_the_masked_texts(spark, scratch):
+    rows, secret = made_up_corpus(spark, scratch)
+    packed = corpus_pipeline.run(spark, scratch)
+    assert {"doc_id", "text", "lang", "source", "n_chars", "n_tokens", "batch_id"} <= set(packed.columns)
+    texts = {r.doc_id: r.text for r in packed.collect()}
+    assert texts[0] == rows[0][1]
+    assert texts[47] == rows[47][1].replace(secret, MASK)
+
+
 def test_odd_tables(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 500
