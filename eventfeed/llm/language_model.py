@@ -35,8 +35,9 @@ FREQUENT = 100_000
 #: Tokens of a stretch in training, and of a block in the forward recursion.
 STRETCH, BLOCK = 64, 32
 #: Sixteenths of the training texts that each round of Baum-Welch reads.  The
-#: first, small part settles the states; later rounds read all the others once.
-ROUNDS = [(0, 1)] * 5 + [(1, 4), (4, 8), (8, 16)]
+#: first, small part settles the states, and larger ones refine them.  A round's
+#: model holds its own texts' counts alone, so the last round reads all of them.
+ROUNDS = [(0, 1)] * 5 + [(1, 4), (4, 8), (8, 16), (0, 16)]
 
 
 class Words:

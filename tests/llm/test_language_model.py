@@ -44,6 +44,13 @@ def test_expected_counts_add_up_and_training_improves():
     assert lm.log_likelihoods(classes, first, better).sum() > before
 
 
+def test_model_holds_the_words_of_all_texts(spark):
+    docs = spark.createDataFrame([(i, f"word{i} " * 400) for i in range(32)], "doc_id long, text string")
+    known = lm.learn_vocabulary(lm.word_counts(docs), 32)
+    emissions = lm.train(docs, known).emit[known.own]
+    assert len(emissions) == 32 and emissions.max(axis=1).min() > 0.015
+
+
 def test_documents(spark, monkeypatch):
     monkeypatch.setattr(lm, "FREQUENT", 500)  # so that most words' counts come through the join
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
