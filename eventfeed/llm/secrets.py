@@ -4,12 +4,15 @@ Long words, numbers, checksums and addresses look like keys to a pattern.  The
 forest tells them apart by the candidate's length, changes between kinds of
 characters and share of dictionary words, by the path it stands in, and by the
 words before it.  It learns from labelled findings; where nobody has reviewed any,
-``clear_cases`` labels those whose surroundings leave no doubt.
+``clear_cases`` labels those whose surroundings leave no doubt.  Where these are all
+secrets, or none is, ``made_up_findings`` show the forest both kinds.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -129,29 +132,68 @@ def clear_cases(found: DataFrame) -> DataFrame:
         "features", F.explode(F.array("features", alone)))
 
 
-def train_forest(labelled: DataFrame, rows: int = 20_000) -> RandomForestClassificationModel | None:
-    """A random forest from ``labelled`` (value, features, label 0 or 1), or None unless both labels occur.
+def made_up_findings(number: int = 1000) -> list[tuple[list[float], float]]:
+    """(features, label) of ``number`` random keys and as many look-alikes; none of them is a real credential.
 
-    At most ``rows`` findings of each label are used, chosen by a hash of the value.
+    Look-alikes are numbers, long and joined words, names, paths, dates, rules, and checksums named as such.
+    Half of either kind stand alone.
     """
-    parts = [labelled.where(F.col("label") == k).orderBy(F.xxhash64("value"), "features").limit(rows) for k in (0, 1)]
-    used = staged(parts[0].union(parts[1]).select(array_to_vector("features").alias("vector"), "label"), "labelled_findings")
-    if used.select("label").distinct().count() < 2:
-        return None
-    return RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=20, maxDepth=6, seed=1).fit(used)
-
-
-def judged(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """``found`` with ``probability`` and ``is_secret`` (at least one half) instead of its features.
-
-    Without a forest nothing tells false findings, so every candidate stands, with probability 1.
+    rng = random.Random(3)
+    words = ("about after again answer between business change children company country different example family "
+             "government history important international language morning mountain number people question report "
+             "responsibility river science section several system through understanding water window without").split()
+
+    def drawn(letters: str, *sizes: int) -> str:
+        return "".join(rng.choices(letters, k=rng.choice(sizes)))
+
+    def joined(mark: str) -> str:
+        return mark.join(rng.choices(words, k=rng.randint(3, 6)))
+
+    def key() -> str:
+        return rng.choice([drawn("0123456789abcdef", 32, 40, 64), drawn(string.ascii_letters + string.digits, 20, 32, 40, 64),
+                           drawn(string.ascii_letters + string.digits + "+/", 24, 44, 88)])
+
+    def look_alike() -> str:
+        return rng.choice([
+            drawn(string.digits, 16, 20, 30), drawn(string.ascii_lowercase, 16, 18, 24), drawn("-_=/", 1)[0] * rng.randint(16, 80),
+            joined(""), joined("-"), joined("_"), joined("/"), joined("_").upper(), joined(" ").title().replace(" ", ""),
+            f"{joined('-')}-{rng.randint(1, 2030)}", f"{rng.randint(1900, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}-{joined('-')}",
+            "-".join(drawn(string.digits, 3, 4) for _ in range(5))])
+
+    found = []
+    for i in range(number):
+        lead = rng.choice(['token = "', "password: ", "api key=", "secret='", "bearer "]) if i % 2 else ""
+        named = rng.choice(["commit ", "sha256: ", "checksum=", 'etag: "']) if i % 2 else ""
+        for before, value, label in ((lead, key(), 1.0), (named, key() if named else look_alike(), 0.0)):
+            known = set(words) if rng.random() < 0.5 else set()
+            found.append((describe(before + value, len(before), len(before + value), None, known), label))
+    return found
+
+
+def train_forest(labelled: DataFrame, rows: int = 20_000) -> RandomForestClassificationModel:
+    """A random forest from ``labelled`` (value, features, label 0 or 1).
+
+    At most ``rows`` findings of each label are used, chosen by a hash of the value.  Where one of the labels
+    does not occur, made-up findings of both are added to as many of the other.
     """
-    if forest is None:
-        scored = found.withColumn("probability", F.lit(1.0))
-    else:
-        scored = forest.setProbabilityCol("shares").setRawPredictionCol("").setPredictionCol("").transform(
-            found.withColumn("vector", array_to_vector("features"))).withColumn(
-            "probability", vector_to_array("shares")[1]).drop("vector", "shares")
+    def chosen(number: int) -> DataFrame:
+        parts = [labelled.where(F.col("label") == k).orderBy(F.xxhash64("value"), "features").limit(number) for k in (0, 1)]
+        return parts[0].union(parts[1]).select("features", F.col("label").cast("double").alias("label"))
+
+    used = staged(chosen(rows), "labelled_findings")
+    if used.select("label").distinct().count() < 2:
+        made_up = made_up_findings()
+        used = staged(chosen(len(made_up) // 2).union(
+            labelled.sparkSession.createDataFrame(made_up, "features array<double>, label double")), "labelled_findings")
+    return RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=20, maxDepth=6, seed=1).fit(
+        used.select(array_to_vector("features").alias("vector"), "label"))
+
+
+def judged(found: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
+    """``found`` with ``probability`` and ``is_secret`` (at least one half) instead of its features."""
+    scored = forest.setProbabilityCol("shares").setRawPredictionCol("").setPredictionCol("").transform(
+        found.withColumn("vector", array_to_vector("features"))).withColumn(
+        "probability", vector_to_array("shares")[1]).drop("vector", "shares")
     return scored.drop("features").withColumn("is_secret", F.col("probability") >= 0.5)
 
 

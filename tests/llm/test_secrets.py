@@ -33,6 +33,16 @@ def test_held_out_findings(spark):
     assert len(got & want) > 0.95 * len(want) and len(got - want) < 0.05 * len(want)
 
 
+def test_without_credentials_in_the_corpus(spark):
+    # Look-alikes, and one key that stands alone; it is made up for the test.
+    key = "9f3Kd02LmQx7Za81TbVw5Yc6Rn4Hs0Pe"
+    values = ["internationalization", "1234567890123456", "state-of-the-art-technology", "____________________",
+              "commit 0c7d5e1f9a3b2c4d6e8f0a1b2c3d4e5f6a7b8c9d", key]
+    docs = spark.createDataFrame([(i, f"the house {v} by the river", None, None, 0) for i, v in enumerate(values)], SCHEMA)
+    found = find_secrets(docs).collect()
+    assert len(found) == len(values) and [r.value for r in found if r.is_secret] == [key]
+
+
 def test_masking_leaves_other_documents_alone(spark):
     docs = spark.createDataFrame(
         [(1, "a KEY1 b KEY12 KEY1", "p", None, 3), (2, "KEY1", None, None, 4), (3, None, None, None, None)], SCHEMA)
