@@ -15,6 +15,7 @@ doc_id are kept.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,13 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without letters."""
-    found = language_id.identify(docs, language_id.learn_profiles(docs))
+    """Drop documents without a language: null texts and texts without letters.
+
+    Where no row names its language there is no profile to learn; one that stands
+    for any language then takes all texts with letters.
+    """
+    profiles = language_id.learn_profiles(docs) or {"any": np.full(language_id.DIMENSIONS, language_id.DIMENSIONS**-0.5)}
+    found = language_id.identify(docs, profiles)
     return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED)).select(docs.columns)
 
 

@@ -61,5 +61,11 @@ def test_batches_hold_the_masked_texts(spark, scratch):
     assert texts[47] == rows[47][1].replace(secret, MASK)
 
 
+def test_texts_stay_where_no_language_is_named(spark, scratch):
+    docs = spark.createDataFrame([(1, "a b c", None), (2, "12 3", None), (3, None, None), (4, "Яблоко", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_identified(spark, docs, scratch).collect()) == [1, 4]
+
+
 def test_odd_tables(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 500
