@@ -33,7 +33,7 @@ CLASSES = END + 1
 #: Words whose counts are sent to every task; the counts of all others are joined.
 FREQUENT = 100_000
 #: Tokens of a stretch in training, and of a block in the forward recursion.
-STRETCH, BLOCK = 64, 32
+STRETCH, BLOCK = 1024, 32
 #: Sixteenths of the training texts that each round of Baum-Welch reads.  The
 #: first, small part settles the states, and larger ones refine them.  A round's
 #: model holds its own texts' counts alone, so the last round reads all of them.
@@ -135,32 +135,77 @@ def _blocks(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return first[text] + nth * size, np.minimum(lengths[text] - nth * size, size), text
 
 
+def _products(classes: np.ndarray, begin: np.ndarray, length: np.ndarray, leading: np.ndarray,
+              model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Each block's rescaled product of moves and emissions, and the scale's logarithm.  ``leading`` blocks begin a text."""
+    order = np.argsort(-length, kind="stable")
+    product = np.tile(np.eye(STATES), (len(begin), 1, 1))
+    logs = np.zeros(len(begin))
+    for t in range(int(length.max(initial=0))):
+        m = int(np.searchsorted(-length[order], -t))
+        moved = (product[:m].reshape(-1, STATES) @ model.move).reshape(-1, STATES, STATES)
+        if t == 0:
+            moved[leading[order]] = np.eye(STATES)
+        moved *= model.emit[classes[begin[order[:m]] + t]][:, None, :]
+        scale = moved.max(axis=(1, 2))
+        product[:m] = moved / scale[:, None, None]
+        logs[:m] += np.log(scale)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return product[place], logs[place]
+
+
+def _messages(classes: np.ndarray, begin: np.ndarray, length: np.ndarray, leading: np.ndarray,
+              model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch, the states before it given the text so far, and the weight that the rest gives to its last state."""
+    enter, leave = np.tile(model.start, (len(begin), 1)), np.ones((len(begin), STATES))
+    later = np.flatnonzero(~leading)
+    several = np.union1d(later, later - 1)
+    product = dict(zip(several.tolist(), _products(classes, begin[several], length[several], leading[several], model)[0]))
+    for i in later.tolist():
+        state = enter[i - 1] @ product[i - 1]
+        enter[i] = state / state.sum()
+    for i in later[::-1].tolist():
+        weight = product[i] @ leave[i]
+        leave[i - 1] = weight / weight.sum()
+    return enter, leave
+
+
 def expected_counts(classes: np.ndarray, first: np.ndarray, model: Model) -> Model:
-    """Baum-Welch's expected starts, transitions and emissions.  Texts are taken in stretches of ``STRETCH`` tokens."""
-    begin, length, _ = _blocks(first, STRETCH)
+    """Baum-Welch's expected starts, transitions and emissions of whole texts.
+
+    Long texts are cut into stretches of ``STRETCH`` tokens that are worked on side
+    by side; each takes up what the text before and after it says about its states.
+    """
+    begin, length, text = _blocks(first, STRETCH)
+    leading = np.diff(text, prepend=-1) > 0
+    enter, leave = _messages(classes, begin, length, leading, model)
     order = np.argsort(-length, kind="stable")
-    begin, length = begin[order], length[order]
+    begin, length, leading, enter, backward = begin[order], length[order], leading[order], enter[order], leave[order]
     steps = int(length[0]) if len(length) else 0
     live = [int(np.searchsorted(-length, -t)) for t in range(steps)]  # stretches with more than t tokens come first
     forward, scales, emissions = [], [], []
     for t, m in enumerate(live):
         emission = model.emit[classes[begin[:m] + t]]
-        state = (forward[-1][:m] @ model.move if t else model.start) * emission
+        state = (forward[-1][:m] @ model.move if t else np.where(leading[:, None], enter, enter @ model.move)) * emission
         scale = state.sum(axis=1, keepdims=True)
         forward.append(state / scale)
         scales.append(scale)
         emissions.append(emission)
+    if steps:  # only stretches of full length are followed by others
+        backward[: live[-1]] /= (forward[-1] * backward[: live[-1]]).sum(axis=1, keepdims=True)
     move, seen = np.zeros((STATES, STATES)), np.zeros((len(classes), STATES))
-    backward = np.ones((len(length), STATES))
     for t in range(steps - 1, -1, -1):
         m = live[t]
         seen[begin[:m] + t] = forward[t] * backward[:m]
+        ahead = emissions[t] * backward[:m] / scales[t]
         if t:
-            ahead = emissions[t] * backward[:m] / scales[t]
             move += model.move * (forward[t - 1][:m].T @ ahead)
             backward[:m] = ahead @ model.move.T
+        else:
+            move += model.move * (enter[~leading].T @ ahead[~leading])
     emit = np.column_stack([np.bincount(classes, seen[:, s], CLASSES) for s in range(STATES)])
-    return Model(seen[begin].sum(axis=0), move, emit)
+    return Model(seen[begin[leading]].sum(axis=0), move, emit)
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Model:
@@ -204,30 +249,16 @@ def log_likelihoods(classes: np.ndarray, first: np.ndarray, model: Model) -> np.
     product is rescaled, and the scales' logarithms are added up.
     """
     begin, length, text = _blocks(first, BLOCK)
-    leading = np.concatenate([[True], text[1:] != text[:-1]])[: len(text)]
-    order = np.argsort(-length, kind="stable")
-    product = np.tile(np.eye(STATES), (len(begin), 1, 1))
-    logs = np.zeros(len(begin))
-    for t in range(int(length.max(initial=0))):
-        m = int(np.searchsorted(-length[order], -t))
-        moved = (product[:m].reshape(-1, STATES) @ model.move).reshape(-1, STATES, STATES)
-        if t == 0:
-            moved[leading[order]] = np.eye(STATES)
-        moved *= model.emit[classes[begin[order[:m]] + t]][:, None, :]
-        scale = moved.max(axis=(1, 2))
-        product[:m] = moved / scale[:, None, None]
-        logs[:m] += np.log(scale)
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
+    product, logs = _products(classes, begin, length, np.diff(text, prepend=-1) > 0, model)
     rows = len(first) - 1
-    total = np.bincount(text, logs[place], rows)
+    total = np.bincount(text, logs, rows)
     number = np.bincount(text, minlength=rows)
     head = np.cumsum(number) - number
     state = np.tile(model.start, (rows, 1))
     by_number = np.argsort(-number, kind="stable")
     for j in range(int(number.max(initial=0))):
         live = by_number[: np.searchsorted(-number[by_number], -j)]
-        moved = (state[live, None, :] @ product[place[head[live] + j]])[:, 0]
+        moved = (state[live, None, :] @ product[head[live] + j])[:, 0]
         scale = moved.sum(axis=1)
         state[live] = moved / scale[:, None]
         total[live] += np.log(scale)

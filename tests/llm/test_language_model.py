@@ -37,13 +37,40 @@ def test_expected_counts_add_up_and_training_improves():
     before = lm.log_likelihoods(classes, first, model).sum()
     found = lm.expected_counts(classes, first, model)
     assert math.isclose(found.emit.sum(), 500) and np.allclose(found.emit.sum(axis=1), np.bincount(classes, minlength=lm.CLASSES))
-    assert math.isclose(found.start.sum(), 1 + 4 + 5)
-    assert math.isclose(found.move.sum(), 500 - 10)
+    assert math.isclose(found.start.sum(), 3)
+    assert math.isclose(found.move.sum(), 500 - 3)
     better = lm.Model(found.start / found.start.sum(), found.move / found.move.sum(axis=1, keepdims=True),
                       found.emit / found.emit.sum(axis=0))
     assert lm.log_likelihoods(classes, first, better).sum() > before
 
 
+def test_expected_counts_do_not_depend_on_stretches(monkeypatch):
+    model, rng = random_model(), np.random.default_rng(3)
+    classes, first = rng.integers(0, 50, 500), np.array([0, 1, 65, 200, 500])
+    start, move, emit = np.zeros(lm.STATES), np.zeros((lm.STATES, lm.STATES)), np.zeros((lm.CLASSES, lm.STATES))
+    for a, b in zip(first, first[1:]):
+        forward, backward = [model.start * model.emit[classes[a]]], [np.ones(lm.STATES)]
+        for c in classes[a + 1: b]:
+            forward.append(forward[-1] @ model.move * model.emit[c])
+            forward[-1] /= forward[-1].sum()
+        for c in classes[a + 1: b][::-1]:
+            backward.append(model.move @ (model.emit[c] * backward[-1]))
+            backward[-1] /= backward[-1].sum()
+        backward.reverse()
+        for t, c in enumerate(classes[a:b]):
+            seen = forward[t] * backward[t]
+            emit[c] += seen / seen.sum()
+            if t:
+                pair = forward[t - 1][:, None] * model.move * model.emit[c] * backward[t]
+                move += pair / pair.sum()
+            else:
+                start += seen / seen.sum()
+    for size in (7, 64, 1024):
+        monkeypatch.setattr(lm, "STRETCH", size)
+        found = lm.expected_counts(classes, first, model)
+        assert np.allclose(found.start, start) and np.allclose(found.move, move) and np.allclose(found.emit, emit)
+
+
 def test_model_holds_the_words_of_all_texts(spark):
     docs = spark.createDataFrame([(i, f"word{i} " * 400) for i in range(32)], "doc_id long, text string")
     known = lm.learn_vocabulary(lm.word_counts(docs), 32)
