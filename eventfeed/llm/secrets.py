@@ -191,7 +191,8 @@ def train_forest(labelled: DataFrame, rows: int = 20_000) -> RandomForestClassif
 
 def judged(found: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:
     """``found`` with ``probability`` and ``is_secret`` (at least one half) instead of its features."""
-    scored = forest.setProbabilityCol("shares").setRawPredictionCol("").setPredictionCol("").transform(
+    # The copy leaves behind the training summary, which holds the session and cannot be sent to tasks.
+    scored = forest.copy().setProbabilityCol("shares").setRawPredictionCol("").setPredictionCol("").transform(
         found.withColumn("vector", array_to_vector("features"))).withColumn(
         "probability", vector_to_array("shares")[1]).drop("vector", "shares")
     return scored.drop("features").withColumn("is_secret", F.col("probability") >= 0.5)

@@ -84,13 +84,23 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, from one running polynomial sum over ``data``."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    powers = _power_table(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[0, : len(data)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * powers[1, starts])
+    """A 64-bit hash of each byte span, from running polynomial sums over ``data``.
+
+    ``starts`` ascend.  Long data is summed in steps of about ``PIECE_BYTES``, so that
+    a text of any length needs little more room than its spans.
+    """
+    out, low = np.empty(len(starts), np.uint64), 0
+    while low < len(starts):
+        base = starts[low]
+        high = int(np.searchsorted(starts, base + PIECE_BYTES))
+        part = data[base: ends[low:high].max()]
+        powers = _power_table(len(part) + 1)
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * powers[0, : len(part)], out=total[1:])
+        begin = starts[low:high] - base
+        out[low:high] = mixed((total[ends[low:high] - base] - total[begin]) * powers[1, begin])
+        low = high
+    return out
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
