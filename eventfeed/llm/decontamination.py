@@ -5,7 +5,8 @@ hardly resemble each other even where the document holds the whole item.  The
 search therefore partitions items by size, and compares each class with stretches
 of documents of a like size: stretches of twice the class's upper size, each
 overlapping the next by half.  Item and stretch are candidates where any of their
-MinHash values agree.  Each candidate document is verified by counting exactly
+MinHash values agree.  Items of a few shingles, which a stretch may hold without sharing
+a MinHash value, are looked up by the shingles themselves.  Each candidate document is verified by counting exactly
 which of the item's shingles it holds.
 """
 
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfeed.llm.staging import staged
 from eventfeed.llm.textbatch import LOWER, pieces, shingle_hashes, span_hashes, text_bytes, word_bounds
 from eventfeed.tables import read_table
 
@@ -31,6 +33,8 @@ FUNCTIONS = 64
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 63, FUNCTIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Largest item size, in shingles, of the smallest size class; each further class is twice as large.
 _SMALLEST = 16
+#: Items of up to so many shingles are looked up by exact hashes.
+_SHORT = 8
 _FILTER_BITS = 20
 
 
@@ -54,14 +58,28 @@ def _minima(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _filter(values: np.ndarray) -> np.ndarray:
+    known = np.zeros(1 << _FILTER_BITS, bool)
+    known[values >> np.uint64(64 - _FILTER_BITS)] = True
+    return known
+
+
 class ItemIndex:
-    """MinHash values of a block of items, by size class."""
+    """MinHash values of a block of items by size class, and hashes of short items."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], share: float):
         self.items = items
         hashes, first = _hashed(pa.array([text for _, text in items], pa.string()))
         counts = np.diff(first)
-        found = np.flatnonzero(counts)
+        # A document with enough of a short item's shingles has one of its first few.
+        short = np.flatnonzero((counts > 0) & (counts <= _SHORT))
+        needed = np.ceil(share * counts[short] - 1e-9).astype(int)
+        tried = counts[short] - np.maximum(needed, 1) + 1
+        owner = np.repeat(short, tried)
+        flat = hashes[first[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(tried) - tried, tried)]
+        order = np.argsort(flat, kind="stable")
+        self.short = flat[order], owner[order], _filter(flat)
+        found = np.flatnonzero(counts > _SHORT)
         values = _minima(hashes, first[:-1][found]) if len(found) else np.zeros((0, FUNCTIONS), np.uint64)
         level = np.ceil(np.log2(np.maximum(counts[found] / _SMALLEST, 1))).astype(int)
         #: level -> values in order, the item of each, and a filter over the values' leading bits
@@ -69,14 +87,17 @@ class ItemIndex:
         for k in sorted(set(level.tolist())):
             flat, owner = values[level == k].ravel(), np.repeat(found[level == k], FUNCTIONS)
             order = np.argsort(flat, kind="stable")
-            known = np.zeros(1 << _FILTER_BITS, bool)
-            known[flat >> np.uint64(64 - _FILTER_BITS)] = True
-            self.levels[k] = flat[order], owner[order], known
+            self.levels[k] = flat[order], owner[order], _filter(flat)
 
     def candidates(self, texts: pa.Array) -> dict[int, set[int]]:
         """Items to verify, by place of the text."""
         hashes, first = _hashed(texts)
         found: dict[int, set[int]] = defaultdict(set)
+        values, owner, known = self.short
+        at = np.flatnonzero(known[hashes >> np.uint64(64 - _FILTER_BITS)])
+        low, high = np.searchsorted(values, hashes[at]), np.searchsorted(values, hashes[at], "right")
+        for i in np.flatnonzero(high > low):
+            found[int(np.searchsorted(first, at[i], "right")) - 1].update(owner[low[i]: high[i]].tolist())
         counts = np.diff(first)
         blocks = -(-counts // _SMALLEST)
         if not len(hashes) or not self.levels:
@@ -117,7 +138,7 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8, block
     out = None
     for i in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == i)
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.collect()]))
+        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.collect()], share))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             wanted = lru_cache(4096)(lambda k: shingle_set(index.value.items[k][1]))
@@ -135,7 +156,9 @@ def contained_items(docs: DataFrame, items: DataFrame, share: float = 0.8, block
                         [pa.array(c, pa.float64() if n == 4 else pa.int64()) for n, c in enumerate(zip(*rows))],
                         ["doc_id", "item_id", "shared", "item_shingles", "containment"])
 
-        found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+        # Written at once, so that only one block's index is held at a time.
+        found = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema), "contained_items")
+        index.destroy()
         out = found if out is None else out.union(found)
     return spark.createDataFrame([], schema) if out is None else out
 

@@ -23,9 +23,13 @@ from eventfeed.tables import read_table
 
 UNDETERMINED = "und"
 DIMENSIONS = 1024
-_WORD = re.compile(r"[^\W\d_]+")
+#: Fractions, superscripts and the like, which belong to words for ``re`` but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 #: Cells of a count matrix of texts by n-grams that are held at a time.
 _CELLS = 4 << 20
+#: Distinct n-grams whose vectors are held at a time.
+_GRAMS = 1 << 14
 
 
 @lru_cache(maxsize=1 << 14)
@@ -59,27 +63,32 @@ class Trigrams:
         codes, self._gram = _distinct((letter[at] * n + letter[at + 1]) * n + letter[at + 2], n**3)
         self._parts = alphabet[codes // (n * n)], alphabet[codes // n % n], alphabet[codes % n]
 
-    def vectors(self) -> np.ndarray:
-        """The bound vector of each distinct trigram."""
-        bound = np.ones((len(self._parts[0]), DIMENSIONS), np.float32)
-        for shift, part in enumerate(self._parts):
+    def vectors(self, low: int, high: int) -> np.ndarray:
+        """The bound vectors of the distinct trigrams from ``low`` to ``high``."""
+        parts = [p[low:high] for p in self._parts]
+        bound = np.ones((len(parts[0]), DIMENSIONS), np.float32)
+        for shift, part in enumerate(parts):
             letters, place = np.unique(part, return_inverse=True)
-            if len(letters):
-                bound *= np.stack([np.roll(letter_vector(int(c)), shift) for c in letters])[place]
+            bound *= np.stack([np.roll(letter_vector(int(c)), shift) for c in letters])[place]
         return bound
 
     def bundles(self, groups: np.ndarray, number: int) -> np.ndarray:
-        """The sum of the trigram vectors of each group; ``groups`` ascends and assigns every text to one."""
-        vectors, out = self.vectors(), np.zeros((number, DIMENSIONS), np.float32)
-        if not len(vectors):
-            return out
-        group = np.repeat(groups, self.counts)
-        width = len(vectors)
-        rows = max(1, _CELLS // width)
-        for start in range(0, number, rows):
-            low, high = np.searchsorted(group, [start, start + rows])
-            counts = np.bincount((group[low:high] - start) * width + self._gram[low:high], minlength=rows * width)
-            out[start: start + rows] = (counts.reshape(rows, width).astype(np.float32) @ vectors)[: number - start]
+        """The sum of the trigram vectors of each group; ``groups`` ascends and assigns every text to one.
+
+        Texts with many different trigrams, as in Chinese, are worked through in blocks of these.
+        """
+        out, all_groups, distinct = np.zeros((number, DIMENSIONS), np.float32), np.repeat(groups, self.counts), len(self._parts[0])
+        for begin in range(0, distinct if len(all_groups) else 0, _GRAMS):
+            vectors, group, gram = self.vectors(begin, begin + _GRAMS), all_groups, self._gram
+            if distinct > _GRAMS:
+                here = (gram >= begin) & (gram < begin + _GRAMS)
+                group, gram = group[here], gram[here] - begin
+            width = len(vectors)
+            rows = min(number, max(1, _CELLS // max(width, DIMENSIONS)))
+            for start in range(0, number, rows):
+                low, high = np.searchsorted(group, [start, start + rows])
+                counts = np.bincount((group[low:high] - start) * width + gram[low:high], minlength=rows * width)
+                out[start: start + rows] += (counts.reshape(rows, width).astype(np.float32) @ vectors)[: number - start]
         return out
 
 
@@ -115,7 +124,8 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
 
     ``score`` is the cosine with the chosen profile, at least 0.  A text that is
     null or has no letter, and any text where there are no profiles, is ``und``
-    with score 0.  Of equally near languages the first by name is taken.
+    with score 0.  Of equally near languages the first by name is taken.  Repeated rows get
+    the same answer each, and texts of any length are read whole.
     """
     names = np.array([UNDETERMINED, *profiles], object)
     matrix = np.array(list(profiles.values()), np.float32).reshape(len(profiles), DIMENSIONS)

@@ -31,6 +31,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Words that name a credential, and words that name an identifier or checksum.
 CREDENTIAL_WORDS = {"token", "secret", "password", "passwd", "pwd", "apikey", "key", "auth", "bearer", "credential"}
 IDENTIFIER_WORDS = {"commit", "revision", "sha", "sha1", "sha256", "md5", "checksum", "digest", "etag", "uuid", "id"}
+#: A value of any characters that is assigned to a credential's name, such as a short password.
+ASSIGNED = re.compile(rf"""(?i)(?<![^\W_])(?:{"|".join(sorted(CREDENTIAL_WORDS))})["'`]?[ \t]*[:=][ \t]*["'`]?([^\s"'`]{{6,}})""")
 #: Parts of a path that mark made-up values.
 EXAMPLE_PATH = re.compile(r"test|example|sample|fixture|mock|doc", re.I)
 MASK = "[SECRET]"
@@ -61,7 +63,7 @@ def dictionary(docs: DataFrame, size: int = 20_000) -> set[str]:
         yield counted()
 
     words = docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {r["word"] for r in most_frequent(staged(words, "dictionary_counts"), size).collect()}
+    return {r["word"] for r in most_frequent(staged(words, "dictionary_counts"), size, "word").collect()}
 
 
 def covered(value: str, words: set[str]) -> float:
@@ -93,10 +95,26 @@ def describe(text: str, start: int, end: int, path: str | None, words: set[str])
         before.endswith(("\"", "'", "`")))]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in ``text``: long runs of key characters, and values assigned to a
+    credential's name, which take in the runs that they overlap."""
+    spans = [m.span(1) for m in ASSIGNED.finditer(text)]
+    out, at = [], 0
+    for start, end in sorted(spans + [m.span() for m in CANDIDATE.finditer(text)], key=lambda s: (s[0], -s[1])):
+        if start >= at:
+            out.append((start, end))
+            at = end
+        elif end > at:
+            out[-1] = out[-1][0], end
+            at = end
+    return out
+
+
 def candidates(docs: DataFrame, words: set[str]) -> DataFrame:
     """(doc_id, start, end, value, features) of every candidate in ``docs`` (doc_id, text, path).
 
-    Positions count characters.  Null texts have no candidates; a null path is no path.
+    Positions count characters.  Null texts have no candidates; a null path is no path.  Repeated
+    rows give the same candidates each.
     """
     shared = docs.sparkSession.sparkContext.broadcast(words)
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()),
@@ -104,9 +122,9 @@ def candidates(docs: DataFrame, words: set[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            rows = [(doc_id, m.start(), m.end(), m[0], describe(text, m.start(), m.end(), path, shared.value))
+            rows = [(doc_id, start, end, text[start:end], describe(text, start, end, path, shared.value))
                     for doc_id, text, path in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "path")))
-                    for m in CANDIDATE.finditer(text or "")]
+                    for start, end in candidate_spans(text or "")]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 

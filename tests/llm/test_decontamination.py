@@ -41,3 +41,12 @@ def test_given_benchmark(spark):
     want = exact(docs.select("doc_id", "text").collect(), items.select("item_id", "text").collect())
     assert want and {tuple(r[:4]) for r in contained_items(docs, items).collect()} == want
     assert contained_items(docs, items.limit(0)).count() == contained_items(docs.limit(0), items).count() == 0
+
+
+def test_every_short_item_is_found(spark):
+    rng = random.Random(12)
+    items = [(i, " ".join(f"s{rng.randrange(10**6)}" for _ in range(5 + i % 10))) for i in range(1000)]
+    filler = " ".join(f"f{rng.randrange(300)}" for _ in range(400))
+    docs = spark.createDataFrame([(i, f"{filler} {text.upper()} {filler}") for i, text in items], "doc_id long, text string")
+    found = contained_items(docs, spark.createDataFrame(items, "item_id long, text string"), block=400)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(1000)]

@@ -2,7 +2,10 @@
 
 import os
 
-from eventfeed.llm.language_id import document_languages, identify, learn_profiles
+import numpy as np
+
+from eventfeed.llm import language_id
+from eventfeed.llm.language_id import DIMENSIONS, document_languages, identify, learn_profiles, letter_vector
 from eventfeed.tables import read_table
 
 
@@ -26,3 +29,24 @@ def test_odd_rows(spark):
     assert found[5].lang_pred in ("en", "de") and found[0].score == 0
     assert {r.lang_pred for r in identify(docs, learn_profiles(known.limit(0))).collect()} == {"und"}
     assert identify(docs.limit(0), {}).count() == 0
+
+
+def test_numerals_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ² 5 ①"), (2, "½ a"), (3, "x²")], "doc_id long, text string")
+    profiles = {"en": np.ones(DIMENSIONS) / DIMENSIONS**0.5}
+    assert {r.doc_id: r.lang_pred for r in identify(docs, profiles).collect()} == {1: "und", 2: "en", 3: "en"}
+
+
+def test_cosines_equal_plain_sums_of_trigram_vectors(monkeypatch):
+    # Few vectors are held at a time, so that the texts' trigrams come in several blocks.
+    monkeypatch.setattr(language_id, "_GRAMS", 7)
+    texts = ["the cat sat on the mat", None, "Über 12 Äpfel", "日本語 テキスト", "", "aaa aaa", "x" * 5000]
+    got = language_id.Trigrams(texts).bundles(np.array([0, 0, 1, 2, 3, 4, 5]), 6)
+    want = np.zeros((6, DIMENSIONS))
+    for group, text in zip([0, 0, 1, 2, 3, 4, 5], texts):
+        words = "".join(c if c.isalpha() else " " for c in (text or "").lower()).split()
+        spaced = f" {' '.join(words)} " if words else ""
+        for i in range(len(spaced) - 2):
+            a, b, c = (np.roll(letter_vector(ord(x)), shift).astype(int) for shift, x in enumerate(spaced[i: i + 3]))
+            want[group] += a * b * c
+    assert (got == want).all()

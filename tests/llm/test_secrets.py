@@ -2,9 +2,10 @@
 
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from eventfeed.llm.secrets import MASK, covered, find_secrets, mask_secrets
+from eventfeed.llm.secrets import FEATURES, MASK, candidate_spans, covered, describe, dictionary, find_secrets, mask_secrets
 
 
 def made_up_documents(seed, number):
@@ -61,3 +62,48 @@ def test_odd_rows(spark):
 
 def test_dictionary_coverage():
     assert covered("gardenHouse99", {"garden", "house"}) == 11 / 13
+
+
+def test_short_assigned_values_are_candidates():
+    # The passwords are made up for the test.
+    text = 'login: bob password: hu$er.1! and pwd="a b" api_key = x9/Qz@77 monkey=notakeyhere token=short'
+    assert [text[a:b] for a, b in candidate_spans(text)] == ["hu$er.1!", "x9/Qz@77"]
+    key = "0123456789abcdef0123"
+    assert [(a, b) for a, b in candidate_spans(f"secret={key}!x {key}")] == [(7, 29), (30, 50)]
+
+
+def test_short_passwords_are_masked(spark):
+    rng = random.Random(4)
+    marks = "!$.@#"
+    rows = []
+    for i in range(300):
+        # A made-up password of 8 to 12 characters.
+        value = "".join(rng.choices("abcdefgh", k=4)) + rng.choice(marks) + "".join(rng.choices("0123456789ABCDEF", k=rng.randrange(3, 8)))
+        rows.append((i, f"the house by the river password: {value} and the garden", None, value))
+        rows.append((1000 + i, f"the revision {rng.getrandbits(160):040x} and the state-of-the-art-garden", None, None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, path string, secret string")
+    masked = mask_secrets(docs, find_secrets(docs)).where("secret is not null").collect()
+    assert sum(r.secret not in r.text for r in masked) > 0.95 * len(masked)
+
+
+def test_scan_after_an_observed_write(spark, scratch):
+    # An observation keeps the session from being serialised; scoring must not need that.
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count("*").alias("n")).write.parquet(f"{scratch}/observed")
+    assert seen.get == {"n": 5}
+    docs = spark.createDataFrame(made_up_documents(1, 50), SCHEMA)
+    assert find_secrets(docs).count() > 0
+
+
+def test_dictionary_with_ties(spark):
+    docs = spark.createDataFrame([(" ".join(f"word{chr(97 + i)}{chr(97 + j)}" for i in range(10) for j in range(10)) + " often often",)], "text string")
+    found = dictionary(docs, 20)
+    assert len(found) == 20 and "often" in found and found == dictionary(docs.repartition(3), 20)
+
+
+def test_features_of_a_candidate():
+    text = 'see notes: api key = "Ab1cHouse99x"'
+    start = text.index("Ab1")
+    got = dict(zip(FEATURES, describe(text, start, start + 12, "docs/test.txt", {"house"})))
+    assert got == {"length": 12, "changes": 7 / 11, "digits": 3 / 12, "capitals": 2 / 12, "distinct": 11 / 12, "dictionary": 5 / 12,
+                   "in_path": 0, "example_path": 1, "credential_word": 1, "identifier_word": 0, "assigned": 1, "quoted": 1}
