@@ -23,6 +23,7 @@ from eventfeed.session import new_run_dir, use_utc
 from eventfeed.sources.fetchers import archive_fetch
 from eventfeed.sources.sinks import batch_ids, read_batches, write_batch
 from eventfeed.streaming import arrival
+from eventfeed.streaming.landed import run_landed_ingest
 from eventfeed.streaming.ingest import (
     BOUNDS_SCHEMA,
     BatchFunction,
@@ -64,10 +65,21 @@ def ingest_archive(spark: SparkSession, base: str, job: str, as_of: str, out_dir
     return layout
 
 
+def ingest_landed(spark: SparkSession, base: str, job: str, as_of: str, out_dir: str | None, **options: object) -> IngestLayout:
+    """Ingest the archive's files that have landed since the last run in ``out_dir``, and record the refused feeds."""
+    use_utc(spark)
+    layout = IngestLayout(out_dir or new_run_dir(spark, job))
+    targets, refused = feed_targets(spark, base)
+    refused.write.mode("overwrite").parquet(layout.refused)
+    run_landed_ingest(spark, tables.table_path(base, tables.INDEXED_EVENTS), targets, layout, as_of=as_of, **options)
+    return layout
+
+
 def streaming_ingest(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Ingest every feed whose progress is readable from its resume point up to
-    ``as_of``; feeds with corrupt progress are refused and recorded."""
-    return ingested(spark, ingest_archive(spark, base, "streaming_ingest", as_of, out_dir))
+    """Ingest every feed whose progress is readable from its resume point up to ``as_of``, file
+    by file as the archive grows; feeds with corrupt progress are refused and recorded.
+    A further run in the same folder takes in what has landed since, late events included."""
+    return ingested(spark, ingest_landed(spark, base, "streaming_ingest", as_of, out_dir))
 
 
 STREAMING_INGEST_SQL = "WITH " + LAST_GOOD_SQL + """,
@@ -84,34 +96,32 @@ WHERE rp.status <> 'corrupt'
 
 
 def restart_replay(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None,
-                   fail_after_batch: int = 1) -> DataFrame:
-    """The ingest stopped after a batch's write and before its commit, restarted
-    from the same checkpoint for one batch (the replay, stopping cleanly), and
-    restarted again to finish.  Returns the sink's rows."""
-    return ingested(spark, _run_with_restart(spark, base, "restart_replay", as_of, out_dir, fail_after_batch))
+                   fail_after_batch: int = 0, files_per_batch: int = 1000) -> DataFrame:
+    """The ingest stopped after a batch's write and before its commit, restarted from
+    the same checkpoint until it ends cleanly, and restarted again.  Returns the sink's rows."""
+    return ingested(spark, _run_with_restart(spark, base, "restart_replay", as_of, out_dir, fail_after_batch, files_per_batch))
 
 
 def _run_with_restart(spark: SparkSession, base: str, job: str, as_of: str, out_dir: str | None,
-                      fail_after_batch: int) -> IngestLayout:
-    """Run the ingest to ``as_of`` with one injected stop between a batch's
-    write and its commit, then two restarts from the same checkpoint."""
-    root, span = out_dir or new_run_dir(spark, job), 4 * 86_400
+                      fail_after_batch: int, files_per_batch: int) -> IngestLayout:
+    """Run the ingest with one injected stop between a batch's write and its commit, then two restarts."""
+    root = out_dir or new_run_dir(spark, job)
     try:
-        ingest_archive(spark, base, job, as_of, root, fail_after_write_of=fail_after_batch, span_seconds=span)
+        ingest_landed(spark, base, job, as_of, root, fail_after_write_of=fail_after_batch, files_per_batch=files_per_batch)
     except (StreamingQueryException, InjectedFailure) as failure:
         if "stopped after writing batch" not in str(failure):
             raise
-    ingest_archive(spark, base, job, as_of, root, once=True, span_seconds=span)
-    return ingest_archive(spark, base, job, as_of, root, span_seconds=span)
+    ingest_landed(spark, base, job, as_of, root, files_per_batch=files_per_batch)
+    return ingest_landed(spark, base, job, as_of, root, files_per_batch=files_per_batch)
 
 
 def ingest_progress_rows(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None,
-                         fail_after_batch: int = 1) -> DataFrame:
-    """The progress rows an ingest appends, one per saving feed and micro-batch,
-    across a stop and two restarts: generation (above all earlier ones), bound text and
+                         fail_after_batch: int = 0, files_per_batch: int = 1000) -> DataFrame:
+    """The progress rows an ingest appends, one per saving feed and micro-batch that
+    moves it, across a stop and two restarts: generation (above all earlier ones), bound text and
     its parsed time.  A replayed batch rewrites its own rows, so each feed's
     progress never moves backwards."""
-    layout = _run_with_restart(spark, base, "ingest_progress_rows", as_of, out_dir, fail_after_batch)
+    layout = _run_with_restart(spark, base, "ingest_progress_rows", as_of, out_dir, fail_after_batch, files_per_batch)
     return saved_progress(spark, layout).select("feed", "generation", "value",
                                                 parse_bound(F.col("value")).alias("progress"))
 
@@ -127,7 +137,7 @@ def keep_named_vendors(rows: DataFrame, batch_id: int) -> DataFrame:
 
 def batch_hook_ingest(spark: SparkSession, base: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """The ingest with a user function applied to every micro-batch before its write."""
-    return ingested(spark, ingest_archive(spark, base, "batch_hook_ingest", as_of, out_dir, transform=keep_named_vendors))
+    return ingested(spark, ingest_landed(spark, base, "batch_hook_ingest", as_of, out_dir, transform=keep_named_vendors))
 
 
 BATCH_HOOK_INGEST_SQL = "SELECT * FROM (" + STREAMING_INGEST_SQL + ") WHERE vendorName IS NOT NULL"

@@ -9,6 +9,7 @@ import itertools
 import json
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from eventfeed import tables
@@ -29,6 +30,7 @@ from eventfeed.streaming.ingest import (
     start_ingest,
     stored_windows,
 )
+from eventfeed.streaming.landed import run_landed_ingest, start_landed_ingest
 from tests.compare import assert_same
 
 AS_OF_TEXT = "2011-08-22T00:00:00"
@@ -46,17 +48,56 @@ def test_streaming_ingest_matches_sql(spark, sf001, odd, scratch):
         assert refused == {r["feed"] for r in points.where("status = 'corrupt'").collect()}
 
 
+def landed_base(spark, source, root, files=4):
+    """A copy of the tables in which the archive lies in several files, in the order of arrival."""
+    for name in ("feeds", "feed_progress"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    events = tables.indexed_events(spark, source).withColumn("_part", F.ntile(files).over(Window.orderBy(F.col("_indextime").cast("long"))))
+    for part in range(1, files + 1):
+        events.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{root}/indexed_events.parquet")
+    return root
+
+
 def test_restart_replay_is_exactly_once(spark, sf001, scratch):
-    got = I.restart_replay(spark, sf001, out_dir=scratch)
-    layout = IngestLayout(scratch)
-    assert path_exists(spark, f"{scratch}/.failed-once")  # the stop did happen
+    base = landed_base(spark, sf001, f"{scratch}/base")
+    root = f"{scratch}/run"
+    got = I.restart_replay(spark, base, out_dir=root, fail_after_batch=1, files_per_batch=1)
+    layout = IngestLayout(root)
+    assert path_exists(spark, f"{root}/.failed-once")  # the stop did happen
     assert_same(got, sf001, I.RESTART_REPLAY_SQL)
     ids = batch_ids(spark, layout.output)
-    assert ids == list(range(len(ids))) and len(ids) > 2
+    assert ids == [0, 1, 2, 3]
     values = saved_progress(spark, layout).orderBy("feed", "generation").collect()
     for _, rows in itertools.groupby(values, lambda r: r["feed"]):
         texts = [r["value"] for r in rows]
         assert texts == sorted(texts) and texts[-1] == AS_OF_TEXT
+    assert len(values) > len({r["feed"] for r in values})
+
+
+def test_late_rows_arrive_once_across_restarts(spark, sf001, scratch):
+    base = landed_base(spark, sf001, f"{scratch}/base", 1)
+    root, path = f"{scratch}/run", f"{base}/indexed_events.parquet"
+    before = I.streaming_ingest(spark, base, out_dir=root).count()
+    # A file with old event times lands after all windows of that time were read.
+    late = spark.read.parquet(path).where("_time < '2011-08-20'").withColumn("_cd", F.concat(F.lit("late:"), "_cd")).cache()
+    number = late.count()
+    late.coalesce(1).write.mode("append").parquet(path)
+    for _ in range(2):
+        after = I.streaming_ingest(spark, base, out_dir=root)
+        arrived = after.where("_cd like 'late:%'")
+        readers = I.feed_targets(spark, base)[0].select("index", "resume_at")
+        want = late.join(readers, "index").where("_time >= resume_at").count()
+        assert number and want and arrived.count() == want and after.count() == before + want
+
+
+def test_ingest_follows_files_until_stopped(spark, sf001, scratch):
+    base = landed_base(spark, sf001, f"{scratch}/base", 2)
+    layout = IngestLayout(f"{scratch}/run")
+    query = start_landed_ingest(spark, f"{base}/indexed_events.parquet", I.feed_targets(spark, base)[0], layout, every="0 seconds", files_per_batch=1)
+    query.processAllAvailable()
+    query.stop()
+    assert batch_ids(spark, layout.output) == [0, 1]
+    assert sum(r["events"] for r in batch_counts(spark, layout).collect()) == ingested(spark, layout).count() > 0
 
 
 def test_batch_hook(spark, sf001, scratch):
@@ -66,7 +107,7 @@ def test_batch_hook(spark, sf001, scratch):
         seen.append(batch_id)
         return I.keep_named_vendors(rows, batch_id)
 
-    layout = I.ingest_archive(spark, sf001, "hook", I.AS_OF, scratch, transform=hook)
+    layout = I.ingest_landed(spark, sf001, "hook", I.AS_OF, scratch, transform=hook)
     assert seen == batch_ids(spark, layout.output)
     got = ingested(spark, layout)
     assert_same(got, sf001, I.BATCH_HOOK_INGEST_SQL)
@@ -78,6 +119,8 @@ def test_new_checkpoint_with_old_output_is_refused(spark, sf001, scratch):
     spark.createDataFrame([], BOUNDS_SCHEMA).write.parquet(f"{IngestLayout(scratch).output}/batch_id=0")
     with pytest.raises(ValueError):
         run_ingest(spark, targets, IngestLayout(scratch), archive_fetch(spark, "unused"), I.AS_OF)
+    with pytest.raises(ValueError):
+        run_landed_ingest(spark, "unused", targets, IngestLayout(scratch))
 
 
 def test_no_feed_to_ingest(spark, sf001, scratch):
