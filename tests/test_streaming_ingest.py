@@ -48,10 +48,10 @@ def test_streaming_ingest_matches_sql(spark, sf001, odd, scratch):
         assert refused == {r["feed"] for r in points.where("status = 'corrupt'").collect()}
 
 
-def landed_base(spark, source, root, files=4):
+def landed_base(spark, source, root, files=4, progress=True):
     """A copy of the tables in which the archive lies in several files, in the order of arrival."""
     for name in ("feeds", "feed_progress"):
-        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+        spark.read.parquet(f"{source}/{name}.parquet").where(F.lit(progress or name == "feeds")).write.parquet(f"{root}/{name}.parquet")
     events = tables.indexed_events(spark, source).withColumn("_part", F.ntile(files).over(Window.orderBy(F.col("_indextime").cast("long"))))
     for part in range(1, files + 1):
         events.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{root}/indexed_events.parquet")
@@ -71,7 +71,15 @@ def test_restart_replay_is_exactly_once(spark, sf001, scratch):
     for _, rows in itertools.groupby(values, lambda r: r["feed"]):
         texts = [r["value"] for r in rows]
         assert texts == sorted(texts) and texts[-1] == AS_OF_TEXT
-    assert len(values) > len({r["feed"] for r in values})
+
+
+def test_progress_grows_with_the_archive(spark, sf001, scratch):
+    # Without saved progress the feeds begin at their start, so several batches move them.
+    base = landed_base(spark, sf001, f"{scratch}/base", progress=False)
+    rows = I.ingest_progress_rows(spark, base, out_dir=f"{scratch}/run", fail_after_batch=2, files_per_batch=1).orderBy("feed", "generation").collect()
+    for _, values in itertools.groupby(rows, lambda r: r["feed"]):
+        times = [r["progress"] for r in values]
+        assert len(times) > 1 and times == sorted(set(times)) and times[-1] == dt.datetime(2011, 8, 22)
 
 
 def test_late_rows_arrive_once_across_restarts(spark, sf001, scratch):
@@ -80,14 +88,13 @@ def test_late_rows_arrive_once_across_restarts(spark, sf001, scratch):
     before = I.streaming_ingest(spark, base, out_dir=root).count()
     # A file with old event times lands after all windows of that time were read.
     late = spark.read.parquet(path).where("_time < '2011-08-20'").withColumn("_cd", F.concat(F.lit("late:"), "_cd")).cache()
-    number = late.count()
+    readers = I.feed_targets(spark, base)[0].select("index", "resume_at")
+    want = late.join(readers, "index").where("_time >= resume_at").count()
     late.coalesce(1).write.mode("append").parquet(path)
     for _ in range(2):
         after = I.streaming_ingest(spark, base, out_dir=root)
         arrived = after.where("_cd like 'late:%'")
-        readers = I.feed_targets(spark, base)[0].select("index", "resume_at")
-        want = late.join(readers, "index").where("_time >= resume_at").count()
-        assert number and want and arrived.count() == want and after.count() == before + want
+        assert want and arrived.count() == want and after.count() == before + want
 
 
 def test_ingest_follows_files_until_stopped(spark, sf001, scratch):
