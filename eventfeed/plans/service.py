@@ -1,4 +1,4 @@
-"""Ingest of the responses that a live service gives while feeds poll it."""
+"""Jobs over what a live service answers while feeds poll it: ingest, polling and reading a stretch of time."""
 
 from __future__ import annotations
 
@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventfeed import tables
-from eventfeed.functions.times import parse_event_time
-from eventfeed.operators import progress as P
+from eventfeed.functions.times import format_bound, parse_event_time, ts_lit
 from eventfeed.operators.decode import json_events, json_results_valid, parse_json_sets, trimmed
 from eventfeed.session import new_run_dir, use_utc
-from eventfeed.sources.sinks import read_batches, write_batch
+from eventfeed.sources.responses import read_responses
+from eventfeed.sources.sinks import path_exists, read_batches, stored, write_batch
 from eventfeed.streaming.arrival import file_stream
+from eventfeed.streaming.windowstate import ANSWER, AT, STATE_SCHEMA, advanced, first_state, response_windows
 
-RESPONSE_SCHEMA = ("response_id BIGINT, feed STRING, window_start TIMESTAMP, window_end TIMESTAMP, body STRING, "
+RESPONSE_SCHEMA = ("response_id BIGINT, feed STRING, window_start TIMESTAMP, window_end TIMESTAMP, received_at TIMESTAMP, body STRING, "
                    "events ARRAY<MAP<STRING, STRING>>")
 RECORD_SCHEMA = ("response_id BIGINT, event_no BIGINT, feed STRING, window_start TIMESTAMP, window_end TIMESTAMP, "
                  "_time TIMESTAMP, vendorName STRING, TipPickupDateTime STRING")
 PROGRESS_SCHEMA = "feed STRING, generation BIGINT, value STRING"
+ANSWER_SCHEMA = ("feed STRING, window_start TIMESTAMP, window_end TIMESTAMP, event_no BIGINT, _time TIMESTAMP, vendorName STRING, "
+                 "TipPickupDateTime STRING")
 
 
 def decoded_responses(responses: DataFrame) -> DataFrame:
@@ -27,53 +30,101 @@ def decoded_responses(responses: DataFrame) -> DataFrame:
     lines = F.filter(F.transform(F.split("body", "\n"), trimmed), lambda line: line != "")
     sets = responses.withColumn("sets", parse_json_sets(lines))
     valid = F.forall("sets", json_results_valid)
-    return sets.select("response_id", "feed", "window_start", "window_end", "body",
+    return sets.select("response_id", "feed", "window_start", "window_end", "received_at", "body",
                        F.when(valid, F.flatten(F.transform("sets", json_events))).alias("events"))
 
 
-def start_service_ingest(spark: SparkSession, responses: str, feeds: DataFrame, root: str, every: str = "60 seconds",
+def typed_events(decoded: DataFrame) -> DataFrame:
+    """One row per event of the usable responses, numbered from 0 over all result sets of a body."""
+    event = F.col("event")
+    return decoded.select("response_id", "feed", "window_start", "window_end", F.posexplode("events").alias("event_no", "event")).select(
+        "response_id", F.col("event_no").cast("bigint").alias("event_no"), "feed", "window_start", "window_end",
+        parse_event_time(event["_time"]).alias("_time"), event["vendor_name"].alias("vendorName"),
+        event["Trip_Pickup_DateTime"].alias("TipPickupDateTime"))
+
+
+def answered_events(spark: SparkSession, root: str, state: DataFrame) -> DataFrame:
+    """The events of the responses that ``state`` marks as answers, from the batches in which they landed."""
+    answers = state.where(F.col("role") == ANSWER).select("response_id", "landed")
+    landed = [r[0] for r in answers.select("landed").distinct().collect()]
+    responses = read_batches(spark, f"{root}/responses", RESPONSE_SCHEMA, only=landed or [0])
+    return typed_events(responses.join(answers, "response_id", "left_semi")).drop("response_id")
+
+
+def start_service_ingest(spark: SparkSession, responses: str, feeds: DataFrame, root: str, every: str | None = "60 seconds",
                          files_per_batch: int = 1000) -> StreamingQuery:
-    """Ingest the responses that land at ``responses`` until the query is stopped.
+    """Ingest the responses that land at ``responses`` until the query is stopped; without ``every``, until all are read.
 
     Each micro-batch writes its decoded responses, its typed records, their number
     and its undecodable responses under its batch id.  Feeds that save progress then get
     the end of their unbroken run of windows with a decodable response, where it has moved.
+
+    ``answers`` holds the same events as polled: each feed asks for one window after another, and a
+    request's first usable response answers it, however often a window was polled.  Other jobs can read
+    the folder as a stream.
     """
+    if not path_exists(spark, f"{root}/checkpoint/offsets"):
+        write_batch(first_state(feeds).coalesce(1), f"{root}/state", -1)
+    saving = feeds.where("save_progress").select("feed")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         write_batch(decoded_responses(batch), f"{root}/responses", batch_id)
-        decoded = read_batches(spark, f"{root}/responses", RESPONSE_SCHEMA, only=batch_id)
-        events = decoded.select("response_id", "feed", "window_start", "window_end",
-                                F.posexplode("events").alias("event_no", "event"))
-        write_batch(events.select(
-            "response_id", F.col("event_no").cast("bigint").alias("event_no"), "feed", "window_start", "window_end",
-            parse_event_time(F.col("event")["_time"]).alias("_time"), F.col("event")["vendor_name"].alias("vendorName"),
-            F.col("event")["Trip_Pickup_DateTime"].alias("TipPickupDateTime")), f"{root}/output", batch_id)
+        decoded = read_batches(spark, f"{root}/responses", RESPONSE_SCHEMA, only=batch_id).drop("batch_id")
+        write_batch(typed_events(decoded), f"{root}/output", batch_id)
         write_batch(decoded.agg(F.coalesce(F.sum(F.size("events")), F.lit(0)).alias("events")), f"{root}/batch_counts", batch_id)
         write_batch(decoded.where("events is null and body is not null").drop("events"), f"{root}/quarantine", batch_id)
-        seen = read_batches(spark, f"{root}/responses", RESPONSE_SCHEMA).where(
-            (F.col("batch_id") <= batch_id) & (F.col("window_end") > F.col("window_start")))
-        windows = seen.groupBy("feed", "window_start", "window_end").agg(F.bool_or(F.col("events").isNotNull()).alias("done"))
-        saved = read_batches(spark, f"{root}/progress", PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id).drop("batch_id")
-        # The walk begins at the feed's start, so a later window that lands first moves nothing.
-        saving = feeds.where("save_progress").select("feed", "start_time")
-        begin = saving.select("feed", (F.col("start_time") - F.expr("INTERVAL 1 SECOND")).alias("window_start"),
-                              F.col("start_time").alias("window_end"), F.lit(True).alias("done"))
-        reached = P.frontier(windows.join(saving, "feed", "left_semi").unionByName(begin)).join(saving, "feed").where(
-            F.col("frontier") > F.col("start_time"))
-        ahead = P.advancing(reached, P.last_good(saved))
-        write_batch(P.as_progress_rows(ahead, batch_id), f"{root}/progress", batch_id)
-
-    return (file_stream(spark, responses, files_per_batch).writeStream.foreachBatch(sink)
-            .option("checkpointLocation", f"{root}/checkpoint").trigger(processingTime=every).start())
+        before = read_batches(spark, f"{root}/state", STATE_SCHEMA, only=batch_id - 1)
+        write_batch(advanced(before, response_windows(decoded, batch_id)), f"{root}/state", batch_id)
+        state = read_batches(spark, f"{root}/state", STATE_SCHEMA, only=batch_id)
+        write_batch(answered_events(spark, root, state), f"{root}/answers", batch_id)
+        write_batch(state.where((F.col("role") == AT) & F.col("done")).join(saving, "feed", "left_semi").select(
+            "feed", F.lit(batch_id).cast("bigint").alias("generation"), format_bound(F.timestamp_micros("start")).alias("value")),
+            f"{root}/progress", batch_id)
+
+    writer = file_stream(spark, responses, files_per_batch).writeStream.foreachBatch(sink).option(
+        "checkpointLocation", f"{root}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def ingest_responses(spark: SparkSession, base: str, root: str, files_per_batch: int = 1000) -> None:
+    """Ingest every response that has landed and was not read by an earlier run in ``root``."""
+    use_utc(spark)
+    start_service_ingest(spark, tables.table_path(base, "service_responses"), tables.feeds(spark, base), root, None,
+                         files_per_batch).awaitTermination()
 
 
 def service_response_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Typed records of every decodable service response that has landed so far."""
-    use_utc(spark)
     root = out_dir or new_run_dir(spark, "service_response_ingest")
-    query = start_service_ingest(spark, tables.table_path(base, "service_responses"), tables.feeds(spark, base), root)
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    ingest_responses(spark, base, root)
     return read_batches(spark, f"{root}/output", RECORD_SCHEMA).drop("batch_id")
+
+
+def service_polling_source(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The events of each feed's windows, polled one after another from its start.  A feed
+    waits at the first request without an answer."""
+    root = out_dir or new_run_dir(spark, "service_polling_source")
+    ingest_responses(spark, base, root)
+    return read_batches(spark, f"{root}/answers", ANSWER_SCHEMA).drop("batch_id")
+
+
+def service_range_source(spark: SparkSession, base: str, earliest: str = "2011-08-10 11:59:00",
+                         latest: str = "2011-08-11 20:00:00", out_dir: str | None = None) -> DataFrame:
+    """The events that the service holds for a stretch of time, with all their fields.
+
+    Only responses whose window meets the stretch are read.  Of several usable responses to
+    one window of a feed the first counts.
+    """
+    use_utc(spark)
+    met = read_responses(spark, tables.table_path(base, "service_responses")).where(
+        (F.col("window_start") < ts_lit(latest)) & (F.col("window_end") > ts_lit(earliest)))
+    usable = stored(decoded_responses(met).where("events is not null").drop("body"),
+                    out_dir or new_run_dir(spark, "service_range_source"))
+    first = usable.groupBy("feed", "window_start", "window_end").agg(F.min("response_id").alias("response_id"))
+    events = usable.join(first.select("response_id"), "response_id", "left_semi").select(
+        "response_id", "feed", "window_start", "window_end", F.posexplode("events").alias("event_no", "fields")).withColumn(
+        "_time", parse_event_time(F.col("fields")["_time"]))
+    return events.where((F.col("_time") >= F.greatest("window_start", ts_lit(earliest)))
+                        & (F.col("_time") < F.least("window_end", ts_lit(latest)))).select(
+        "response_id", F.col("event_no").cast("bigint").alias("event_no"), "feed", "_time", "fields")

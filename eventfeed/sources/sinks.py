@@ -65,9 +65,9 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, only: int | None = None) -> DataFrame:
-    """All batches below ``path``, or the one with id ``only``, with a ``batch_id`` column."""
-    ids = batch_ids(spark, path) if only is None else [only]
+def read_batches(spark: SparkSession, path: str, schema: str, only: int | list[int] | None = None) -> DataFrame:
+    """All batches below ``path``, or those with the ids ``only``, with a ``batch_id`` column."""
+    ids = batch_ids(spark, path) if only is None else [only] if isinstance(only, int) else only
     if not ids:
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
     df = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").option("basePath", path).parquet(

@@ -69,3 +69,18 @@ def decode(mode: str, body: str | None) -> list[dict[str, str]] | None:
     if mode.lower() == "xml":
         return decode_xml(body)
     return None
+
+
+def body_events(body):
+    events = []
+    for line in filter(None, (part.strip() for part in (body or "x").split("\n"))):
+        try:
+            results = json.loads(line)["results"]
+        except (ValueError, KeyError, TypeError):
+            return None
+        for event in results:
+            if not all(isinstance(v, str) or isinstance(v, list) and all(isinstance(x, str) for x in v) for v in event.values()):
+                return None
+            events.append({k: v if isinstance(v, str) else json.dumps(v, ensure_ascii=False, separators=(",", ":"))
+                           for k, v in event.items()})
+    return events

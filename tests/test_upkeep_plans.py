@@ -4,7 +4,6 @@ compaction and cleaned fields, against SQL or plain Python."""
 from __future__ import annotations
 
 import datetime as dt
-import json
 import re
 from collections import Counter, defaultdict
 
@@ -17,6 +16,7 @@ from eventfeed.operators.windows import cap_seconds
 from eventfeed.plans import service, summary, upkeep
 from eventfeed.plans.progress import LAST_GOOD_SQL
 from eventfeed.sources.sinks import batch_ids, read_batches
+from tests.independent_decoder import body_events
 from tests.compare import assert_same, canon
 
 AS_OF = dt.datetime(2011, 8, 22)
@@ -27,21 +27,6 @@ def base(request, sf001, odd):
     return sf001 if request.param == "regular" else odd
 
 
-def body_events(body):
-    events = []
-    for line in filter(None, (part.strip() for part in (body or "x").split("\n"))):
-        try:
-            results = json.loads(line)["results"]
-        except (ValueError, KeyError, TypeError):
-            return None
-        for event in results:
-            if not all(isinstance(v, str) or isinstance(v, list) and all(isinstance(x, str) for x in v) for v in event.values()):
-                return None
-            events.append({k: v if isinstance(v, str) else json.dumps(v, ensure_ascii=False, separators=(",", ":"))
-                           for k, v in event.items()})
-    return events
-
-
 def test_service_response_ingest(spark, base, scratch):
     responses = tables.read_table(spark, base, "service_responses")
     want = Counter()
