@@ -69,3 +69,15 @@ def test_texts_stay_where_no_language_is_named(spark, scratch):
 
 def test_odd_tables(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 500
+
+
+def test_rows_that_share_an_id_keep_their_own_texts(spark, scratch):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefghij", k=300)) for _ in range(4)]
+    rows = [(5, texts[0]), (5, texts[1]), (3, texts[0]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (5, None), (7, "12")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = corpus_pipeline.keep_identified(spark, docs, scratch)
+    assert docs.count() == 6
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(5, texts[1]), (3, texts[0]), (None, texts[2]), (None, texts[3])], key=str)
