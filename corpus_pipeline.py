@@ -9,25 +9,38 @@ The stages run in order, and each works on what the one before it kept:
 5. ``packing``: every document gets its length bucket and batch.
 
 A stage takes ``(spark, docs, base)``.  All but the last return the columns of
-``docs``.  Where an id is given out by the decisions of a stage, rows without a
-doc_id are kept.
+``docs``.  Decisions hold for a row's own doc_id and text, so rows without a doc_id, or with that of
+another text, are judged like any other.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfeed.llm import decontamination, language_id, packing, secrets, simhash
 from eventfeed.llm.staging import staged
 from eventfeed.tables import read_table
 
+KEY = "__row_key"
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids``.  The ids are written
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that only rows with the same doc_id and text share."""
+    return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
+
+
+def _texts(docs: DataFrame, *others: Column) -> DataFrame:
+    """The texts as the operators take them, known by their keys."""
+    return _keyed(docs).select(F.col(KEY).alias("doc_id"), "text", *others)
+
+
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose key is a doc_id of ``found``.  The keys are written
     first, so that Spark knows their size and broadcasts them only if they are few."""
-    return docs.join(staged(ids.select("doc_id").distinct(), "dropped_documents"), "doc_id", "left_anti")
+    dropped = staged(found.select(F.col("doc_id").alias(KEY)).distinct(), "dropped_documents")
+    return _keyed(docs).join(dropped, KEY, "left_anti").select(docs.columns)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -37,29 +50,34 @@ def keep_identified(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
     for any language then takes all texts with letters.
     """
     profiles = language_id.learn_profiles(docs) or {"any": np.full(language_id.DIMENSIONS, language_id.DIMENSIONS**-0.5)}
-    found = language_id.identify(docs, profiles)
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED)).select(docs.columns)
+    found = language_id.identify(_texts(docs), profiles)
+    return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the smallest doc_id of every group of near duplicates (4-word shingles,
-    at most 4 differing bits), and one of several rows with the same doc_id."""
-    groups = staged(simhash.near_duplicates(docs, width=4, max_bits=4), "near_duplicates")
-    repeated = staged(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"),
-                      "repeated_documents")
-    kept = _without(docs, groups.where("doc_id <> component_id")).select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    at most 4 differing bits), and one of several equal rows."""
+    groups = staged(simhash.near_duplicates(_texts(docs), width=4, max_bits=4).groupBy("doc_id").agg(
+        F.first("component_id").alias("group"), F.count("*").alias("rows")), "near_duplicates")
+    ids = _keyed(docs).select(F.col("doc_id").alias("id"), F.col(KEY).alias("doc_id"))
+    kept = groups.join(ids, "doc_id").groupBy("group").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "doc_id", "rows")).alias("kept")).select("kept.*")
+    kept = staged(kept.select(F.col("doc_id").alias(KEY), "rows"), "kept_documents")
+    rows = _keyed(docs)
+    once = rows.join(kept.where("rows > 1").select(KEY), KEY, "left_semi").dropDuplicates([KEY])
+    return rows.join(kept.where("rows = 1").select(KEY), KEY, "left_semi").select(docs.columns).union(once.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that hold a benchmark item to at least 0.8 of its 5-word shingles."""
-    return _without(docs, decontamination.contained_items(docs, read_table(spark, base, "benchmark"))).select(docs.columns)
+    return _without(docs, decontamination.contained_items(_texts(docs), read_table(spark, base, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Mask the secrets in all texts; no document goes."""
-    return secrets.mask_secrets(docs, secrets.find_secrets(docs.select("doc_id", "text", F.col("source").alias("path"))))
+    known = _keyed(docs).withColumnsRenamed({"doc_id": "__own_id", KEY: "doc_id"})
+    masked = secrets.mask_secrets(known, secrets.find_secrets(_texts(docs, F.col("source").alias("path"))))
+    return masked.drop("doc_id").withColumnRenamed("__own_id", "doc_id").select(docs.columns)
 
 
 def make_batches(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -12,7 +12,7 @@ from eventfeed.operators import progress as P
 from eventfeed.operators.joins import join_small
 from eventfeed.plans.windowlog import AS_OF, distinct_windows
 from eventfeed.session import new_run_dir, use_utc
-from eventfeed.sources.sinks import append_new_keys, publish_version, read_current, stored
+from eventfeed.sources.sinks import append_new_keys, publish_version, read_current, replace_keys, stored
 
 PROGRESS_SCHEMA = "feed STRING, generation BIGINT, value STRING"
 
@@ -134,12 +134,10 @@ FROM feed_progress WHERE feed NOT IN (SELECT feed FROM feeds) GROUP BY feed
 
 def progress_commit_rows(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The progress writes an auto-committing ingest makes, one per feed and batch,
-    appended to a progress table by (feed, generation), so that a rerun adds nothing."""
+    in a progress table keyed by (feed, generation): a replayed batch rewrites its row."""
     use_utc(spark)
-    target = out_dir or new_run_dir(spark, "progress_commits")
-    append_new_keys(P.commit_rows(tables.window_log(spark, base), tables.feeds(spark, base)), target,
-                    ["feed", "generation"], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(target)
+    return replace_keys(P.commit_rows(tables.window_log(spark, base), tables.feeds(spark, base)),
+                        out_dir or new_run_dir(spark, "progress_commits"), ["feed", "generation"], PROGRESS_SCHEMA)
 
 
 PROGRESS_COMMIT_ROWS_SQL = """

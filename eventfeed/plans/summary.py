@@ -64,17 +64,18 @@ SELECT vendor, pickup_date, count(*) AS events, count(amount) AS priced, sum(amo
 """
 
 
-def line_fields(raw: Column) -> Column:
-    """The ``name=value`` pairs of a log line as a map; of a repeated name the first
-    value counts, and quotes around a value are no part of it."""
-    names, values = (F.regexp_extract_all(raw, F.lit(PAIR), F.lit(group)) for group in (1, 2))
-    pairs = F.transform(F.arrays_zip(names.alias("key"), values.alias("value")), lambda pair, i: F.struct(
-        pair["key"].alias("key"), F.regexp_replace(pair["value"], r'(?s)^"(.*)"$', "$1").alias("value"),
-        (F.array_position(names, pair["key"]) == i + 1).alias("first")))
-    return F.map_from_entries(F.transform(F.filter(pairs, lambda p: p["first"]), lambda p: F.struct(p["key"], p["value"])))
+def with_line_fields(df: DataFrame, column: str = "_raw") -> DataFrame:
+    """``df`` with ``fields``, the ``name=value`` pairs of a log line as a map; of a repeated name the
+    first value counts, and quotes around a value are no part of it."""
+    # The names are found once a line, in columns of their own, and not again for every pair.
+    found = df.withColumns({f"__{name}": F.regexp_extract_all(column, F.lit(PAIR), F.lit(group))
+                            for group, name in ((1, "names"), (2, "values"))}).withColumn("__first", F.array_distinct("__names"))
+    values = F.transform("__first", lambda name: F.regexp_replace(
+        F.element_at("__values", F.array_position("__names", name).cast("int")), r'(?s)^"(.*)"$', "$1"))
+    return found.withColumn("fields", F.map_from_arrays("__first", values)).drop("__names", "__values", "__first")
 
 
 def raw_field_extraction(spark: SparkSession, base: str) -> DataFrame:
     """Every archived event with the fields that its raw log line holds."""
     use_utc(spark)
-    return tables.indexed_events(spark, base).select("index", "_cd", "_serial", "_time", line_fields(F.col("_raw")).alias("fields"))
+    return with_line_fields(tables.indexed_events(spark, base).select("index", "_cd", "_serial", "_time", "_raw")).drop("_raw")

@@ -13,7 +13,7 @@ from eventfeed.operators.joins import range_join
 from eventfeed.operators.windows import FIRST_WINDOW_SECONDS, cap_seconds, query_windows
 from eventfeed.plans.windowlog import AS_OF, distinct_windows
 from eventfeed.session import new_run_dir, use_utc
-from eventfeed.sources.sinks import path_exists, publish_version, read_batches, remove_own, stored, write_batch
+from eventfeed.sources.sinks import batch_ids, current_version, path_exists, publish_version, read_batches, remove_own, stored, write_batch
 
 KEEP_DAYS = 7
 
@@ -38,16 +38,19 @@ def catch_up_plan(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFra
         *keys, "window_start", "window_end", "fetch_seconds", F.coalesce("events", F.lit(0)).alias("events"))
 
 
-def finish_windows(spark: SparkSession, base: str, windows: DataFrame, root: str) -> DataFrame:
+WINDOWS_SCHEMA = "feed STRING, window_start TIMESTAMP, window_end TIMESTAMP"
+
+
+def finish_windows(spark: SparkSession, base: str, windows: DataFrame, root: str, run: int = 0) -> DataFrame:
     """Write the archive's events of all ``windows`` (feed, index, bounds, done) not
     done yet to the downstream table at ``root``, and return all windows with their
-    event numbers, now done.  The events replace those of an attempt that failed, and
+    event numbers, now done.  The events replace those of an attempt of this ``run`` that failed, and
     windows count as done only once they are written."""
     events = tables.indexed_events(spark, base).select("index", "_cd", "_time", "vendor_name", "Trip_Pickup_DateTime")
     open_windows = windows.where("not done").drop("done")
-    write_batch(range_join(events, open_windows, ["index"], "_time", "window_start", "window_end", 3600), f"{root}/events", 0)
+    write_batch(range_join(events, open_windows, ["index"], "_time", "window_start", "window_end", 3600), f"{root}/events", run)
     keys = ["feed", "window_start", "window_end"]
-    written = read_batches(spark, f"{root}/events", "feed STRING, window_start TIMESTAMP, window_end TIMESTAMP")
+    written = read_batches(spark, f"{root}/events", WINDOWS_SCHEMA, only=run)
     counts = written.groupBy(*keys).agg(F.count("*").alias("events"))
     return windows.join(counts, keys, "left").select(
         *keys, (~F.col("done")).alias("processed"), F.coalesce("events", F.lit(0)).alias("events"), F.lit(True).alias("done"))
@@ -55,19 +58,32 @@ def finish_windows(spark: SparkSession, base: str, windows: DataFrame, root: str
 
 def downstream_completion(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Process the windows that downstream code has not finished, for feeds that leave
-    saving progress to it, and then save how far each feed is done without a hole."""
+    saving progress to it, and then save how far each feed is done without a hole.
+
+    A further run in the same folder processes only windows that no earlier one finished.  A run
+    that failed is repeated under its number, so its windows are written once.
+    """
     use_utc(spark)
-    root = out_dir or new_run_dir(spark, "downstream_completion")
+    root, keys = out_dir or new_run_dir(spark, "downstream_completion"), ["feed", "window_start", "window_end"]
+    run = max(batch_ids(spark, f"{root}/progress"), default=-1) + 1
+    finished_before = read_batches(spark, f"{root}/finished", WINDOWS_SCHEMA, only=list(range(run))).select(
+        *keys, F.lit(True).alias("finished"))
     feeds = tables.feeds(spark, base).where("not save_progress").select("feed", "index")
     log = tables.window_log(spark, base).join(feeds, "feed")
-    windows = stored(distinct_windows(log).drop("fetch_ms").join(feeds, "feed"), f"{root}/windows")
-    finished = stored(finish_windows(spark, base, windows, root), f"{root}/finished")
+    known = distinct_windows(log).drop("fetch_ms").join(feeds, "feed").join(finished_before.distinct(), keys, "left")
+    write_batch(known.withColumn("done", F.col("done") | F.coalesce("finished", F.lit(False))).drop("finished"), f"{root}/windows", run)
+    windows = read_batches(spark, f"{root}/windows", WINDOWS_SCHEMA + ", index STRING, done BOOLEAN", only=run).drop("batch_id")
+    all_done = finish_windows(spark, base, windows, root, run)
+    write_batch(all_done, f"{root}/outcome", run)
+    finished = read_batches(spark, f"{root}/outcome", WINDOWS_SCHEMA + ", processed BOOLEAN, events BIGINT, done BOOLEAN", only=run)
+    write_batch(finished.where("processed").select(keys), f"{root}/finished", run)
     before = P.frontier(windows).select("feed", F.col("frontier").alias("frontier_before"))
     after = P.frontier(finished)
-    saved = tables.feed_progress(spark, base)
+    own = read_batches(spark, f"{root}/progress", "feed STRING, generation BIGINT, value STRING", only=list(range(run))).drop("batch_id")
+    saved = tables.feed_progress(spark, base).unionByName(own)
     newest = saved.groupBy("feed").agg(F.max("generation").alias("newest"))
     ahead = P.advancing(after, P.last_good(saved)).join(newest, "feed", "left")
-    write_batch(P.as_progress_rows(ahead, F.coalesce("newest", F.lit(-1)) + 1), f"{root}/progress", 0)
+    write_batch(P.as_progress_rows(ahead, F.coalesce("newest", F.lit(-1)) + 1), f"{root}/progress", run)
     work = finished.groupBy("feed").agg(F.count_if("processed").alias("windows"), F.sum("events").alias("events"))
     return (log.select("feed").distinct().join(work, "feed", "left").join(before, "feed", "left").join(after, "feed", "left")
             .select("feed", F.coalesce("windows", F.lit(0)).alias("windows"), F.coalesce("events", F.lit(0)).alias("events"),
@@ -91,14 +107,21 @@ def age_limit(as_of: str, keep_days: int) -> Column:
 def archive_retention(spark: SparkSession, base: str, as_of: str = AS_OF, keep_days: int = KEEP_DAYS,
                       out_dir: str | None = None) -> DataFrame:
     """Publish a version of the archive without old events that no feed still has to
-    read, and report each index's cutoff and its deleted and kept rows."""
+    read, and report each index's cutoff and its deleted and kept rows.
+
+    A further run in the same folder starts from the version published last."""
     use_utc(spark)
-    cutoffs = retention_cutoffs(spark, base, as_of, keep_days)
-    events = tables.indexed_events(spark, base).join(cutoffs, "index", "left").withColumn(
-        "cutoff", F.when(F.coalesce("held", F.lit(False)), None).otherwise(F.coalesce("cutoff", age_limit(as_of, keep_days))))
-    old = F.coalesce(F.col("_time") < F.col("cutoff"), F.lit(False))
-    publish_version(events.where(~old).drop("cutoff", "held"), out_dir or new_run_dir(spark, "archive_retention"))
-    return events.groupBy("index", "cutoff").agg(F.count_if(old).alias("deleted"), F.count_if(~old).alias("kept"))
+    root, given = out_dir or new_run_dir(spark, "archive_retention"), tables.indexed_events(spark, base)
+    stored_copy = current_version(spark, root)
+    events = given if stored_copy is None else spark.read.schema(given.schema).parquet(stored_copy)
+    cutoffs = given.select("index").distinct().join(retention_cutoffs(spark, base, as_of, keep_days), "index", "left").select(
+        "index", F.when(~F.coalesce("held", F.lit(False)), F.coalesce("cutoff", age_limit(as_of, keep_days))).alias("cutoff"))
+    judged = events.join(cutoffs, "index", "left").withColumn("old", F.coalesce(F.col("_time") < F.col("cutoff"), F.lit(False)))
+    counts = judged.groupBy("index").agg(F.count_if("old").alias("deleted"), F.count_if(~F.col("old")).alias("kept"))
+    report = stored(cutoffs.join(counts, "index", "left").fillna(0, ["deleted", "kept"]), new_run_dir(spark, "retention_report"))
+    if stored_copy is None or not report.where("deleted > 0").isEmpty():
+        publish_version(judged.where("not old").select(given.columns), root)
+    return report
 
 
 ARCHIVE_RETENTION_SQL = """

@@ -108,12 +108,25 @@ def publish_version(df: DataFrame, root: str) -> str:
     return target
 
 
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest published version, if any."""
+    versions = _versions(spark, root)
+    return f"{root.rstrip('/')}/version={versions[-1]}" if versions else None
+
+
 def read_current(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest published version of a versioned table (empty if none)."""
-    versions = _versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/version={versions[-1]}")
+    path = current_version(spark, root)
+    return spark.createDataFrame([], schema) if path is None else spark.read.schema(schema).parquet(path)
+
+
+def replace_keys(df: DataFrame, root: str, keys: list[str], schema: str) -> DataFrame:
+    """Publish a version of the table at ``root`` in which the rows of ``df`` stand in place
+    of all stored ones with their keys, and return it."""
+    spark = df.sparkSession
+    kept = read_current(spark, root, schema).join(df.select(*keys).distinct(), keys, "left_anti")
+    publish_version(kept.unionByName(df), root)
+    return read_current(spark, root, schema)
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventfeed.operators import progress as OP
 from eventfeed.plans import progress as P
+from eventfeed.sources.sinks import replace_keys
 from tests.compare import assert_same, sql_rows
 
 CASES = [
@@ -112,3 +113,10 @@ def test_frontier_commit_only_moves_forward(spark, sf001):
     joined = commits.join(current.select("feed", "progress"), "feed", "left").withColumn(
         "t", F.to_timestamp("value", "yyyy-MM-dd'T'HH:mm:ss"))
     assert joined.where(F.col("progress").isNotNull() & (F.col("t") <= F.col("progress"))).count() == 0
+
+
+def test_a_replayed_batch_rewrites_its_progress(spark, scratch):
+    schema = "feed string, generation long, value string"
+    replace_keys(spark.createDataFrame([("a", 1, "x"), ("a", 2, "y")], schema), scratch, ["feed", "generation"], schema)
+    got = replace_keys(spark.createDataFrame([("a", 2, "z"), ("b", 1, "x")], schema), scratch, ["feed", "generation"], schema)
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 1, "x"), ("a", 2, "z"), ("b", 1, "x")]

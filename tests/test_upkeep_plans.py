@@ -93,12 +93,35 @@ def test_downstream_completion(spark, base, scratch):
     for r in rows:
         assert [r["windows"], r["events"]] == want[r["feed"]]
         assert r["frontier_before"] is None or r["frontier_before"] <= r["frontier_after"]
+    written = read_batches(spark, f"{scratch}/events", upkeep.WINDOWS_SCHEMA).count()
+    again = upkeep.downstream_completion(spark, base, out_dir=scratch).collect()
+    assert all((r["windows"], r["events"]) == (0, 0) and r["frontier_before"] == r["frontier_after"] for r in again)
+    assert {(r["feed"], r["frontier_after"]) for r in again} == {(r["feed"], r["frontier_after"]) for r in rows}
+    assert read_batches(spark, f"{scratch}/events", upkeep.WINDOWS_SCHEMA).count() == written
+    assert read_batches(spark, f"{scratch}/progress", "feed string", only=[1]).count() == 0
+
+
+def test_a_failed_completion_is_repeated_once(spark, sf001, scratch, monkeypatch):
+    want = sorted(map(tuple, upkeep.downstream_completion(spark, sf001, out_dir=f"{scratch}/whole").collect()))
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as broken:  # after the events are written, before the windows count as done
+        broken.setattr(upkeep.P, "frontier", fail)
+        with pytest.raises(RuntimeError):
+            upkeep.downstream_completion(spark, sf001, out_dir=f"{scratch}/half")
+    assert sorted(map(tuple, upkeep.downstream_completion(spark, sf001, out_dir=f"{scratch}/half").collect())) == want
+    assert batch_ids(spark, f"{scratch}/half/events") == [0]
 
 
 def test_archive_retention(spark, base, scratch):
     got = upkeep.archive_retention(spark, base, out_dir=scratch)
     assert_same(got, base, "WITH " + LAST_GOOD_SQL + upkeep.ARCHIVE_RETENTION_SQL)
     assert spark.read.parquet(f"{scratch}/version=0").count() == got.agg(F.sum("kept")).first()[0]
+    again = upkeep.archive_retention(spark, base, out_dir=scratch)
+    assert {(r["index"], r["cutoff"], r["kept"]) for r in again.collect()} == {(r["index"], r["cutoff"], r["kept"]) for r in got.collect()}
+    assert again.where("deleted > 0").count() == 0
 
 
 def test_batch_output_compaction(spark, base, scratch):
@@ -138,7 +161,8 @@ def pairs(raw):
 
 def test_raw_field_extraction(spark, base):
     lines = ['x a=1 b="c d=2" a=3 e= f', 'a="b"c=1 d=2', 'a="open b=1', "é=1 b==2", "", '=1 a="" b="\n"']
-    made_up = spark.createDataFrame(list(enumerate(lines)), "i int, _raw string").select("i", summary.line_fields(F.col("_raw")).alias("f"))
+    made_up = spark.createDataFrame(list(enumerate(lines)), "i int, _raw string")
+    made_up = summary.with_line_fields(made_up).select("i", F.col("fields").alias("f"))
     assert {r["i"]: r["f"] for r in made_up.collect()} == {i: pairs(line) for i, line in enumerate(lines)}
     events = tables.indexed_events(spark, base)
     want = Counter((r["_cd"], canon(pairs(r["_raw"]))) for r in events.select("_cd", "_raw").collect())
