@@ -23,9 +23,7 @@ from eventfeed.tables import read_table
 
 UNDETERMINED = "und"
 DIMENSIONS = 1024
-#: Fractions, superscripts and the like, which belong to words for ``re`` but are no letters.
-_NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
 #: Cells of a count matrix of texts by n-grams that are held at a time.
 _CELLS = 4 << 20
 #: Distinct n-grams whose vectors are held at a time.
@@ -38,6 +36,15 @@ def letter_vector(code: int) -> np.ndarray:
     return np.random.default_rng([7, code]).integers(0, 2, DIMENSIONS, np.int8) * 2 - 1
 
 
+def letter_runs(text: str | None) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    words = _WORD.findall((text or "").lower())
+    if all(map(str.isalpha, words)):
+        return words
+    # Fractions, superscripts and the like belong to words for ``re``, but are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 def _distinct(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct values of ``codes`` (all under ``size``) and each code's place among them."""
     if size > 1 << 24:
@@ -51,7 +58,7 @@ class Trigrams:
     """The letter trigrams of some texts, word boundaries included."""
 
     def __init__(self, texts: list[str | None]):
-        spaced = [f" {' '.join(words)} " if (words := _WORD.findall((t or "").lower())) else "" for t in texts]
+        spaced = [f" {' '.join(words)} " if (words := letter_runs(t)) else "" for t in texts]
         letters = np.frombuffer("".join(spaced).encode("utf-32-le", "surrogatepass"), np.uint32)
         #: Number of trigrams of each text; zero means that it has no letter.
         self.counts = np.array([max(len(t) - 2, 0) for t in spaced])
