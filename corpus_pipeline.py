@@ -62,10 +62,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
     ids = _keyed(docs).select(F.col("doc_id").alias("id"), F.col(KEY).alias("doc_id"))
     kept = groups.join(ids, "doc_id").groupBy("group").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "doc_id", "rows")).alias("kept")).select("kept.*")
-    kept = staged(kept.select(F.col("doc_id").alias(KEY), "rows"), "kept_documents")
-    rows = _keyed(docs)
-    once = rows.join(kept.where("rows > 1").select(KEY), KEY, "left_semi").dropDuplicates([KEY])
-    return rows.join(kept.where("rows = 1").select(KEY), KEY, "left_semi").select(docs.columns).union(once.select(docs.columns))
+    kept = staged(kept.select("doc_id", "rows"), "kept_documents")
+    rest = _without(docs, groups.join(kept, "doc_id", "left_anti"))
+    repeated = staged(kept.where("rows > 1").select(F.col("doc_id").alias(KEY)), "repeated_documents")
+    once = _keyed(rest).join(repeated, KEY, "left_semi").dropDuplicates([KEY])
+    return _keyed(rest).join(repeated, KEY, "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
