@@ -119,18 +119,33 @@ def xml_events(doc: Column) -> Column:
     return F.transform(_results(doc), lambda r: _fields_to_map(_fields(r)))
 
 
+def _names(fields: Column) -> Column:
+    return F.array_compact(F.array_distinct(F.transform(fields, lambda f: f["_name"])))
+
+
+def _values_of(fields: Column, name: Column) -> Column:
+    return F.flatten(F.transform(F.filter(fields, lambda f: f["_name"] == name), lambda f: f["v"]))
+
+
 def _fields_to_map(fields: Column) -> Column:
     """``<field name><v>..</v></field>`` entries as a map; a repeated field name
     merges its values, several values become JSON text."""
-    names = F.array_compact(F.array_distinct(F.transform(fields, lambda f: f["_name"])))
-
-    def values_of(name: Column) -> Column:
-        return F.flatten(F.transform(F.filter(fields, lambda f: f["_name"] == name), lambda f: f["v"]))
-
     def render(vs: Column) -> Column:
         return F.when(F.size(vs) == 1, vs[0]).otherwise(F.to_json(vs))
 
-    return F.map_from_arrays(names, F.transform(names, lambda n: render(values_of(n))))
+    return F.map_from_arrays(_names(fields), F.transform(_names(fields), lambda n: render(_values_of(fields, n))))
+
+
+def json_lists(results: Column) -> Column:
+    """For each event, the names of the fields that hold an array."""
+    return F.transform(results, lambda event: F.map_keys(F.map_filter(
+        event, lambda _, value: F.schema_of_variant(value).startswith("ARRAY"))))
+
+
+def xml_lists(doc: Column) -> Column:
+    """For each event, the names of the fields that hold several values."""
+    return F.transform(_results(doc), lambda r: F.filter(
+        _names(_fields(r)), lambda n: F.size(_values_of(_fields(r), n)) > 1))
 
 
 def decode_json(df: DataFrame, column: str = "payload") -> DataFrame:
@@ -143,12 +158,14 @@ def decode_xml(df: DataFrame, column: str = "payload") -> DataFrame:
     return decode_by_mode(df.withColumn("__mode", F.lit("xml")), column, "__mode").drop("__mode")
 
 
-def decode_by_mode(df: DataFrame, column: str = "payload", mode_column: str = "output_mode") -> DataFrame:
+def decode_by_mode(df: DataFrame, column: str = "payload", mode_column: str = "output_mode",
+                   lists: bool = False) -> DataFrame:
     """Decode each body by its output mode (``json`` or ``xml``).
 
     ``decoded`` is null for a null body, else whether the body decoded;
     ``events`` is null unless it did.  Each body is parsed once, by the
-    parser of its own mode.
+    parser of its own mode.  With ``lists``, a column of that name tells for each event which
+    fields are multi-valued, as their JSON text alone could also be a single value.
     """
     mode = F.lower(F.col(mode_column))
     staged = (df.withColumn("__body", trimmed(F.col(column)))
@@ -163,7 +180,8 @@ def decode_by_mode(df: DataFrame, column: str = "payload", mode_column: str = "o
     # The pair comes out of a generator: later filters on ``decoded`` or
     # ``events`` cannot be pushed below it, so each body is parsed exactly
     # once, after any repartitioning of the input.
-    pair = F.struct(valid.alias(VALID), events.alias("__events"))
+    pair = F.struct(valid.alias(VALID), events.alias("__events"), *(
+        [F.when(mode == "json", json_lists(jdoc)).when(mode == "xml", xml_lists(xdoc)).alias("lists")] if lists else []))
     out = staged.select(*df.columns, F.inline_outer(F.array(pair)))
     return out.withColumn(EVENTS, F.when(F.col(VALID), F.col("__events"))).drop("__events")
 

@@ -13,6 +13,7 @@ from eventfeed.session import new_run_dir, use_utc
 from eventfeed.sources.responses import read_responses
 from eventfeed.sources.sinks import path_exists, read_batches, stored, write_batch
 from eventfeed.streaming.arrival import file_stream
+from eventfeed.streaming.outages import outages, watch_batch
 from eventfeed.streaming.windowstate import ANSWER, AT, STATE_SCHEMA, advanced, first_state, response_windows
 
 RESPONSE_SCHEMA = ("response_id BIGINT, feed STRING, window_start TIMESTAMP, window_end TIMESTAMP, received_at TIMESTAMP, body STRING, "
@@ -109,6 +110,31 @@ def service_polling_source(spark: SparkSession, base: str, out_dir: str | None =
     return read_batches(spark, f"{root}/answers", ANSWER_SCHEMA).drop("batch_id")
 
 
+def start_outage_watch(spark: SparkSession, responses: str, root: str, every: str | None = "60 seconds",
+                       files_per_batch: int = 1000) -> StreamingQuery:
+    """Watch the responses that land at ``responses`` until the query is stopped; without ``every``, until all are read.
+
+    An alert is raised in the batch in which a feed's responses begin to fail, and closed in that of its
+    next usable one.  Other jobs can read the ``alerts`` folder as a stream.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(decoded_responses(batch), f"{root}/responses", batch_id)
+        watch_batch(read_batches(spark, f"{root}/responses", RESPONSE_SCHEMA, only=batch_id), root, batch_id)
+
+    writer = file_stream(spark, responses, files_per_batch).writeStream.foreachBatch(sink).option(
+        "checkpointLocation", f"{root}/checkpoint")
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def feed_outage_alerts(spark: SparkSession, base: str, out_dir: str | None = None, files_per_batch: int = 1000) -> DataFrame:
+    """Each feed's outages: when its responses began to fail, when they recovered, and what was lost."""
+    use_utc(spark)
+    root = out_dir or new_run_dir(spark, "feed_outage_alerts")
+    start_outage_watch(spark, tables.table_path(base, "service_responses"), root, None, files_per_batch).awaitTermination()
+    return outages(spark, root)
+
+
 def service_range_source(spark: SparkSession, base: str, earliest: str = "2011-08-10 11:59:00",
                          latest: str = "2011-08-11 20:00:00", out_dir: str | None = None) -> DataFrame:
     """The events that the service holds for a stretch of time, with all their fields.
