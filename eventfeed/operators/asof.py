@@ -7,7 +7,10 @@ an hour first finds the stretches in which one window comes first; each event th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -15,25 +18,41 @@ from pyspark.sql import functions as F
 
 BUCKET_MICROS = 3_600_000_000
 _STRETCHES = "feed STRING, bucket BIGINT, at BIGINT, rank BIGINT, start BIGINT, end BIGINT"
+_BATCH_ROWS = 10_000
 
 
-def _stretches(key: tuple, windows: pd.DataFrame) -> pd.DataFrame:
-    """Where the first window by (rank, start, end) changes within one bucket; ``rank`` is None where there is none."""
-    feed, bucket = key
+def _stretches(feed: str, bucket: int, windows: list[tuple]) -> list[tuple]:
+    """Where the first window by (rank, start, end) changes within one bucket, for its ``windows``
+    (start, end, rank) by start; the window is None where there is none."""
     low = bucket * BUCKET_MICROS
-    found = sorted(zip(windows["start"], windows["end"], windows["rank"]))
-    times = sorted({max(low, t) for start, end, _ in found for t in (start, end) if t < low + BUCKET_MICROS})
+    times = sorted({max(low, t) for start, end, _ in windows for t in (start, end) if t < low + BUCKET_MICROS})
     rows, open_windows, at = [], [], 0
     for time in times:
-        while at < len(found) and found[at][0] <= time:
-            start, end, rank = found[at]
+        while at < len(windows) and windows[at][0] <= time:
+            start, end, rank = windows[at]
             heappush(open_windows, (rank, start, end))
             at += 1
         while open_windows and open_windows[0][2] <= time:
             heappop(open_windows)
         rows.append((feed, bucket, time, *(open_windows[0] if open_windows else (None, None, None))))
-    out = pd.DataFrame(rows, columns=["feed", "bucket", "at", "rank", "start", "end"])
-    return out.astype({c: "Int64" for c in ("rank", "start", "end")})
+    return rows
+
+
+def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The stretches of every bucket in a partition (feed, bucket, start, end, rank) sorted by its
+    columns.  One call serves all buckets, as most hold few windows."""
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=["feed", "bucket", "at", "rank", "start", "end"])
+        return out.astype({c: "Int64" for c in ("rank", "start", "end")})
+
+    windows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+    rows: list[tuple] = []
+    for (feed, bucket), found in groupby(windows, key=itemgetter(0, 1)):
+        rows += _stretches(feed, bucket, [w[2:] for w in found])
+        if len(rows) >= _BATCH_ROWS:
+            yield frame(rows)
+            rows = []
+    yield frame(rows)
 
 
 def first_window(events: DataFrame, windows: DataFrame, rank: str) -> DataFrame:
@@ -42,8 +61,8 @@ def first_window(events: DataFrame, windows: DataFrame, rank: str) -> DataFrame:
     start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
     buckets = F.sequence(F.floor(start / BUCKET_MICROS), F.floor((end - 1) / BUCKET_MICROS))
     stretches = windows.where("window_end > window_start").select(
-        "feed", F.col(rank).alias("rank"), start.alias("start"), end.alias("end"), F.explode(buckets).alias("bucket")).distinct().groupBy(
-        "feed", "bucket").applyInPandas(_stretches, _STRETCHES)
+        "feed", F.explode(buckets).alias("bucket"), start.alias("start"), end.alias("end"), F.col(rank).alias("rank")).distinct().repartition(
+        "feed", "bucket").sortWithinPartitions("feed", "bucket", "start", "end", "rank").mapInPandas(_sweep, _STRETCHES)
     found = F.struct("rank", "start", "end")
     time = F.unix_micros("_time")
     placed = events.select(F.struct("*").alias("event"), "feed", F.floor(time / BUCKET_MICROS).alias("bucket"), time.alias("at"))

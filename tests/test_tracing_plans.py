@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from eventfeed import tables
+from eventfeed.operators import asof
 from eventfeed.operators.asof import first_window
 from eventfeed.operators.joins import range_join
 from eventfeed.plans import payloads, tracing
@@ -42,6 +44,18 @@ def test_windows_of_any_width(spark):
     assert len(got) == 1500 and {r.n: tuple(r)[3:] for r in got if r.batch_id is not None} == want
 
 
+def test_one_call_sweeps_the_windows_of_many_hours():
+    # An hour's windows may go on in the next batch of rows.
+    hour = asof.BUCKET_MICROS
+    rows = [("f", b, b * hour + s, b * hour + s + 20, r) for b in range(3000) for s, r in ((0, 2), (10, 1))]
+    windows = pd.DataFrame(rows, columns=["feed", "bucket", "start", "end", "rank"])
+    got = pd.concat(asof._sweep(iter([windows[:3], windows[3:]])))
+    assert len(got) == 4 * 3000
+    for _, found in got.groupby("bucket"):
+        assert (found["at"] % hour).tolist() == [0, 10, 20, 30]
+        assert found["rank"].fillna(-1).tolist() == [2, 1, 1, -1]
+
+
 def test_sliding_hour_counts(spark, base, scratch):
     got = tracing.sliding_hour_counts(spark, base, out_dir=scratch)
     assert_same(got, base, tracing.SLIDING_HOUR_COUNTS_SQL)
