@@ -11,7 +11,7 @@ from eventfeed.functions.times import format_bound, parse_event_time, ts_lit
 from eventfeed.operators.decode import json_events, json_results_valid, parse_json_sets, trimmed
 from eventfeed.session import new_run_dir, use_utc
 from eventfeed.sources.responses import read_responses
-from eventfeed.sources.sinks import path_exists, read_batches, stored, write_batch
+from eventfeed.sources.sinks import path_exists, read_batches, stored, write_batch, write_records
 from eventfeed.streaming.arrival import file_stream
 from eventfeed.streaming.outages import outages, watch_batch
 from eventfeed.streaming.windowstate import ANSWER, AT, STATE_SCHEMA, advanced, first_state, response_windows
@@ -65,7 +65,7 @@ def start_service_ingest(spark: SparkSession, responses: str, feeds: DataFrame,
     the folder as a stream.
     """
     if not path_exists(spark, f"{root}/checkpoint/offsets"):
-        write_batch(first_state(feeds).coalesce(1), f"{root}/state", -1)
+        write_records(first_state(feeds), f"{root}/state", -1)
     saving = feeds.where("save_progress").select("feed")
 
     def sink(batch: DataFrame, batch_id: int) -> None:

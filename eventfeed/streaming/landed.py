@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventfeed.functions.times import epoch_seconds_text_to_ts, format_bound, ts_lit
 from eventfeed.operators.joins import join_small
-from eventfeed.sources.sinks import batch_ids, batch_path, path_exists, read_batches, touch, write_batch
+from eventfeed.sources.sinks import batch_ids, batch_path, path_exists, read_batches, touch, write_batch, write_records
 from eventfeed.streaming.arrival import file_stream
 from eventfeed.streaming.ingest import COUNTS_SCHEMA, IngestLayout, InjectedFailure
 
@@ -58,8 +58,8 @@ def start_landed_ingest(spark: SparkSession, archive: str, feeds: DataFrame, lay
         if batch_ids(spark, layout.output):
             # Batch ids start at 0 with a new checkpoint and would overwrite earlier batches.
             raise ValueError(f"output {layout.output} holds batches but checkpoint {layout.checkpoint} is new")
-        write_batch(feeds.select("feed", "index", "resume_at", F.col("resume_at").alias("position"), "save_progress", "generation",
-                                 F.lit(False).alias("moved")).coalesce(1), layout.state, -1)
+        write_records(feeds.select("feed", "index", "resume_at", F.col("resume_at").alias("position"), "save_progress", "generation",
+                                   F.lit(False).alias("moved")), layout.state, -1)
 
     def sink(events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
@@ -76,7 +76,7 @@ def start_landed_ingest(spark: SparkSession, archive: str, feeds: DataFrame, lay
         end = F.least(F.lit(reached).cast("timestamp"), ts_lit(as_of)) if as_of else F.lit(reached).cast("timestamp")
         now = before.withColumn("moved", F.coalesce(end > F.col("position"), F.lit(False))).withColumn(
             "position", F.greatest("position", end))
-        write_batch(now.coalesce(1), layout.state, batch_id)
+        write_records(now, layout.state, batch_id)
         saved = read_batches(spark, layout.state, POSITION_SCHEMA, only=batch_id).where("save_progress and moved")
         write_batch(saved.select("feed", (F.col("generation") + batch_id + 1).alias("generation"), format_bound("position").alias("value")),
                     layout.progress, batch_id)

@@ -8,7 +8,9 @@ import datetime as dt
 import itertools
 import json
 
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -97,6 +99,23 @@ def test_late_rows_arrive_once_across_restarts(spark, sf001, scratch):
         assert want and arrived.count() == want and after.count() == before + want
 
 
+def feeds_by_task(spark, tasks=8):
+    """Made-up feeds, each the output of a task whose number is its ``generation``."""
+    def rows(batches):
+        for batch in batches:
+            yield pd.DataFrame({"feed": batch["id"].map("f{}".format), "index": "none", "search": "", "resume_at": pd.Timestamp("2011-08-21", tz="UTC"),
+                                "cap": 3600, "save_progress": True, "generation": TaskContext.get().partitionId()})
+    return spark.range(0, tasks, 1, tasks).mapInPandas(
+        rows, "feed string, index string, search string, resume_at timestamp, cap long, save_progress boolean, generation long")
+
+
+def test_no_task_computes_all_positions(spark, sf001, scratch):
+    run_landed_ingest(spark, f"{sf001}/indexed_events.parquet", feeds_by_task(spark), IngestLayout(scratch))
+    start = spark.read.parquet(f"{scratch}/state/batch_id=-1")
+    assert sorted(r.generation for r in start.collect()) == list(range(8))
+    assert len(start.inputFiles()) == 1
+
+
 def test_ingest_follows_files_until_stopped(spark, sf001, scratch):
     base = landed_base(spark, sf001, f"{scratch}/base", 2)
     layout = IngestLayout(f"{scratch}/run")
