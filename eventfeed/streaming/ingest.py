@@ -32,7 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 from eventfeed.functions.times import format_bound, seconds_between, ts_lit
 from eventfeed.operators.windows import FIRST_WINDOW_SECONDS, query_windows
 from eventfeed.sources.fetchers import Fetch
-from eventfeed.sources.sinks import batch_ids, path_exists, read_batches, touch, write_batch
+from eventfeed.sources.sinks import batch_ids, path_exists, read_batches, touch, write_batch, write_records
+from eventfeed.tables import spread
 
 BOUNDS_SCHEMA = ("feed STRING, _cd STRING, _time TIMESTAMP, vendorName STRING, TipPickupDateTime STRING, "
                  "window_start TIMESTAMP, window_end TIMESTAMP")
@@ -98,7 +99,7 @@ class IngestSink:
         spark, layout = tick.sparkSession, self.layout
         before = max(i for i in batch_ids(spark, layout.state) if i < batch_id)
         state = read_state(spark, layout, before)
-        planned = query_windows(state, self.stop(), self.span_seconds).join(
+        planned = query_windows(spread(state), self.stop(), self.span_seconds).join(
             state.select("feed", "index", "search"), "feed").persist()
         try:
             if planned.isEmpty():
@@ -125,9 +126,9 @@ class IngestSink:
         keys = ["feed", "window_start", "window_end"]
         counts = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("event_count"))
         # All windows of a batch are fetched by one job, so they share its time.
-        write_batch(planned.join(counts, keys, "left").select(
+        write_records(planned.join(counts, keys, "left").select(
             *keys, F.coalesce("event_count", F.lit(0)).alias("event_count"), F.lit(took_ms).cast("long").alias("fetch_ms"),
-            "next_width").coalesce(1), layout.windows, batch_id)
+            "next_width"), layout.windows, batch_id)
         marker = f"{layout.root}/.failed-once"
         if batch_id == self.fail_after_write_of and not path_exists(spark, marker):
             touch(spark, marker)
@@ -139,10 +140,10 @@ class IngestSink:
             "position": F.coalesce("end", "position"), "width": F.coalesce("next", "width"),
             "fetch_ms": F.col("fetch_ms") + F.when(F.col("end").isNotNull(), took_ms).otherwise(0),
             "fetched_seconds": F.col("fetched_seconds") + F.coalesce("seconds", F.lit(0))})
-        write_batch(now.where(F.col("save_progress") & F.col("end").isNotNull()).select(
-            "feed", (F.col("generation") + batch_id + 1).alias("generation"), format_bound("position").alias("value"))
-            .coalesce(1), layout.progress, batch_id)
-        write_batch(now.drop("end", "next", "seconds").coalesce(1), layout.state, batch_id)
+        write_records(now.where(F.col("save_progress") & F.col("end").isNotNull()).select(
+            "feed", (F.col("generation") + batch_id + 1).alias("generation"), format_bound("position").alias("value")),
+            layout.progress, batch_id)
+        write_records(now.drop("end", "next", "seconds"), layout.state, batch_id)
         if read_state(spark, layout, batch_id).where(F.col("position") < self.stop()).isEmpty():
             self.caught_up.set()
 
@@ -166,7 +167,7 @@ def start_ingest(spark: SparkSession, feeds: DataFrame, layout: IngestLayout, fe
         if batch_ids(spark, layout.output):
             # Batch ids start at 0 with a new checkpoint and would overwrite earlier batches.
             raise ValueError(f"output {layout.output} holds batches but checkpoint {layout.checkpoint} is new")
-        write_batch(start_state(feeds).coalesce(1), layout.state, -1)
+        write_records(start_state(feeds), layout.state, -1)
 
     def stop() -> Column:
         return ts_lit(as_of) if as_of else F.current_timestamp() - F.expr(f"INTERVAL {settle_seconds} SECONDS")

@@ -116,6 +116,13 @@ def test_no_task_computes_all_positions(spark, sf001, scratch):
     assert len(start.inputFiles()) == 1
 
 
+def test_no_task_computes_all_start_states(spark, sf001, scratch):
+    run_ingest(spark, feeds_by_task(spark), IngestLayout(scratch), archive_fetch(spark, f"{sf001}/indexed_events.parquet"), "2011-08-22 00:00:00")
+    start = spark.read.parquet(f"{scratch}/state/batch_id=-1")
+    assert sorted(r.generation for r in start.collect()) == list(range(8))
+    assert all(len(spark.read.parquet(f"{scratch}/{part}").inputFiles()) == 1 for part in ("state/batch_id=-1", "state/batch_id=0", "windows", "progress"))
+
+
 def test_ingest_follows_files_until_stopped(spark, sf001, scratch):
     base = landed_base(spark, sf001, f"{scratch}/base", 2)
     layout = IngestLayout(f"{scratch}/run")
