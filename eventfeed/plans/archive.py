@@ -26,6 +26,7 @@ from eventfeed.operators.fields import drop_fields, keep_fields, search, to_tabl
 from eventfeed.operators.listing import event_lines, write_listing
 from eventfeed.operators.ordering import event_order, head, number_events, order_per_window, sort_events
 from eventfeed.session import new_run_dir, use_utc
+from eventfeed.sources.sinks import list_children
 
 # Start of the archive's time line; fixed windows are counted from here.
 ORIGIN = "2011-08-08 00:00:00"
@@ -331,13 +332,14 @@ def write_partitioned_archive(rows: DataFrame, path: str) -> None:
     """Write rows partitioned by index and event date, replacing only the
     partitions present in ``rows``.
 
-    Rows are rebalanced on (index, event_date) first: a task touches few partition
-    folders, a day of many events is split over several tasks, and the number of
-    tasks follows the size of the data.
+    Rows are rebalanced on index and week first: a task writes the days of an index
+    together, so it creates and moves few folders; an index of many events is split over
+    several tasks, and the number of tasks follows the size of the data.  A folder that
+    holds nothing yet has no partition to replace and takes the rows as they are.
     """
-    (rows.hint("rebalance", *ARCHIVE_PARTITION_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*ARCHIVE_PARTITION_COLUMNS).parquet(path))
+    grouped = rows.withColumn("week", F.date_trunc("week", "event_date")).hint("rebalance", "index", "week").drop("week")
+    (grouped.write.mode("overwrite" if list_children(rows.sparkSession, path) else "append")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*ARCHIVE_PARTITION_COLUMNS).parquet(path))
 
 
 def read_partitioned_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -30,6 +30,17 @@ def test_partition_rewrite_touches_only_its_partitions(spark, sf001, scratch):
     assert bag(A.read_partitioned_archive(spark, scratch)) == before
 
 
+def test_one_task_writes_the_days_of_an_index_and_week(spark, sf001, scratch):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        A.write_partitioned_archive(A.archive_rows(spark, sf001), scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    written = A.read_partitioned_archive(spark, scratch).select(
+        "index", F.date_trunc("week", "event_date").alias("week"), F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1).alias("task")).distinct()
+    assert written.count() == written.select("index", "week").distinct().count() > 1
+
+
 def test_merge_order_does_not_matter(spark, sf001, scratch):
     source = PL.decoded_event_source(spark, sf001)
     first, second = source.where(F.col("payload_id") % 2 == 0), source.where(F.col("payload_id") % 2 == 1)
