@@ -135,8 +135,14 @@ def run_searches(events: DataFrame, searches: DataFrame, key: str = "index") ->
     most = ready.agg(F.max(F.size("steps"))).first()[0] or 1
     for i in range(1, most + 1):
         step = F.try_element_at("steps", F.lit(i))
-        met = number_events(met.where(_matches(step)), ["feed"])
-        if i < most or not ready.where(step["head"].isNotNull()).isEmpty():
-            met = met.where(F.coalesce(F.col("event_no") < step["head"], F.lit(True)))
+        limited = i < most or not ready.where(step["head"].isNotNull()).isEmpty()
+        met = met.where(_matches(step)).withColumn("head", step["head"])
+        if i == most:
+            # Numbering shuffles its rows: no field that the search drops, nor the search itself, goes along.
+            fields = F.map_filter("values", lambda k, _: F.array_contains("kept", k))
+            met = met.select("feed", *order, "head", fields.alias("fields"))
+        met = number_events(met, ["feed"])
+        if limited:
+            met = met.where(F.coalesce(F.col("event_no") < F.col("head"), F.lit(True)))
         met = met if i == most else met.drop("event_no")
-    return met.select("feed", "event_no", F.map_filter("values", lambda k, _: F.array_contains("kept", k)).alias("fields"))
+    return met.select("feed", "event_no", "fields")

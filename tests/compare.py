@@ -82,3 +82,14 @@ def assert_rows_equal(s_cols, s_rows, o_cols, o_rows, check_columns: bool = True
         raise AssertionError(
             f"{len(s_rows)} vs {len(o_rows)} rows; only in Spark: {only_l}; only in SQL: {only_r}")
     return len(s_rows)
+
+
+def shuffled_columns(df) -> list[list[str]]:
+    """The columns that each shuffle of ``df``'s plan carries."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            found.append([node.output().apply(i).name() for i in range(node.output().size())])
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found

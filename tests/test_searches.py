@@ -9,7 +9,7 @@ from eventfeed import tables
 from eventfeed.operators.searchtext import Refused, commands, compile_search, compiled, run_searches
 from eventfeed.plans.searches import configured_search_export
 from eventfeed.sources.sinks import stored
-from tests.compare import sql_rows
+from tests.compare import shuffled_columns, sql_rows
 
 COLUMNS = ["_cd", "index", "_time", "_serial", "host", "note"]
 
@@ -74,3 +74,15 @@ def test_the_scan_reads_only_the_searched_indexes(spark, sf001, scratch):
                                events.columns), f"{scratch}/searches")
     plan = run_searches(events, searches)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(index,main)" in plan and "_raw" not in plan
+
+
+def test_numbering_shuffles_only_what_the_searches_leave(spark, scratch):
+    columns = "_cd string, index string, _time timestamp, _serial string, host string"
+    at = dt.datetime(2011, 8, 8, tzinfo=dt.timezone.utc)
+    events = spark.createDataFrame([("1:2", "a", at, "0", None), ("1:1", "a", at, "1", "h"), ("1:1", "b", at, "2", "h")], columns)
+    texts = [("host", "search index=a | fields host | fields - _*"), ("two", "search host=h | fields index | fields - _* | head 1")]
+    searches = stored(compiled(spark.createDataFrame(texts, "feed string, search string"), events.columns), f"{scratch}/searches")
+    found = run_searches(events, searches)
+    assert sorted(map(tuple, found.collect())) == [("host", 0, {"host": "h"}), ("host", 1, {}), ("two", 0, {"index": "a"})]
+    carried = {c for shuffle in shuffled_columns(found) for c in shuffle}
+    assert "fields" in carried and not carried & {"values", "steps", "kept"}
