event_batch_lineage: shuffle each column of an event once

Symptom: Finding the batch that first fetched each event shuffled 63 MB for 0.07 GB of input.
Evidence: 48 MB of it was the shuffle that brings events and windows together. Its rows held every event as a struct, and its feed and time a second time beside it.
Fix: Keep the event's columns as they are and mark the window rows by a column that is null on events.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 301 -> 274 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 820 -> 734 s, shuffle 3.60 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 297 -> 271 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -63,11 +63,13 @@ def first_window(events: DataFrame, windows: DataFrame, rank: str) -> DataFrame:
     stretches = windows.where("window_end > window_start").select(
         "feed", F.explode(buckets).alias("bucket"), start.alias("start"), end.alias("end"), F.col(rank).alias("rank")).distinct().repartition(
         "feed", "bucket").sortWithinPartitions("feed", "bucket", "start", "end", "rank").mapInPandas(_sweep, _STRETCHES)
-    found = F.struct("rank", "start", "end")
-    time = F.unix_micros("_time")
-    placed = events.select(F.struct("*").alias("event"), "feed", F.floor(time / BUCKET_MICROS).alias("bucket"), time.alias("at"))
-    both = placed.unionByName(stretches.select("feed", "bucket", "at", found.alias("found")), allowMissingColumns=True)
-    order = Window.partitionBy("feed", "bucket").orderBy("at", F.col("event").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
-    return both.withColumn("found", F.last("found", ignorenulls=True).over(order)).where("event is not null").select(
-        "event.*", F.col("found.rank").alias(rank), F.timestamp_micros("found.start").alias("window_start"),
-        F.timestamp_micros("found.end").alias("window_end"))
+    found = F.struct("rank", "start", "end").alias("__found")
+    # A row is a stretch where __found is set and an event where it is null.  Within a struct, an event's
+    # feed and time would be shuffled twice.
+    placed = events.withColumn("__bucket", F.floor(F.unix_micros("_time") / BUCKET_MICROS))
+    both = placed.unionByName(stretches.select(
+        "feed", F.col("bucket").alias("__bucket"), F.timestamp_micros("at").alias("_time"), found), allowMissingColumns=True)
+    order = Window.partitionBy("feed", "__bucket").orderBy("_time", F.col("__found").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return both.withColumn("__last", F.last("__found", ignorenulls=True).over(order)).where("__found is null").select(
+        "*", F.col("__last.rank").alias(rank), F.timestamp_micros("__last.start").alias("window_start"),
+        F.timestamp_micros("__last.end").alias("window_end")).drop("__bucket", "__found", "__last")

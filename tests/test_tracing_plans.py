@@ -15,7 +15,7 @@ from eventfeed.operators.joins import range_join
 from eventfeed.plans import payloads, tracing
 from eventfeed.sources.sinks import batch_ids, read_batches
 from eventfeed.streaming.sliding import LATE_SCHEMA, run_sliding_counts, sliding_counts
-from tests.compare import assert_same
+from tests.compare import assert_same, shuffled_columns
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -44,6 +44,18 @@ def test_windows_of_any_width(spark):
     assert len(got) == 1500 and {r.n: tuple(r)[3:] for r in got if r.batch_id is not None} == want
 
 
+def test_each_column_of_an_event_is_shuffled_once(spark):
+    at = [dt.datetime(2011, 8, 8, 0, m, tzinfo=dt.timezone.utc) for m in range(3)]
+    events = spark.createDataFrame([("f", 1, at[0]), ("f", 1, at[0]), ("f", 2, at[2]), ("f", 3, None), (None, 4, at[0])],
+                                   "feed string, n int, _time timestamp")
+    windows = spark.createDataFrame([("f", at[0], at[1], 5)] * 3, "feed string, window_start timestamp, window_end timestamp, batch_id long")
+    got = first_window(events, windows, "batch_id")
+    assert got.columns == ["feed", "n", "_time", "batch_id", "window_start", "window_end"]
+    assert sorted((r.n, r.batch_id or 0) for r in got.collect()) == [(1, 5), (1, 5), (2, 0), (3, 0), (4, 0)]
+    carried = next(c for c in shuffled_columns(got) if "n" in c)
+    assert [c for c in carried if not c.startswith("_w")] == ["feed", "n", "_time", "__bucket", "__found"]
+
+
 def test_one_call_sweeps_the_windows_of_many_hours():
     # An hour's windows may go on in the next batch of rows.
     hour = asof.BUCKET_MICROS
