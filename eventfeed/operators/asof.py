event_batch_lineage: drop repeated windows without a shuffle of their own

Symptom: The window log was shuffled twice before any event met it, 16 of the 50 MB that the query shuffles for 0.07 GB of input.
Evidence: A distinct over all columns dealt the windows out once, and the sweep over each feed's hours dealt them out again.
Fix: Leave out the distinct. The sweep gets its windows sorted, so it drops repeated ones as it reads them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 301 -> 274 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 820 -> 734 s, shuffle 3.60 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 297 -> 271 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -40,12 +40,13 @@ def _stretches(feed: str, bucket: int, windows: list[tuple]) -> list[tuple]:
 
 def _sweep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The stretches of every bucket in a partition (feed, bucket, start, end, rank) sorted by its
-    columns.  One call serves all buckets, as most hold few windows."""
+    columns.  One call serves all buckets, as most hold few windows.  Windows that were logged again stand
+    side by side and are left out; one that remains between two batches of rows changes nothing."""
     def frame(rows: list[tuple]) -> pd.DataFrame:
         out = pd.DataFrame(rows, columns=["feed", "bucket", "at", "rank", "start", "end"])
         return out.astype({c: "Int64" for c in ("rank", "start", "end")})
 
-    windows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+    windows = (row for batch in batches for row in batch.drop_duplicates().itertuples(index=False, name=None))
     rows: list[tuple] = []
     for (feed, bucket), found in groupby(windows, key=itemgetter(0, 1)):
         rows += _stretches(feed, bucket, [w[2:] for w in found])
@@ -61,7 +62,7 @@ def first_window(events: DataFrame, windows: DataFrame, rank: str) -> DataFrame:
     start, end = F.unix_micros("window_start"), F.unix_micros("window_end")
     buckets = F.sequence(F.floor(start / BUCKET_MICROS), F.floor((end - 1) / BUCKET_MICROS))
     stretches = windows.where("window_end > window_start").select(
-        "feed", F.explode(buckets).alias("bucket"), start.alias("start"), end.alias("end"), F.col(rank).alias("rank")).distinct().repartition(
+        "feed", F.explode(buckets).alias("bucket"), start.alias("start"), end.alias("end"), F.col(rank).alias("rank")).repartition(
         "feed", "bucket").sortWithinPartitions("feed", "bucket", "start", "end", "rank").mapInPandas(_sweep, _STRETCHES)
     found = F.struct("rank", "start", "end").alias("__found")
     # A row is a stretch where __found is set and an event where it is null.  Within a struct, an event's

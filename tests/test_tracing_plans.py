@@ -68,6 +68,17 @@ def test_one_call_sweeps_the_windows_of_many_hours():
         assert found["rank"].fillna(-1).tolist() == [2, 1, 1, -1]
 
 
+def test_windows_logged_again_need_no_shuffle_of_their_own(spark):
+    at = [dt.datetime(2011, 8, 8, 0, m, tzinfo=dt.timezone.utc) for m in range(4)]
+    events = spark.createDataFrame([("f", t) for t in at], "feed string, _time timestamp")
+    # More copies than one batch of rows holds.
+    copies = spark.range(25_000).select(F.lit("f").alias("feed"), F.lit(at[1]).alias("window_start"),
+                                        F.lit(at[3]).alias("window_end"), (F.col("id") % 2).alias("batch_id"))
+    got = first_window(events, copies, "batch_id")
+    assert [r.batch_id for r in got.orderBy("_time").collect()] == [None, 0, 0, None]
+    assert len(shuffled_columns(got)) == 2
+
+
 def test_sliding_hour_counts(spark, base, scratch):
     got = tracing.sliding_hour_counts(spark, base, out_dir=scratch)
     assert_same(got, base, tracing.SLIDING_HOUR_COUNTS_SQL)
